@@ -5,6 +5,9 @@ bare constants True, False and None.  Spark's JSON reader already accepts
 single quotes, so only the three constants (outside quoted strings) and
 ``\\xNN`` escapes need rewriting before ``from_json``.  Text that still fails
 becomes null fields and the row survives.
+
+Builders return Spark SQL expression text so a whole projection goes to the
+JVM in one call; ``*_col`` wrappers give the same as a ``Column``.
 """
 
 from __future__ import annotations
@@ -13,10 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_OPTIONS = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+_OPTIONS_SQL = "map('allowSingleQuotes', 'true', 'allowBackslashEscapingAnyCharacter', 'true')"
 
-# A single- or double-quoted string, matched possessively so the rewrite never
-# looks inside string contents (a product called "True Blue" stays as it is).
-_QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
+# A single- or double-quoted string (quotes written as \x27 and \x22), matched
+# possessively so the rewrite never looks inside string contents: a product
+# called "True Blue" stays as it is.
+_QUOTED = r"\x27(?:[^\x27\\]++|\\.)*+\x27|\x22(?:[^\x22\\]++|\\.)*+\x22"
 
 # Python constants and their JSON spelling.
 _PY_CONSTANTS = (("True", "true"), ("False", "false"), ("None", "null"))
@@ -29,67 +34,61 @@ def _constant_pattern(word: str) -> str:
     taken in one step, which keeps the scan linear and fast on long hit lists.
     """
     first, rest = word[0], word[1:]
-    return (r"\G((?:" + _QUOTED + r"|[^'\"" + first + r"]++|" + first + r"(?!" + rest + r"))*+)" + word)
+    return r"\G((?:" + _QUOTED + r"|[^\x27\x22" + first + r"]++|" + first + r"(?!" + rest + r"))*+)" + word
 
 
-def literal_to_json(text: Column) -> Column:
-    """Rewrite Python-literal text into text Spark's lenient JSON reader accepts.
+def literal_to_json_sql(col: str) -> str:
+    """SQL rewriting Python-literal text into text Spark's lenient JSON reader accepts.
 
-    Each match replaces one constant, anchored (``\\G``) at the end of the
-    previous match, skipping quoted strings whole.
+    Each regex match replaces one constant, anchored (``\\G``) at the end of
+    the previous match and skipping quoted strings whole.  Only text containing
+    a single quote can be Python-literal; JSON passes untouched.
     """
-    out = text
+    out = col
     for word, json_word in _PY_CONSTANTS:
-        out = F.regexp_replace(out, _constant_pattern(word), "$1" + json_word)
-    out = F.regexp_replace(out, r"(?<!\\)\\x([0-9a-fA-F]{2})", r"\\u00$1")
-    # Only text that uses single quotes can be Python-literal; JSON passes untouched.
-    return F.when(F.instr(text, "'") > 0, out).otherwise(text)
+        out = f"regexp_replace({out}, r'{_constant_pattern(word)}', '$1{json_word}')"
+    out = f"regexp_replace({out}, r'(?<!\\\\)\\\\x([0-9a-fA-F]{{2}})', r'\\\\u00$1')"
+    return f"CASE WHEN instr({col}, \"'\") > 0 THEN {out} ELSE {col} END"
 
 
-def parse_nested(text: Column, schema) -> Column:
-    """Parse JSON or Python-literal text into ``schema``; bad text gives null fields."""
-    return F.from_json(literal_to_json(text), schema, JSON_OPTIONS)
+def parse_nested_sql(col: str, ddl: str) -> str:
+    """SQL parsing JSON or Python-literal text into the type ``ddl``; bad text gives null fields."""
+    return f"from_json({literal_to_json_sql(col)}, '{ddl}', {_OPTIONS_SQL})"
 
 
-def is_blank(text: Column) -> Column:
-    """Empty, white space only, or exactly ``{}`` / ``[]``."""
-    trimmed = F.trim(text)
-    return (trimmed == "") | text.isin("{}", "[]")
+def literal_to_json(col: str) -> Column:
+    """Column form of :func:`literal_to_json_sql` for the column named ``col``."""
+    return F.expr(literal_to_json_sql(col))
 
 
-def parses_leniently(text: Column) -> Column:
-    """True when the (rewritten) text is a well-formed object or list."""
-    fixed = literal_to_json(text)
-    as_object = F.from_json(fixed, "map<string,variant>", JSON_OPTIONS)
-    as_list = F.from_json(fixed, "array<variant>", JSON_OPTIONS)
-    return as_object.isNotNull() | as_list.isNotNull()
+def parse_nested(col: str, ddl: str) -> Column:
+    """Column form of :func:`parse_nested_sql` for the column named ``col``."""
+    return F.expr(parse_nested_sql(col, ddl))
 
 
-def text_kind(text: Column) -> Column:
-    """Classify raw nested text: null, empty, json, literal or bad."""
-    return (F.when(text.isNull(), F.lit("null"))
-            .when(is_blank(text), F.lit("empty"))
-            .when(F.try_parse_json(text).isNotNull(), F.lit("json"))
-            .when(parses_leniently(text), F.lit("literal"))
-            .otherwise(F.lit("bad")))
+def is_blank_sql(col: str) -> str:
+    """Empty, white space only, or exactly ``{}`` / ``[]``."""
+    return f"(trim({col}) = '' OR {col} IN ('{{}}', '[]'))"
 
 
-def nested_text_inside(text: Column) -> Column:
-    """True when, after parsing one level, a string field still holds ``{``/``[`` text."""
-    fixed = literal_to_json(text)
-    looks_nested = r"^\s*[\[{]"
+def text_kind_sql(col: str) -> str:
+    """Classify raw nested text: null, empty, json, literal or bad."""
+    fixed = literal_to_json_sql(col)
+    lenient = (f"(from_json({fixed}, 'map<string,variant>', {_OPTIONS_SQL}) IS NOT NULL OR "
+               f"from_json({fixed}, 'array<variant>', {_OPTIONS_SQL}) IS NOT NULL)")
+    return (f"CASE WHEN {col} IS NULL THEN 'null' WHEN {is_blank_sql(col)} THEN 'empty' "
+            f"WHEN try_parse_json({col}) IS NOT NULL THEN 'json' WHEN {lenient} THEN 'literal' ELSE 'bad' END")
 
-    def nested(v):
-        return (F.schema_of_variant(v) == F.lit("STRING")) & \
-            F.coalesce(F.variant_get(v, "$", "string").rlike(looks_nested), F.lit(False))
 
-    as_object = F.from_json(fixed, "map<string,variant>", JSON_OPTIONS)
-    as_list = F.from_json(fixed, "array<variant>", JSON_OPTIONS)
-    return F.coalesce(F.exists(F.map_values(as_object), nested), F.lit(False)) | \
-        F.coalesce(F.exists(as_list, nested), F.lit(False))
+def nested_text_inside_sql(col: str) -> str:
+    """True when, after parsing one level, a string field still holds ``{``/``[`` text."""
+    fixed = literal_to_json_sql(col)
+    test = (r"v -> schema_of_variant(v) = 'STRING' AND "
+            r"coalesce(variant_get(v, '$', 'string') rlike r'^\s*[\[{]', false)")
+    return (f"(coalesce(exists(map_values(from_json({fixed}, 'map<string,variant>', {_OPTIONS_SQL})), {test}), false)"
+            f" OR coalesce(exists(from_json({fixed}, 'array<variant>', {_OPTIONS_SQL}), {test}), false))")
 
 
-def numeric_text(text: Column) -> Column:
-    """Whole number from numeric text, null for absent or non-numeric text."""
-    trimmed = F.trim(text)
-    return F.coalesce(trimmed.try_cast("bigint"), trimmed.try_cast("double").try_cast("bigint"))
+def numeric_text_sql(text: str) -> str:
+    """Whole number from numeric text (fractions truncated); null for absent or non-numeric text."""
+    return f"coalesce(try_cast(trim({text}) AS BIGINT), try_cast(try_cast(trim({text}) AS DOUBLE) AS BIGINT))"

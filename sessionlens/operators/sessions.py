@@ -9,13 +9,11 @@ scales with the number of input files.  Each step is a plain
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sessionlens.functions.parsing import is_blank, numeric_text, parse_nested
+from sessionlens.functions.parsing import is_blank_sql, numeric_text_sql, parse_nested_sql
 
 # Whole-value placeholders that stand for a missing value in the export.
 PLACEHOLDERS = (
@@ -26,34 +24,29 @@ PLACEHOLDERS = (
     "(none)",
 )
 
-_S = T.StringType()
-
-DEVICE = T.StructType([T.StructField(n, _S) for n in ("browser", "operatingSystem", "deviceCategory")]
-                      + [T.StructField("isMobile", T.BooleanType())])
-GEO = T.StructType([T.StructField(n, _S) for n in (
-    "continent", "subContinent", "country", "region", "metro", "city", "networkDomain")])
-TOTALS = T.StructType([T.StructField(n, _S) for n in (
-    "visits", "hits", "pageviews", "bounces", "newVisits", "sessionQualityDim", "timeOnSite",
-    "transactions", "transactionRevenue", "totalTransactionRevenue")])
-TRAFFIC = T.StructType([T.StructField(n, _S) for n in (
-    "campaign", "source", "medium", "keyword", "referralPath", "adContent")]
-    + [T.StructField("isTrueDirect", T.BooleanType())])
-CUSTOM_DIMENSIONS = T.ArrayType(T.StructType([T.StructField("index", _S), T.StructField("value", _S)]))
-PRODUCT = T.StructType([T.StructField(n, _S) for n in (
-    "v2ProductName", "v2ProductCategory", "productPrice", "productSKU")])
-HIT = T.StructType([
-    T.StructField("hitNumber", _S), T.StructField("time", _S), T.StructField("hour", _S),
-    T.StructField("type", _S),
-    T.StructField("page", T.StructType([T.StructField("pagePath", _S)])),
-    T.StructField("eCommerceAction", T.StructType([T.StructField("action_type", _S), T.StructField("step", _S)])),
-    T.StructField("product", T.ArrayType(PRODUCT)),
-    T.StructField("transaction", T.MapType(_S, _S)),
-])
-HITS = T.ArrayType(HIT)
+# Parsed shapes of the nested text columns (only the fields the jobs use).
+DEVICE = "struct<browser:string,operatingSystem:string,deviceCategory:string,isMobile:boolean>"
+GEO = ("struct<continent:string,subContinent:string,country:string,region:string,metro:string,"
+       "city:string,networkDomain:string>")
+TOTALS = ("struct<visits:string,hits:string,pageviews:string,bounces:string,newVisits:string,"
+          "sessionQualityDim:string,timeOnSite:string,transactions:string,transactionRevenue:string,"
+          "totalTransactionRevenue:string>")
+TRAFFIC = ("struct<campaign:string,source:string,medium:string,keyword:string,referralPath:string,"
+           "adContent:string,isTrueDirect:boolean>")
+CUSTOM_DIMENSIONS = "array<struct<index:string,value:string>>"
+PRODUCT = "struct<v2ProductName:string,v2ProductCategory:string,productPrice:string,productSKU:string>"
+HITS = (f"array<struct<hitNumber:string,time:string,hour:string,type:string,page:struct<pagePath:string>,"
+        f"eCommerceAction:struct<action_type:string,step:string>,product:array<{PRODUCT}>>>")
 
 NESTED_COLUMNS = {
-    "device": DEVICE, "geoNetwork": GEO, "totals": TOTALS, "trafficSource": TRAFFIC,
-    "customDimensions": CUSTOM_DIMENSIONS, "hits": HITS,
+    "device": (DEVICE, "_device", ("browser", "operatingSystem", "deviceCategory", "isMobile")),
+    "geoNetwork": (GEO, "_geo", ("continent", "subContinent", "country", "region", "metro", "city",
+                                 "networkDomain")),
+    "totals": (TOTALS, "_totals", ("visits", "hits", "pageviews", "bounces", "newVisits", "sessionQualityDim",
+                                   "timeOnSite", "transactions", "transactionRevenue",
+                                   "totalTransactionRevenue")),
+    "trafficSource": (TRAFFIC, "_traffic", ("campaign", "source", "medium", "keyword", "referralPath",
+                                            "adContent", "isTrueDirect")),
 }
 
 COUNTERS = ("hits", "pageviews", "bounces", "new_visits", "time_on_site", "transactions", "revenue_micros")
@@ -78,9 +71,34 @@ FILL_DEFAULTS = {
 }
 
 
-def null_placeholder(c: Column, placeholders=PLACEHOLDERS) -> Column:
+def _sql_str(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def null_placeholder_sql(expr: str, placeholders=PLACEHOLDERS) -> str:
     """Null for placeholder values and empty strings, else the value."""
-    return F.when(c.isin(*placeholders) | (c == ""), F.lit(None).cast("string")).otherwise(c)
+    listed = ", ".join(_sql_str(p) for p in placeholders)
+    return f"CASE WHEN {expr} IN ({listed}) OR {expr} = '' THEN NULL ELSE {expr} END"
+
+
+# Flat session fields: output name -> (parsed struct, field, kind).
+_FLAT_FIELDS = [
+    ("browser", "_device", "browser", "text"), ("operating_system", "_device", "operatingSystem", "text"),
+    ("device_category", "_device", "deviceCategory", "text"),
+    ("continent", "_geo", "continent", "text"), ("sub_continent", "_geo", "subContinent", "text"),
+    ("country", "_geo", "country", "text"), ("region", "_geo", "region", "text"),
+    ("metro", "_geo", "metro", "text"), ("city", "_geo", "city", "text"),
+    ("network_domain", "_geo", "networkDomain", "text"),
+    ("hits", "_totals", "hits", "number"), ("pageviews", "_totals", "pageviews", "number"),
+    ("bounces", "_totals", "bounces", "number"), ("new_visits", "_totals", "newVisits", "number"),
+    ("time_on_site", "_totals", "timeOnSite", "number"),
+    ("session_quality", "_totals", "sessionQualityDim", "number"),
+    ("transactions", "_totals", "transactions", "number"),
+    ("revenue_micros", "_totals", "transactionRevenue", "number"),
+    ("total_revenue_micros", "_totals", "totalTransactionRevenue", "number"),
+    ("source", "_traffic", "source", "text"), ("medium", "_traffic", "medium", "text"),
+    ("campaign", "_traffic", "campaign", "text"),
+]
 
 
 def flatten_sessions(raw: DataFrame, placeholders=PLACEHOLDERS) -> DataFrame:
@@ -89,57 +107,22 @@ def flatten_sessions(raw: DataFrame, placeholders=PLACEHOLDERS) -> DataFrame:
     Counters stay null where absent or non-numeric (see :func:`default_counters`).
     ``bad_<column>`` flags mark non-empty text that could not be parsed.
     """
-    parsed = raw.select(
-        "*",
-        parse_nested(F.col("device"), DEVICE).alias("_device"),
-        parse_nested(F.col("geoNetwork"), GEO).alias("_geo"),
-        parse_nested(F.col("totals"), TOTALS).alias("_totals"),
-        parse_nested(F.col("trafficSource"), TRAFFIC).alias("_traffic"),
-    )
-
-    def txt(c):
-        return null_placeholder(c, placeholders)
-
-    def bad(text_col: str, parsed_col: str) -> Column:
-        present = F.col(text_col).isNotNull() & ~is_blank(F.col(text_col))
-        all_null = reduce(lambda a, b: a & b, [F.col(f"{parsed_col}.{f.name}").isNull()
-                                             for f in NESTED_COLUMNS[text_col].fields])
-        return present & all_null
-
-    device_category = txt(F.col("_device.deviceCategory"))
-    return evaluate_once(parsed.select(
-        F.col("fullVisitorId"), F.col("visitId"), F.col("visitNumber"),
-        F.timestamp_seconds(F.col("visitStartTime")).alias("start_time"),
-        F.try_to_date(F.col("date"), "yyyyMMdd").alias("session_date"),
-        txt(F.col("channelGrouping")).alias("channel"),
-        txt(F.col("_device.browser")).alias("browser"),
-        txt(F.col("_device.operatingSystem")).alias("operating_system"),
-        F.coalesce(F.col("_device.isMobile"), device_category != F.lit("desktop")).alias("is_mobile"),
-        device_category.alias("device_category"),
-        txt(F.col("_geo.continent")).alias("continent"),
-        txt(F.col("_geo.subContinent")).alias("sub_continent"),
-        txt(F.col("_geo.country")).alias("country"),
-        txt(F.col("_geo.region")).alias("region"),
-        txt(F.col("_geo.metro")).alias("metro"),
-        txt(F.col("_geo.city")).alias("city"),
-        txt(F.col("_geo.networkDomain")).alias("network_domain"),
-        numeric_text(F.col("_totals.hits")).alias("hits"),
-        numeric_text(F.col("_totals.pageviews")).alias("pageviews"),
-        numeric_text(F.col("_totals.bounces")).alias("bounces"),
-        numeric_text(F.col("_totals.newVisits")).alias("new_visits"),
-        numeric_text(F.col("_totals.timeOnSite")).alias("time_on_site"),
-        numeric_text(F.col("_totals.sessionQualityDim")).alias("session_quality"),
-        numeric_text(F.col("_totals.transactions")).alias("transactions"),
-        numeric_text(F.col("_totals.transactionRevenue")).alias("revenue_micros"),
-        numeric_text(F.col("_totals.totalTransactionRevenue")).alias("total_revenue_micros"),
-        txt(F.col("_traffic.source")).alias("source"),
-        txt(F.col("_traffic.medium")).alias("medium"),
-        txt(F.col("_traffic.campaign")).alias("campaign"),
-        bad("device", "_device").alias("bad_device"),
-        bad("geoNetwork", "_geo").alias("bad_geoNetwork"),
-        bad("totals", "_totals").alias("bad_totals"),
-        bad("trafficSource", "_traffic").alias("bad_trafficSource"),
-    ))
+    parsed = raw.selectExpr(
+        "*", *[f"{parse_nested_sql(c, ddl)} AS {alias}" for c, (ddl, alias, _) in NESTED_COLUMNS.items()])
+    exprs = ["fullVisitorId", "visitId", "visitNumber",
+             "timestamp_seconds(visitStartTime) AS start_time",
+             "try_to_date(date, 'yyyyMMdd') AS session_date",
+             f"{null_placeholder_sql('channelGrouping', placeholders)} AS channel"]
+    for out, struct, fld, kind in _FLAT_FIELDS:
+        ref = f"{struct}.{fld}"
+        value = null_placeholder_sql(ref, placeholders) if kind == "text" else numeric_text_sql(ref)
+        exprs.append(f"{value} AS {out}")
+    device_category = null_placeholder_sql("_device.deviceCategory", placeholders)
+    exprs.append(f"coalesce(_device.isMobile, {device_category} <> 'desktop') AS is_mobile")
+    for col, (_, alias, fields) in NESTED_COLUMNS.items():
+        all_null = " AND ".join(f"{alias}.{f} IS NULL" for f in fields)
+        exprs.append(f"({col} IS NOT NULL AND NOT {is_blank_sql(col)} AND {all_null}) AS bad_{col}")
+    return evaluate_once(parsed.selectExpr(*exprs))
 
 
 def evaluate_once(df: DataFrame) -> DataFrame:
@@ -150,12 +133,12 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     the projection.  A one-row generator is a boundary filters on its output
     do not cross, so each text value is parsed once per row.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return df.selectExpr("inline(array(struct(*)))")
 
 
 def default_counters(flat: DataFrame, counters=COUNTERS) -> DataFrame:
     """Absent or non-numeric counters count as 0."""
-    return flat.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in counters})
+    return flat.withColumns({c: F.expr(f"coalesce({c}, 0L)") for c in counters})
 
 
 @dataclass(frozen=True)
@@ -170,38 +153,41 @@ class JunkRules:
     names: tuple = field(default=("internal", "bot", "tracking_error", "fake_whale"))
 
 
+def junk_flags_sql(rules: "JunkRules") -> dict[str, str]:
+    """SQL for each junk rule over defaulted counters; a null never matches."""
+    return {
+        "junk_internal": (f"coalesce(instr(network_domain, {_sql_str(rules.internal_domain)}) > 0, false) OR "
+                          f"coalesce(city = {_sql_str(rules.internal_city)}, false)"),
+        "junk_bot": (f"coalesce(hits > {rules.bot_max_hits} AND time_on_site = 0, false) OR "
+                     f"coalesce(pageviews > {rules.bot_max_pageviews} AND bounces = 1, false) OR "
+                     f"coalesce(browser rlike {_sql_str(rules.bot_browser_pattern)}, false)"),
+        "junk_tracking_error": "coalesce(bounces = 1 AND revenue_micros > 0, false)",
+        "junk_fake_whale": "coalesce(pageviews <= 1 AND time_on_site = 0 AND revenue_micros > 0, false)",
+    }
+
+
 def junk_flags(sessions: DataFrame, rules: JunkRules = JunkRules()) -> DataFrame:
-    """Add one boolean column per junk rule plus ``is_junk``; a null never matches."""
-    def safe(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
-
-    internal = safe(F.instr(F.col("network_domain"), rules.internal_domain) > 0) | \
-        safe(F.col("city") == rules.internal_city)
-    bot = safe((F.col("hits") > rules.bot_max_hits) & (F.col("time_on_site") == 0)) | \
-        safe((F.col("pageviews") > rules.bot_max_pageviews) & (F.col("bounces") == 1)) | \
-        safe(F.col("browser").rlike(rules.bot_browser_pattern))
-    tracking_error = safe((F.col("bounces") == 1) & (F.col("revenue_micros") > 0))
-    fake_whale = safe((F.col("pageviews") <= 1) & (F.col("time_on_site") == 0) & (F.col("revenue_micros") > 0))
-    return sessions.withColumns({
-        "junk_internal": internal, "junk_bot": bot,
-        "junk_tracking_error": tracking_error, "junk_fake_whale": fake_whale,
-    }).withColumn("is_junk", F.col("junk_internal") | F.col("junk_bot")
-                  | F.col("junk_tracking_error") | F.col("junk_fake_whale"))
+    """Add one boolean column per junk rule plus ``is_junk``."""
+    flags = junk_flags_sql(rules)
+    any_rule = " OR ".join(f"({v})" for v in flags.values())
+    return sessions.selectExpr("*", *[f"{v} AS {k}" for k, v in flags.items()], f"({any_rule}) AS is_junk")
 
 
 def fill_defaults(sessions: DataFrame, defaults: dict = FILL_DEFAULTS) -> DataFrame:
     """Replace null categorical values by their documented defaults."""
-    return sessions.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+    return sessions.withColumns({c: F.expr(f"coalesce({c}, {_sql_str(v)})") for c, v in defaults.items()})
+
+
+def source_family_sql(rules: list[tuple[int, str, str]], source: str = "source") -> str:
+    """``CASE`` over (rule_order, family, pattern): first pattern found in lower(source) wins, else lower(source)."""
+    lowered = f"lower({source})"
+    whens = " ".join(f"WHEN {lowered} rlike {_sql_str(p)} THEN {_sql_str(f)}"
+                     for _, f, p in sorted(rules, key=lambda r: r[0]))
+    return f"CASE {whens} ELSE {lowered} END" if whens else lowered
 
 
-def source_family_expr(rules: list[tuple[int, str, str]], source: Column) -> Column:
-    """``CASE`` chain over (rule_order, family, pattern): first pattern found in lower(source) wins."""
-    lowered = F.lower(source)
-    expr = None
-    for _, family, pattern in sorted(rules, key=lambda r: r[0]):
-        cond = lowered.rlike(pattern)
-        expr = F.when(cond, F.lit(family)) if expr is None else expr.when(cond, F.lit(family))
-    return lowered if expr is None else expr.otherwise(lowered)
+def source_family_expr(rules: list[tuple[int, str, str]], source: str = "source") -> Column:
+    return F.expr(source_family_sql(rules, source))
 
 
 MAX_RULES = 10_000
@@ -220,26 +206,25 @@ def clean_sessions(raw: DataFrame, source_rules: list[tuple[int, str, str]],
     """Flatten, null placeholders, default counters, drop junk, fill defaults, add source family."""
     flat = default_counters(flatten_sessions(raw))
     flagged = junk_flags(flat, junk_rules)
-    kept = flagged.filter(~F.col("is_junk"))
-    filled = fill_defaults(kept)
-    out = filled.withColumn("source_family", source_family_expr(source_rules, F.col("source")))
-    cols = [F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS]
+    filled = fill_defaults(flagged.filter("NOT is_junk"))
+    cols = [f"CAST({source_family_sql(source_rules) if c == 'source_family' else c} AS {t}) AS {c}"
+            for c, t in CLEAN_COLUMNS]
     if keep_flags:
-        cols += [F.col(c) for c in ("bad_device", "bad_geoNetwork", "bad_totals", "bad_trafficSource")]
-    return out.select(*cols)
+        cols += ["bad_device", "bad_geoNetwork", "bad_totals", "bad_trafficSource"]
+    return filled.selectExpr(*cols)
 
 
 def unfilled_sessions(raw: DataFrame, source_rules: list[tuple[int, str, str]],
                       junk_rules: JunkRules = JunkRules()) -> DataFrame:
     """Non-junk sessions before default filling: placeholders null, absent counters null."""
     marked = _junk_on_defaults(flatten_sessions(raw), junk_rules)
-    out = marked.filter(~F.col("is_junk")).withColumn(
-        "source_family", F.when(F.col("source").isNotNull(), source_family_expr(source_rules, F.col("source"))))
-    return out.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
+    family = f"CASE WHEN source IS NOT NULL THEN {source_family_sql(source_rules)} END"
+    return marked.filter("NOT is_junk").selectExpr(
+        *[f"CAST({family if c == 'source_family' else c} AS {t}) AS {c}" for c, t in CLEAN_COLUMNS])
 
 
 def _junk_on_defaults(flat: DataFrame, junk_rules: JunkRules) -> DataFrame:
     """Evaluate junk rules on defaulted counters while keeping nullable counters."""
-    raw_copies = {f"_raw_{c}": F.col(c) for c in COUNTERS}
-    flagged = junk_flags(default_counters(flat.withColumns(raw_copies)), junk_rules)
+    raw_copies = [f"{c} AS _raw_{c}" for c in COUNTERS]
+    flagged = junk_flags(default_counters(flat.selectExpr("*", *raw_copies)), junk_rules)
     return flagged.withColumns({c: F.col(f"_raw_{c}") for c in COUNTERS})

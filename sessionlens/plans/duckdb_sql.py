@@ -112,3 +112,22 @@ WHERE NOT (junk_internal OR junk_bot OR junk_tracking_error OR junk_fake_whale)
 def with_clean(select_sql: str) -> str:
     """Prefix a query over ``clean`` with the clean-session CTE."""
     return f"WITH clean AS ({CLEAN_SESSIONS_SQL})\n{select_sql}"
+
+
+def with_flat(select_sql: str) -> str:
+    """Prefix a query over ``flat`` (all parsed rows, junk kept, counters nullable) and ``flagged``."""
+    return f"WITH flagged AS ({JUNK_FLAGS_SQL}), flat AS (SELECT * FROM flagged)\n{select_sql}"
+
+
+# Non-junk rows before default filling (placeholders null, counters nullable).
+UNFILLED_SESSIONS_SQL = f"""
+SELECT fullVisitorId, visitId, visitNumber, start_time, session_date, channel, browser, operating_system,
+       is_mobile, device_category, continent, sub_continent, country, region, metro, city, hits, pageviews,
+       bounces, new_visits, time_on_site, session_quality, transactions, revenue_micros, source,
+       CASE WHEN source IS NOT NULL THEN coalesce((SELECT f.family FROM source_families f
+                 WHERE regexp_matches(lower(j.source), f.pattern) ORDER BY f.rule_order LIMIT 1),
+                 lower(j.source)) END AS source_family,
+       medium, campaign
+FROM ({JUNK_FLAGS_SQL}) j
+WHERE NOT (junk_internal OR junk_bot OR junk_tracking_error OR junk_fake_whale)
+"""
