@@ -105,3 +105,26 @@ def misra_gries(df: DataFrame, item_col: str, k: int) -> DataFrame:
     return merged.crossJoin(F.broadcast(kth)).select(
         "item", (F.col("estimate") - F.when(F.col("m") > k, F.col("kth")).otherwise(F.lit(0))).alias("estimate")
     ).filter(F.col("estimate") > 0)
+
+
+def count_below(values: DataFrame, keys: list[str], value: str = "x", n_buckets: int = 64) -> DataFrame:
+    """For every distinct ``value`` per key group: how many rows of the group are strictly smaller.
+
+    Returns (keys..., value, below, n).  Exact, and no window ever spans a
+    whole group: distinct values are cut into ranges at approximate quantiles
+    (``n_buckets`` cut points per group, broadcast), counted per range, and
+    per-range offsets come from a window over the small range table.
+    """
+    counts = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("_cuts"),
+                                     F.sum("_cnt").alias("n"))
+    bucketed = counts.join(F.broadcast(cuts), keys).withColumn(
+        "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value).cast("double"))))
+    totals = bucketed.groupBy(*keys, "_b").agg(F.sum("_cnt").alias("_tot"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
+    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return bucketed.join(offsets, keys + ["_b"]).select(
+        *keys, value, (F.coalesce(F.sum("_cnt").over(within), F.lit(0)) + F.col("_off")).cast("bigint").alias("below"),
+        F.col("n").cast("bigint").alias("n"))

@@ -54,3 +54,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-used path under the work folder for one run's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several later steps read (a per-visitor
+    profile, a score table): they are computed once, survive executor loss,
+    and later plans start from the written files instead of the raw export.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
