@@ -101,15 +101,16 @@ _FLAT_FIELDS = [
 ]
 
 
-def flatten_sessions(raw: DataFrame, placeholders=PLACEHOLDERS) -> DataFrame:
+def flatten_sessions(raw: DataFrame, placeholders=PLACEHOLDERS, keep: tuple = ()) -> DataFrame:
     """Type the four object columns and project one flat row per raw row.
 
     Counters stay null where absent or non-numeric (see :func:`default_counters`).
-    ``bad_<column>`` flags mark non-empty text that could not be parsed.
+    ``bad_<column>`` flags mark non-empty text that could not be parsed;
+    ``keep`` passes raw columns through unchanged.
     """
     parsed = raw.selectExpr(
         "*", *[f"{parse_nested_sql(c, ddl)} AS {alias}" for c, (ddl, alias, _) in NESTED_COLUMNS.items()])
-    exprs = ["fullVisitorId", "visitId", "visitNumber",
+    exprs = [*keep, "fullVisitorId", "visitId", "visitNumber",
              "timestamp_seconds(visitStartTime) AS start_time",
              "try_to_date(date, 'yyyyMMdd') AS session_date",
              f"{null_placeholder_sql('channelGrouping', placeholders)} AS channel"]
