@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sessionlens.functions.parsing import parse_nested_sql
 from sessionlens.operators import funnel as FN
 from sessionlens.operators import sessions as S
+from sessionlens.plans import duckdb_sql
 from sessionlens.plans.common import clean, raw_sessions
 from sessionlens.plans.segments import normalise_name
 from sessionlens.session import new_output_path
@@ -267,3 +268,60 @@ def fix_profit(rows: DataFrame) -> DataFrame:
         "cost", "margin", "decline",
         f"{FIX_UPLIFT}D * V * (VCP / VC) * (1 - decline) * (rev / buys) * margin - cost AS profit").selectExpr(
         "cost", "margin", "decline", "profit", "profit / cost AS romi")
+
+
+# Reference SQL (DuckDB).
+FUNNEL_DROPOFF_SQL = f"""
+WITH r AS ({duckdb_sql.FUNNEL_ROWS_SQL}),
+long AS (SELECT dimension, value, has_action_2, has_action_3, has_action_5, has_action_6
+         FROM (SELECT 'ALL' AS "ALL", channel, device_category, has_action_2, has_action_3, has_action_5,
+                      has_action_6 FROM r)
+         UNPIVOT INCLUDE NULLS (value FOR dimension IN ("ALL", channel, device_category))),
+c AS (SELECT dimension, value,
+             count(*) FILTER (WHERE has_action_2) AS m1, count(*) FILTER (WHERE has_action_3) AS m2,
+             count(*) FILTER (WHERE has_action_5) AS m3, count(*) FILTER (WHERE has_action_6) AS m4,
+             count(*) FILTER (WHERE has_action_2) AS j1, count(*) FILTER (WHERE has_action_2 AND has_action_3) AS j2,
+             count(*) FILTER (WHERE has_action_2 AND has_action_3 AND has_action_5) AS j3,
+             count(*) FILTER (WHERE has_action_2 AND has_action_3 AND has_action_5 AND has_action_6) AS j4
+      FROM long GROUP BY ALL),
+s AS (SELECT dimension, value, 1 AS step, 'view' AS step_name, m1 AS marginal, j1 AS joint, NULL AS pm, NULL AS pj FROM c
+      UNION ALL SELECT dimension, value, 2, 'cart', m2, j2, m1, j1 FROM c
+      UNION ALL SELECT dimension, value, 3, 'checkout', m3, j3, m2, j2 FROM c
+      UNION ALL SELECT dimension, value, 4, 'purchase', m4, j4, m3, j3 FROM c)
+SELECT dimension, value, step, step_name, marginal, joint,
+       CASE WHEN pm > 0 THEN marginal / pm END AS conv_marginal, CASE WHEN pj > 0 THEN joint / pj END AS conv_joint,
+       1 - CASE WHEN pm > 0 THEN marginal / pm END AS dropoff_marginal,
+       1 - CASE WHEN pj > 0 THEN joint / pj END AS dropoff_joint
+FROM s
+"""
+
+FUNNEL_EXPERIMENT_SQL = f"""
+WITH r AS ({duckdb_sql.FUNNEL_ROWS_SQL}),
+b AS (SELECT count(*) AS V, count(*) FILTER (WHERE has_action_3) AS VC,
+             max(session_date) - min(session_date) + 1 AS days FROM r WHERE has_action_2),
+d AS (SELECT duration_days, (duration_days // 7)::INT AS weeks, VC / V AS p1,
+             round(duration_days * (V / days) / 2)::BIGINT AS per_group
+      FROM b, (VALUES {', '.join(f'({d})' for d in DURATIONS)}) t(duration_days)),
+u AS (SELECT d.*, k / 10.0 AS u,
+             ceil(({Z_ALPHA} + {Z_POWER}) ** 2 * (p1 * (1 - p1) + (p1 + k / 1000.0) * (1 - (p1 + k / 1000.0)))
+                  / (k / 1000.0) ** 2)::BIGINT AS n
+      FROM d, range(1, 1001) t(k) WHERE p1 + k / 1000.0 < 1)
+SELECT duration_days, weeks, per_group, p1,
+       min(u) FILTER (WHERE n < per_group) AS min_uplift_points, arg_min(n, u) FILTER (WHERE n < per_group) AS n_required
+FROM d LEFT JOIN u USING (duration_days, weeks, per_group, p1) GROUP BY ALL
+"""
+
+FUNNEL_PROFIT_SQL = f"""
+WITH r AS ({duckdb_sql.FUNNEL_ROWS_SQL}),
+b AS (SELECT count(*) FILTER (WHERE has_action_2) AS V,
+             count(*) FILTER (WHERE has_action_2 AND has_action_3 AND has_action_6)
+               / count(*) FILTER (WHERE has_action_2 AND has_action_3) AS c,
+             sum(revenue_d / {MICROS_PER_DOLLAR}) FILTER (WHERE revenue_d > 0) / count(*) FILTER (WHERE revenue_d > 0) AS aov
+      FROM r),
+g AS (SELECT * FROM (VALUES {', '.join(f'({c})' for c in PROFIT_COSTS)}) a(cost),
+                    (VALUES {', '.join(f'({m})' for m in PROFIT_MARGINS)}) m(margin),
+                    (VALUES {', '.join(f'({x})' for x in PROFIT_DECLINES)}) d(decline))
+SELECT cost, margin, decline, {FIX_UPLIFT} * V * c * (1 - decline) * aov * margin - cost AS profit,
+       ({FIX_UPLIFT} * V * c * (1 - decline) * aov * margin - cost) / cost AS romi
+FROM b, g
+"""

@@ -42,8 +42,10 @@ def _num(expr: str) -> str:
             f"try_cast(trunc(try_cast(trim({expr}) AS DOUBLE)) AS BIGINT))")
 
 
-FLAT_SESSIONS_SQL = f"""
-SELECT fullVisitorId, visitId, visitNumber,
+def flat_sessions_sql(source: str = "web_sessions", keep: str = "") -> str:
+    """Flat typed sessions from ``source`` (raw rows), passing ``keep`` columns through."""
+    return f"""
+SELECT {keep + ', ' if keep else ''}fullVisitorId, visitId, visitNumber,
        make_timestamp(visitStartTime * 1000000) AS start_time,
        CAST(try_strptime(date, '%Y%m%d') AS DATE) AS session_date,
        {_txt('channelGrouping')} AS channel,
@@ -73,11 +75,16 @@ SELECT fullVisitorId, visitId, visitNumber,
        {_txt(_field('sj', 'campaign'))} AS campaign
 FROM (SELECT *, {literal_to_json_sql('device')} AS dj, {literal_to_json_sql('geoNetwork')} AS gj,
              {literal_to_json_sql('totals')} AS tj, {literal_to_json_sql('trafficSource')} AS sj
-      FROM web_sessions) raw
+      FROM {source}) raw
 """
 
-# Junk rules on defaulted counters; a null never matches.
-JUNK_FLAGS_SQL = f"""
+
+FLAT_SESSIONS_SQL = flat_sessions_sql()
+
+
+def junk_flags_sql(flat_sql: str) -> str:
+    """Junk rules on defaulted counters over ``flat_sql``; a null never matches."""
+    return f"""
 SELECT *,
   coalesce(contains(network_domain, 'google'), false) OR coalesce(city = 'Mountain View', false) AS junk_internal,
   coalesce(hits_d > 500 AND time_on_site_d = 0, false)
@@ -88,9 +95,12 @@ SELECT *,
 FROM (SELECT *, coalesce(hits, 0) AS hits_d, coalesce(pageviews, 0) AS pageviews_d,
              coalesce(bounces, 0) AS bounces_d, coalesce(time_on_site, 0) AS time_on_site_d,
              coalesce(revenue_micros, 0) AS revenue_d
-      FROM ({FLAT_SESSIONS_SQL}) flat) d
+      FROM ({flat_sql}) flat) d
 """
 
+
+JUNK_FLAGS_SQL = junk_flags_sql(FLAT_SESSIONS_SQL)
+
 CLEAN_SESSIONS_SQL = f"""
 SELECT fullVisitorId, visitId, visitNumber, start_time, session_date, channel,
        coalesce(browser, 'unknown') AS browser, coalesce(operating_system, 'unknown') AS operating_system,
@@ -131,3 +141,39 @@ SELECT fullVisitorId, visitId, visitNumber, start_time, session_date, channel, b
 FROM ({JUNK_FLAGS_SQL}) j
 WHERE NOT (junk_internal OR junk_bot OR junk_tracking_error OR junk_fake_whale)
 """
+
+
+# Funnel sequences and flags per raw row (junk kept), with the flat session fields alongside.
+_HIT_OBJECTS = ("coalesce(list_filter(CAST(CASE WHEN json_valid(hj) THEN json_extract(hj, '$[*]') END AS JSON[]), "
+                "lambda h: json_type(h) = 'OBJECT'), CAST([] AS JSON[]))")
+
+FUNNEL_SEQUENCES_SQL = f"""
+SELECT *, list_filter(list_transform(hs, lambda h: json_extract_string(h, '$.page.pagePath')),
+                      lambda x: x IS NOT NULL) AS pages,
+       list_transform(hs, lambda h: coalesce(try_cast(trim(json_extract_string(h, '$.eCommerceAction.action_type'))
+                                                       AS INT), 0)) AS actions,
+       list_filter(list_transform(hs, lambda h: json_extract_string(h, '$.type')), lambda x: x IS NOT NULL) AS hit_types,
+       list_filter(flatten(list_transform(hs, lambda h: coalesce(json_extract_string(h, '$.product[*].v2ProductName'),
+                                                                 []))), lambda x: x IS NOT NULL) AS products,
+       list_filter(flatten(list_transform(hs, lambda h: coalesce(json_extract_string(h, '$.product[*].v2ProductCategory'),
+                                                                 []))), lambda x: x IS NOT NULL) AS categories,
+       CASE WHEN json_valid(hj) THEN coalesce(json_array_length(hj), 0) ELSE 0 END::INT AS n_hits
+FROM (SELECT *, {_HIT_OBJECTS} AS hs FROM (SELECT *, {literal_to_json_sql('hits')} AS hj FROM web_sessions) r0) r1
+"""
+
+FUNNEL_FLAGS_SQL = f"""
+SELECT *, list_contains(actions, 2) AS has_action_2, list_contains(actions, 3) AS has_action_3,
+       list_contains(actions, 5) AS has_action_5, list_contains(actions, 6) AS has_action_6,
+       len(list_filter(pages, lambda p: contains(lower(p), 'basket') OR contains(lower(p), 'cart'))) > 0 AS has_cart_page,
+       len(list_filter(pages, lambda p: contains(lower(p), 'checkout'))) > 0 AS has_checkout_page
+FROM ({FUNNEL_SEQUENCES_SQL}) s
+"""
+
+
+_FUNNEL_KEEP = "has_action_2, has_action_3, has_action_5, has_action_6"
+
+# Non-junk sessions with funnel flags, channel, device, date and revenue.
+FUNNEL_ROWS_SQL = f"""
+SELECT * FROM ({junk_flags_sql(flat_sessions_sql(f'({FUNNEL_FLAGS_SQL})', _FUNNEL_KEEP))}) j
+WHERE NOT (junk_internal OR junk_bot OR junk_tracking_error OR junk_fake_whale)
+"""
