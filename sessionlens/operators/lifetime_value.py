@@ -155,15 +155,15 @@ def _hyp2f1_sql(a: str, b: str, c: str, z: str) -> str:
 def clv_columns(bg: BgNbd, gg: GammaGamma, horizon: int = 92) -> list[str]:
     """SQL for p_alive, expected purchases over ``horizon`` days and expected spend, from x, t_x, T, m."""
     r, alpha, a, b = bg.r, bg.alpha, bg.a, bg.b
-    p_alive = (f"CASE WHEN x > 0 THEN 1D / (1D + {a} / ({b} + x - 1) * exp(({r} + x) * "
+    p_alive = (f"CASE WHEN x > 0 THEN try_divide(1D, 1D + try_divide({a}, {b} + x - 1) * exp(({r} + x) * "
                f"(ln({alpha} + T) - ln({alpha} + t_x)))) ELSE 1D END")
     z = f"({horizon}D / ({alpha} + T + {horizon}))"
     # (1-z)^(r+x) 2F1(r+x, b+x; a+b+x-1; z) = (1-z)^(a-1) 2F1(a+b-1-r, a-1; a+b+x-1; z), stable for large x.
     tail = (f"pow(1D - {z}, {a} - 1) * " + _hyp2f1_sql(f"({a} + {b} - 1 - {r})", f"({a} - 1)",
                                                         f"({a} + {b} + x - 1)", z))
-    expected = f"({p_alive}) * ({a} + {b} + x - 1) / ({a} - 1) * (1D - {tail})"
+    expected = f"({p_alive}) * try_divide({a} + {b} + x - 1, {a} - 1) * (1D - {tail})"
     if gg.p is None:
         monetary = "0D"
     else:
-        monetary = f"CASE WHEN x > 0 THEN {gg.p} * ({gg.v} + x * m) / ({gg.p} * x + {gg.q} - 1) ELSE 0D END"
+        monetary = f"CASE WHEN x > 0 THEN try_divide({gg.p} * ({gg.v} + x * m), {gg.p} * x + {gg.q} - 1) ELSE 0D END"
     return [f"{p_alive} AS p_alive", f"{expected} AS expected_purchases_92d", f"{monetary} AS expected_monetary"]

@@ -156,6 +156,8 @@ def mutual_info_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEYS = ["fold", "fullVisitorId"]
+# Bumped whenever training changes, so models saved by an older recipe are not reused.
+MODEL_VERSION = "2"
 
 
 def _input_key(data_dir: str) -> str:
@@ -166,7 +168,7 @@ def _input_key(data_dir: str) -> str:
         stamp = f"{st.st_size}-{int(st.st_mtime)}"
     except OSError:
         stamp = ""
-    return hashlib.sha1(f"{os.path.abspath(data_dir)}|{stamp}".encode()).hexdigest()[:12]
+    return hashlib.sha1(f"{os.path.abspath(data_dir)}|{stamp}|{MODEL_VERSION}".encode()).hexdigest()[:12]
 
 
 def labelled_rows(spark: SparkSession, data_dir: str):
@@ -220,8 +222,16 @@ def fit_hurdle(rows: DataFrame, path: str, seeds=SEEDS) -> None:
             clf = gbt.fit(fit_rows if has_val_pos else fit_rows.filter("NOT is_val"))
             clf.write().overwrite().save(f"{path}/classifier_{seed}")
             calib = clf.transform(train.filter("is_calibration")).select(_prob1("probability").alias("raw_p"), "label")
-            IsotonicRegression(featuresCol="raw_p", labelCol="label").fit(calib) \
-                .write().overwrite().save(f"{path}/calibration_{seed}")
+            classes = calib.agg(F.count_distinct("label").alias("k")).first()["k"]
+            if classes == 2:
+                IsotonicRegression(featuresCol="raw_p", labelCol="label").fit(calib) \
+                    .write().overwrite().save(f"{path}/calibration_{seed}")
+            else:
+                # No buyer (or no non-buyer) among the held-out rows: fall back to the monotone linear
+                # map that makes the mean probability on training rows equal the training buyer rate.
+                mean_raw = clf.transform(train.filter("NOT is_calibration")).agg(
+                    F.avg(_prob1("probability")).alias("m")).first()["m"] or 1.0
+                meta[f"scale_{seed}"] = (pos / max(1, pos + neg)) / mean_raw
         if meta["regressor"]:
             reg_rows = buyers.withColumn("label", F.col("target_log_revenue"))
             use_val = reg_rows.filter("is_val").limit(1).count() > 0
@@ -254,10 +264,13 @@ def predict_hurdle(rows: DataFrame, path: str) -> DataFrame:
         out = assembled
         if meta["classifier"]:
             clf = GBTClassificationModel.load(f"{path}/classifier_{seed}")
-            iso = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
-            out = iso.transform(clf.transform(out).withColumn("raw_p", _prob1("probability"))
-                                .select("fullVisitorId", "features", "raw_p")) \
-                .withColumnRenamed("prediction", "p")
+            scored = clf.transform(out).withColumn("raw_p", _prob1("probability")).select(
+                "fullVisitorId", "features", "raw_p")
+            if f"scale_{seed}" in meta:
+                out = scored.withColumn("p", F.least(F.col("raw_p") * F.lit(meta[f"scale_{seed}"]), F.lit(1.0)))
+            else:
+                iso = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
+                out = iso.transform(scored).withColumnRenamed("prediction", "p")
         else:
             out = out.withColumn("p", F.lit(base_rate))
         if meta["regressor"]:
