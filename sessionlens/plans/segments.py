@@ -8,7 +8,8 @@ cluster medians -> ordered naming rules -> playbook.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.operators import clustering, scoring
@@ -275,3 +276,81 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     written = spark.read.parquet(path)
     export_csv(written, path + "_csv")
     return written
+
+
+SELECT_K_RANGE = range(2, 11)
+SILHOUETTE_SAMPLE = 3000
+
+
+def _cluster_quality(vectors: DataFrame, model, features: list[str], seed: int = 0) -> dict:
+    """Inertia, Euclidean silhouette, Davies-Bouldin and Calinski-Harabasz on weighted distinct vectors.
+
+    Silhouette distances are summed per cluster for each sampled vector (all
+    distinct vectors when there are at most ``SILHOUETTE_SAMPLE``); the sample
+    is broadcast and the number of pairs is bounded by the sample size times
+    the number of distinct vectors, which scores bound by 5^d.
+    """
+    spark = vectors.sparkSession
+    centers = [list(map(float, c)) for c in model.clusterCenters()]
+    k = len(centers)
+    labelled = model.transform(vectors).select(*features, "weight", F.col("raw_cluster").alias("c")).cache()
+    dist_to = {j: "sqrt(" + " + ".join(f"pow({f} - {centers[j][i]}D, 2)" for i, f in enumerate(features)) + ")"
+               for j in range(k)}
+    own_dist = "CASE c " + " ".join(f"WHEN {j} THEN {dist_to[j]}" for j in range(k)) + " END"
+    per = labelled.groupBy("c").agg(F.sum("weight").alias("n_c"),
+                                    F.expr(f"sum(weight * {own_dist})").alias("sum_d"),
+                                    F.expr(f"sum(weight * pow({own_dist}, 2))").alias("sum_d2")).collect()
+    n_c = {r["c"]: r["n_c"] for r in per}
+    s_i = {r["c"]: r["sum_d"] / r["n_c"] for r in per}
+    inertia = sum(r["sum_d2"] for r in per)
+    n = sum(n_c.values())
+    mean = np.sum([np.array(centers[c]) * n_c.get(c, 0) for c in range(k)], axis=0) / n
+    between = sum(n_c.get(c, 0) * float(np.sum((np.array(centers[c]) - mean) ** 2)) for c in range(k))
+    ch = (between / (k - 1)) / (inertia / (n - k)) if inertia > 0 and n > k else None
+    db_terms = []
+    for i in n_c:
+        ratios = [(s_i[i] + s_i[j]) / float(np.linalg.norm(np.array(centers[i]) - np.array(centers[j])))
+                  for j in n_c if j != i and np.linalg.norm(np.array(centers[i]) - np.array(centers[j])) > 0]
+        db_terms.append(max(ratios) if ratios else 0.0)
+    db = float(np.mean(db_terms)) if db_terms else None
+    distinct = labelled.count()
+    sample = labelled if distinct <= SILHOUETTE_SAMPLE else labelled.sample(
+        fraction=min(1.0, 1.2 * SILHOUETTE_SAMPLE / distinct), seed=seed).limit(SILHOUETTE_SAMPLE)
+    probe = sample.select(*[F.col(f).alias(f"s_{f}") for f in features], F.col("c").alias("s_c"),
+                          F.col("weight").alias("s_w"), F.monotonically_increasing_id().alias("s_id"))
+    dist = "sqrt(" + " + ".join(f"pow({f} - s_{f}, 2)" for f in features) + ")"
+    sums = labelled.crossJoin(F.broadcast(probe)).groupBy("s_id", "s_c", "s_w", "c").agg(
+        F.expr(f"sum(weight * {dist})").alias("dsum"), F.sum("weight").alias("wc"))
+    per_point = sums.groupBy("s_id", "s_c", "s_w").agg(
+        F.max(F.when(F.col("c") == F.col("s_c"), F.col("wc"))).alias("w_own"),
+        F.max(F.when(F.col("c") == F.col("s_c"), F.col("dsum"))).alias("d_own"),
+        F.min(F.when(F.col("c") != F.col("s_c"), F.col("dsum") / F.col("wc"))).alias("b"))
+    sil = per_point.selectExpr("s_w", "CASE WHEN w_own > 1 THEN d_own / (w_own - 1) END AS a", "b").selectExpr(
+        "s_w", "CASE WHEN a IS NULL OR b IS NULL THEN 0D ELSE (b - a) / greatest(a, b) END AS s") \
+        .agg(F.expr("sum(s_w * s) / sum(s_w)").alias("sil")).first()["sil"]
+    labelled.unpersist()
+    return {"inertia": float(inertia), "silhouette": sil, "davies_bouldin": db, "calinski_harabasz": ch}
+
+
+def kmeans_select_k(spark: SparkSession, data_dir: str, starts: int = 4) -> DataFrame:
+    """Inertia, silhouette, Davies-Bouldin and Calinski-Harabasz for k = 2..10 per group; best k by silhouette."""
+    scores = scores_of(clean(spark, data_dir))
+    rows = []
+    for group, (features, _) in clustering.GROUP_SETUP.items():
+        members = scores.filter(F.col("is_buyer") if group == "buyer" else ~F.col("is_buyer"))
+        vectors = clustering.weighted_vectors(clustering.impute_median(members, features), features).cache()
+        n_vectors = vectors.count()
+        for k in SELECT_K_RANGE:
+            if k >= n_vectors:
+                break
+            model = clustering.fit_kmeans(vectors, k, starts=starts)
+            q = _cluster_quality(vectors, model, features)
+            rows.append((group, k, q["inertia"], q["silhouette"], q["davies_bouldin"], q["calinski_harabasz"]))
+        vectors.unpersist()
+    table = spark.createDataFrame(rows, "`group` string, k int, inertia double, silhouette double, "
+                                        "davies_bouldin double, calinski_harabasz double")
+    w = Window.partitionBy("group").orderBy("k")
+    best = Window.partitionBy("group").orderBy(F.desc_nulls_last("silhouette"), F.asc("k"))
+    return table.withColumn("inertia_drop", F.col("inertia") - F.lead("inertia").over(w)) \
+        .withColumn("drop_pct", F.col("inertia_drop") / F.col("inertia")) \
+        .withColumn("best", F.row_number().over(best) == 1)
