@@ -325,3 +325,76 @@ SELECT cost, margin, decline, {FIX_UPLIFT} * V * c * (1 - decline) * aov * margi
        ({FIX_UPLIFT} * V * c * (1 - decline) * aov * margin - cost) / cost AS romi
 FROM b, g
 """
+
+_SEGMENT_SQL = r"lower(trim(regexp_replace(audience, '[\s\x{00A0}]+', ' ', 'g')))"
+
+AUDIENCE_AUDIT_SQL = f"""
+WITH m AS (SELECT *, {_SEGMENT_SQL} AS segment FROM audience_lists),
+known AS (SELECT DISTINCT fullVisitorId FROM web_sessions),
+copies AS (SELECT segment, sum(n - 1) AS resynced
+           FROM (SELECT segment, fullVisitorId, audience, added_at, list_source, count(*) AS n FROM m GROUP BY ALL)
+           GROUP BY segment)
+SELECT m.segment, count(*) AS rows, any_value(c.resynced) AS resynced, count(DISTINCT m.fullVisitorId) AS visitors,
+       count(DISTINCT m.fullVisitorId) FILTER (WHERE k.fullVisitorId IS NULL) AS unknown_visitors,
+       count(DISTINCT audience) AS raw_variants
+FROM m LEFT JOIN known k ON k.fullVisitorId = m.fullVisitorId
+JOIN copies c ON c.segment IS NOT DISTINCT FROM m.segment
+GROUP BY m.segment
+"""
+
+_ECON_SQL = duckdb_sql.with_clean(f"""
+, members AS (SELECT DISTINCT {_SEGMENT_SQL} AS segment, fullVisitorId FROM audience_lists
+              WHERE {_SEGMENT_SQL} IS NOT NULL),
+pv AS (SELECT fullVisitorId, sum(revenue_micros) AS rev, sum(transactions) AS tx,
+              max(CASE WHEN revenue_micros > 0 THEN 1 ELSE 0 END) AS bought FROM clean GROUP BY 1),
+seg AS (SELECT segment, count(*) AS visitors, coalesce(sum(rev), 0) AS revenue_micros,
+               coalesce(sum(tx), 0) AS transactions, count(*) FILTER (WHERE bought = 1) AS buyers
+        FROM members LEFT JOIN pv USING (fullVisitorId) GROUP BY segment),
+unit AS (SELECT CASE WHEN quantile_cont(revenue_micros / transactions, 0.5) > 10000 THEN 1000000.0 ELSE 1.0 END
+                AS divisor FROM clean WHERE revenue_micros > 0 AND transactions > 0),
+raw AS (SELECT seg.*, CASE WHEN transactions = 0 THEN NULL ELSE revenue_micros / divisor / transactions END AS raw_aov
+        FROM seg, unit),
+assume AS (SELECT s.segment, arg_min(a, (a.keyword IS NULL, a.rule_order)) AS a
+           FROM raw s JOIN segment_assumptions a
+             ON a.keyword IS NULL OR contains(lower(s.segment), lower(a.keyword))
+           GROUP BY s.segment),
+mean_aov AS (SELECT avg(raw_aov) FILTER (WHERE raw_aov > 0) AS mean_aov FROM raw),
+econ AS (SELECT raw.segment, visitors, revenue_micros, transactions, buyers,
+                CASE WHEN raw_aov > 0 THEN raw_aov ELSE (a).aov_fraction * mean_aov END AS aov,
+                NOT coalesce(raw_aov > 0, false) AS imputed, (a).gross_margin AS margin, (a).cac AS cac,
+                (a).uplift AS uplift
+         FROM raw JOIN assume USING (segment), mean_aov),
+romi AS (SELECT segment, visitors AS N, buyers, buyers / visitors AS p, aov, margin, cac, uplift,
+                visitors * cac AS spend, visitors * (buyers / visitors) * aov * margin - visitors * cac AS profit,
+                CASE WHEN aov * margin = 0 THEN NULL ELSE cac / (aov * margin) END AS breakeven FROM econ),
+romi2 AS (SELECT *, CASE WHEN spend = 0 THEN 0.0 ELSE profit / spend END AS romi FROM romi),
+romi3 AS (SELECT *, CASE WHEN coalesce(p > breakeven, false) AND romi > 1 THEN 'scale aggressively'
+                         WHEN coalesce(p > breakeven, false) AND romi > 0 THEN 'scale carefully'
+                         ELSE 'do not scale' END AS decision FROM romi2)
+""")
+
+SEGMENT_AOV_SQL = _ECON_SQL + "SELECT segment, visitors, revenue_micros, transactions, aov, imputed FROM econ"
+
+SEGMENT_ROMI_SQL = _ECON_SQL + f"SELECT {', '.join(ROMI_COLUMNS)} FROM romi3"
+
+BREAKEVEN_PIVOT_SQL = _ECON_SQL + f"""
+SELECT segment, margin, cac, CASE WHEN aov IS NULL OR aov = 0 THEN NULL ELSE cac / (aov * margin) END AS breakeven_rate
+FROM (SELECT segment, aov FROM econ), (VALUES {', '.join(f'({m})' for m in PIVOT_MARGINS)}) g(margin),
+     (VALUES {', '.join(f'({c})' for c in PIVOT_CACS)}) h(cac)
+"""
+
+SEGMENT_AB_DESIGN_SQL = _ECON_SQL + """
+, d AS (SELECT segment, N, p AS p1, p * (1 + uplift) AS p2, uplift FROM romi3 WHERE uplift IS NOT NULL),
+s AS (SELECT *, CASE WHEN p1 = 0 OR p2 >= 1 THEN NULL ELSE
+             ceil((1.96 * sqrt(2 * ((p1 + p2) / 2) * (1 - (p1 + p2) / 2)) + 0.84 * sqrt(p1 * (1 - p1) + p2 * (1 - p2))) ** 2
+                  / (p2 - p1) ** 2)::BIGINT END AS n_per_group FROM d)
+SELECT *, ceil(2 * n_per_group / (N / 30.0))::BIGINT AS days FROM s
+"""
+
+CAMPAIGN_PLAN_SQL = _ECON_SQL + f"""
+, pb AS (SELECT lower(trim(regexp_replace(segment_name, '[\\s\\x{{00A0}}]+', ' ', 'g'))) AS segment, objective, strategy,
+                avoid, kpi FROM segment_playbook)
+SELECT r.segment, N, p, aov, spend, profit, romi, breakeven, decision, objective, strategy, avoid, kpi,
+       row_number() OVER (ORDER BY profit DESC, r.segment)::INT AS priority
+FROM romi3 r LEFT JOIN pb ON pb.segment = r.segment
+"""
