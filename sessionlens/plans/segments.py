@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.operators import clustering, scoring
+from sessionlens.plans import duckdb_sql
 from sessionlens.plans.common import clean
 from sessionlens.session import materialize, new_output_path
 from sessionlens.sources.sinks import export_csv
@@ -354,3 +355,109 @@ def kmeans_select_k(spark: SparkSession, data_dir: str, starts: int = 4) -> Data
     return table.withColumn("inertia_drop", F.col("inertia") - F.lead("inertia").over(w)) \
         .withColumn("drop_pct", F.col("inertia_drop") / F.col("inertia")) \
         .withColumn("best", F.row_number().over(best) == 1)
+
+
+# Reference SQL (DuckDB).
+CUSTOMER_PROFILE_SQL = duckdb_sql.with_clean("""
+, d AS (SELECT *, (SELECT max(session_date) FROM clean WHERE session_date IS NOT NULL) + 1 AS end_date
+        FROM clean WHERE session_date IS NOT NULL),
+v AS (SELECT fullVisitorId, (end_date - max(session_date))::INT AS R, count(DISTINCT visitId) AS F,
+             sum(revenue_micros) AS M, (max(session_date) - min(session_date))::INT AS L,
+             ln(1 + sum(pageviews)) + ln(1 + sum(hits)) + ln(1 + sum(time_on_site)) AS E,
+             avg(bounces) AS bounce_rate, avg(session_quality) AS quality_mean, max(session_quality) AS quality_max,
+             avg(hits) AS funnel_depth, avg(CASE WHEN dayofweek(session_date) IN (0, 6) THEN 1.0 ELSE 0.0 END)
+               AS pct_weekend, avg(CASE WHEN hour(start_time) >= 20 THEN 1.0 ELSE 0.0 END) AS pct_evening,
+             count(*) FILTER (WHERE session_date >= end_date - 30) AS rc,
+             count(*) FILTER (WHERE session_date >= end_date - 90
+                              AND session_date < end_date - 30) AS pc,
+             coalesce(avg(pageviews) FILTER (WHERE session_date >= end_date - 30), 0) AS rp,
+             coalesce(avg(pageviews) FILTER (WHERE session_date >= end_date - 90
+                                             AND session_date < end_date - 30), 0) AS pp,
+             coalesce(avg(hits) FILTER (WHERE session_date >= end_date - 30), 0) AS rh,
+             coalesce(avg(hits) FILTER (WHERE session_date >= end_date - 90
+                                        AND session_date < end_date - 30), 0) AS ph
+      FROM d GROUP BY fullVisitorId, end_date),
+g AS (SELECT *, CASE WHEN F > 1 THEN L / (F - 1) END AS mean_gap FROM v),
+t AS (SELECT CASE WHEN count(mean_gap) >= 2 THEN avg(mean_gap) + 2 * stddev_samp(mean_gap)
+                  ELSE quantile_cont(R, 0.9) END AS threshold FROM g),
+div AS (SELECT fullVisitorId, count(DISTINCT city) + count(DISTINCT country) + count(DISTINCT source)
+               + count(DISTINCT medium) + count(DISTINCT channel) + count(DISTINCT browser)
+               + count(DISTINCT operating_system) AS D FROM clean GROUP BY 1)
+SELECT g.fullVisitorId, R, F, M, L, D, E, bounce_rate, quality_mean, quality_max, funnel_depth, pct_weekend,
+       pct_evening, (rc + 1) / (pc + 1) AS vel_sessions, (rp + 1) / (pp + 1) AS vel_pageviews,
+       (rh + 1) / (ph + 1) AS vel_hits, R > threshold AS hibernating, M > 0 AS is_buyer
+FROM g LEFT JOIN div USING (fullVisitorId), t
+""")
+
+PURCHASE_BEHAVIOR_SQL = duckdb_sql.with_clean("""
+, b AS (SELECT * FROM clean WHERE revenue_micros > 0 AND session_date IS NOT NULL),
+dd AS (SELECT DISTINCT fullVisitorId, session_date FROM b),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY fullVisitorId ORDER BY session_date DESC) AS rn FROM dd)
+SELECT fullVisitorId, count(DISTINCT visitId) AS purchase_sessions, min(session_date) AS first_purchase,
+       max(session_date) AS last_purchase, sum(revenue_micros) AS purchase_revenue,
+       coalesce((SELECT (max(r1.session_date) - max(r2.session_date))::INT FROM ranked r1, ranked r2
+                 WHERE r1.fullVisitorId = b.fullVisitorId AND r2.fullVisitorId = b.fullVisitorId
+                   AND r1.rn = 1 AND r2.rn = 2), 0) AS last_gap_days,
+       count(DISTINCT visitId) > 1 AS is_repeat
+FROM b GROUP BY fullVisitorId
+""")
+
+BUYER_SUMMARY_SQL = f"""
+WITH prof AS ({CUSTOMER_PROFILE_SQL})
+SELECT CASE WHEN is_buyer THEN 'buyer' ELSE 'non_buyer' END AS "group", count(*) AS visitors,
+       count(*) / (SELECT count(*) FROM prof) AS share, sum(M) AS revenue_sum, avg(M) AS revenue_mean,
+       quantile_cont(M, 0.5) AS revenue_median, avg(R) AS mean_R, avg(F) AS mean_F, avg(E) AS mean_E
+FROM prof GROUP BY 1
+"""
+
+
+def _scores_sql() -> str:
+    measures = sorted({r.measure for r in scoring.SCORE_RULES})
+    filled = ", ".join(f"coalesce({m}::DOUBLE, quantile_cont({m}::DOUBLE, 0.5) OVER (PARTITION BY grp)) AS {m}"
+                       for m in measures)
+    parts = []
+    for r in scoring.SCORE_RULES:
+        m = r.measure
+        if r.kind == "percentile":
+            below = f"(rank() OVER (PARTITION BY grp, {m} IS NULL ORDER BY {m}) - 1)"
+            n = f"count({m}) OVER (PARTITION BY grp)"
+            s5 = f"floor(5 * {below} / {n})"
+            score = f"{s5} + 1" if r.higher_better else f"5 - {s5}"
+        else:
+            below = f"(rank() OVER (PARTITION BY grp, {m} > {r.base} ORDER BY {m}) - 1)"
+            n = f"count(*) FILTER (WHERE {m} > {r.base}) OVER (PARTITION BY grp)"
+            score = f"CASE WHEN {m} <= {r.base} THEN 1 ELSE floor(4 * {below} / {n}) + 2 END"
+        score = f"CASE WHEN {m} IS NULL THEN 1 ELSE {score} END"
+        if r.buyers_only:
+            score = f"CASE WHEN grp = 'buyer' THEN {score} END"
+        parts.append(f"({score})::INT AS {r.score}")
+    return f"""
+WITH prof AS ({CUSTOMER_PROFILE_SQL}),
+f AS (SELECT fullVisitorId, is_buyer, hibernating, CASE WHEN is_buyer THEN 'buyer' ELSE 'non_buyer' END AS grp,
+             {filled} FROM prof),
+s AS (SELECT fullVisitorId, is_buyer, {', '.join(parts)},
+             CASE WHEN hibernating THEN 1 ELSE 5 END AS score_H FROM f)
+SELECT *, CASE WHEN is_buyer THEN score_R::VARCHAR || score_F::VARCHAR || score_M::VARCHAR
+               ELSE score_R::VARCHAR || score_F::VARCHAR END AS rfm_code,
+       (score_R + score_F + CASE WHEN is_buyer THEN score_M ELSE 0 END)::INT AS rfm_total
+FROM s
+"""
+
+
+VISITOR_SCORES_SQL = _scores_sql()
+
+SCORE_SCREEN_SQL = f"""
+WITH sc AS ({VISITOR_SCORES_SQL}),
+long AS (SELECT CASE WHEN is_buyer THEN 'buyer' ELSE 'non_buyer' END AS "group", score, v
+         FROM (SELECT is_buyer, {', '.join(SCORE_COLUMNS)} FROM sc)
+         UNPIVOT INCLUDE NULLS (v FOR score IN ({', '.join(SCORE_COLUMNS)}))),
+a AS (SELECT "group", score, count(*) AS size, count(v) AS non_null, stddev_pop(v) AS std,
+             {', '.join(f'count(*) FILTER (WHERE v = {i}) AS c{i}' for i in range(1, 6))}
+      FROM long GROUP BY ALL)
+SELECT "group", score, {', '.join(f'c{i} / size AS share_{i}' for i in range(1, 6))},
+       ({' + '.join(f'CASE WHEN c{i} > 0 THEN 1 ELSE 0 END' for i in range(1, 6))})::INT AS n_distinct,
+       greatest({', '.join(f'c{i}' for i in range(1, 6))}) / size AS top_share, std,
+       ({' + '.join(f'CASE WHEN c{i} > 0 THEN 1 ELSE 0 END' for i in range(1, 6))}) > 1
+         AND greatest({', '.join(f'c{i}' for i in range(1, 6))}) / size < 0.95 AS keep
+FROM a WHERE non_null > 0
+"""
