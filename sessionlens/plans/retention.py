@@ -52,10 +52,24 @@ def purchase_times(sessions: DataFrame) -> DataFrame:
 
 
 def purchase_gaps(sessions: DataFrame) -> DataFrame:
-    """Whole-day gaps between each buyer's consecutive distinct purchase times."""
-    w = Window.partitionBy("fullVisitorId").orderBy("start_time")
-    return purchase_times(sessions).withColumn("prev", F.lag("start_time").over(w)) \
-        .filter("prev IS NOT NULL").selectExpr("fullVisitorId", f"{_floor_days('start_time', 'prev')} AS gap_days")
+    """Whole-day gaps between each buyer's consecutive distinct purchase times.
+
+    A visitor may own a large share of all purchases, so the ordered scan is
+    split by (visitor, month): gaps inside a month come from a window over
+    that month only, and the gap across months pairs each month's first
+    purchase with the previous active month's last one, found from a small
+    per-(visitor, month) summary.
+    """
+    times = purchase_times(sessions).withColumn("month", F.date_trunc("month", "start_time"))
+    inside = Window.partitionBy("fullVisitorId", "month").orderBy("start_time")
+    within = times.withColumn("prev", F.lag("start_time").over(inside)).filter("prev IS NOT NULL")
+    months = times.groupBy("fullVisitorId", "month").agg(F.min("start_time").alias("first_t"),
+                                                         F.max("start_time").alias("last_t"))
+    by_month = Window.partitionBy("fullVisitorId").orderBy("month")
+    across = months.withColumn("prev", F.lag("last_t").over(by_month)).filter("prev IS NOT NULL") \
+        .select("fullVisitorId", F.col("first_t").alias("start_time"), "prev")
+    gaps = within.select("fullVisitorId", "start_time", "prev").unionByName(across)
+    return gaps.selectExpr("fullVisitorId", f"{_floor_days('start_time', 'prev')} AS gap_days")
 
 
 def lapse_summary(sessions: DataFrame) -> DataFrame:
