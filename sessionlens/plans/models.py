@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators import encoding as EN
 from sessionlens.operators.folds import FoldSpec, assign_windows
+from sessionlens.plans import duckdb_sql
+from sessionlens.plans import modeling as _modeling
 from sessionlens.plans.common import clean
 from sessionlens.plans.lifetime import training_sessions
 from sessionlens.plans.modeling import (LAST_TOUCH_ATTRIBUTES, SPEC, fold_stat_features_of, fold_targets_of,
@@ -108,17 +110,19 @@ CORRELATION_LIMIT = 0.95
 
 def correlation_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest absolute correlation of each kept feature with any earlier one; near-copies are dropped."""
-    rows = _train_rows(spark, data_dir)
-    variances = rows.agg(*[F.var_pop(F.col(c).cast("double")).alias(c) for c in CANDIDATE_FEATURES]).first()
+    rows = _train_rows(spark, data_dir).selectExpr(*[f"CAST({c} AS DOUBLE) AS {c}" for c in CANDIDATE_FEATURES]) \
+        .cache()
+    variances = rows.selectExpr(*[f"var_pop({c}) AS {c}" for c in CANDIDATE_FEATURES]).first()
     kept = [c for c in CANDIDATE_FEATURES if (variances[c] or 0.0) > VARIANCE_THRESHOLD]
     pairs = [(i, j) for i in range(len(kept)) for j in range(i)]
     if pairs:
-        one = rows.agg(*[F.corr(F.col(kept[i]).cast("double"), F.col(kept[j]).cast("double")).alias(f"c{i}_{j}")
-                         for i, j in pairs]).first()
+        # All pairwise correlations in one pass; the expressions go to the JVM as SQL text in one call.
+        one = rows.selectExpr(*[f"corr({kept[i]}, {kept[j]}) AS c{i}_{j}" for i, j in pairs]).first()
     best = {}
     for i, j in pairs:
         value = one[f"c{i}_{j}"]
         best[i] = max(best.get(i, 0.0), abs(value) if value is not None else 0.0)
+    rows.unpersist()
     out = [(c, i + 1, float(best.get(i, 0.0)), best.get(i, 0.0) > CORRELATION_LIMIT) for i, c in enumerate(kept)]
     return spark.createDataFrame(out, "feature string, position int, max_abs_corr double, dropped boolean")
 
@@ -668,3 +672,49 @@ def forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Pipeline(stages=stages).fit(train.select(*cast))
     test = rows.filter("split_type = 'TEST'").select(*cast)
     return model.transform(test).selectExpr("fullVisitorId", "greatest(prediction, 0D) AS prediction")
+
+
+# Reference SQL (DuckDB).
+_WINDOW_SQL = """
+, win AS (SELECT max(session_date) + 1 - 168 AS ws, max(session_date) + 1 AS we FROM clean)
+"""
+
+POPULATION_OVERLAP_SQL = duckdb_sql.with_clean(_modeling._FOLDS_SQL + _modeling._TARGETS_SQL + _WINDOW_SQL + """
+, h AS (SELECT DISTINCT fullVisitorId FROM clean, win WHERE session_date < ws),
+s AS (SELECT DISTINCT fullVisitorId FROM clean, win WHERE session_date >= ws AND session_date < we),
+tb AS (SELECT DISTINCT fullVisitorId FROM tgt WHERE bought AND split_type = 'TRAIN'),
+vb AS (SELECT DISTINCT fullVisitorId FROM tgt WHERE bought AND split_type = 'VAL')
+SELECT 'history_vs_scored' AS comparison,
+       (SELECT count(*) FROM h JOIN s USING (fullVisitorId)) AS in_both,
+       (SELECT count(*) FROM h ANTI JOIN s USING (fullVisitorId)) AS only_left,
+       (SELECT count(*) FROM s ANTI JOIN h USING (fullVisitorId)) AS only_right
+UNION ALL
+SELECT 'train_vs_val_buyers', (SELECT count(*) FROM tb JOIN vb USING (fullVisitorId)),
+       (SELECT count(*) FROM tb ANTI JOIN vb USING (fullVisitorId)),
+       (SELECT count(*) FROM vb ANTI JOIN tb USING (fullVisitorId))
+""")
+
+_TRAIN_ROWS_SQL = f"""
+WITH st AS ({_modeling.FOLD_STAT_FEATURES_SQL}),
+ve AS ({_modeling.VISITOR_VELOCITY_SQL}),
+fo AS ({_modeling.TIME_FOLDS_SQL}),
+rows AS (SELECT row_number() OVER () AS rid, {', '.join(f'coalesce({c}, 0)::DOUBLE AS {c}' for c in CANDIDATE_FEATURES)}
+         FROM st JOIN ve USING (fold, fullVisitorId) JOIN fo USING (fold) WHERE split_type = 'TRAIN'),
+long AS (SELECT rid, feature, x FROM rows UNPIVOT (x FOR feature IN ({', '.join(CANDIDATE_FEATURES)}))),
+pos AS (SELECT * FROM (VALUES {', '.join(f"('{c}', {i + 1})" for i, c in enumerate(CANDIDATE_FEATURES))}) t(feature, p)),
+var AS (SELECT feature, var_pop(x) AS variance FROM long GROUP BY feature)
+"""
+
+VARIANCE_FILTER_SQL = _TRAIN_ROWS_SQL + f"SELECT feature, variance, variance > {VARIANCE_THRESHOLD} AS kept FROM var"
+
+CORRELATION_FILTER_SQL = _TRAIN_ROWS_SQL + f"""
+, kept AS (SELECT feature, p, row_number() OVER (ORDER BY p) AS position FROM var JOIN pos USING (feature)
+           WHERE variance > {VARIANCE_THRESHOLD}),
+pairs AS (SELECT a.feature, abs(corr(a.x, b.x)) AS c
+          FROM long a JOIN kept ka ON ka.feature = a.feature
+          JOIN long b ON b.rid = a.rid JOIN kept kb ON kb.feature = b.feature AND kb.p < ka.p
+          GROUP BY a.feature, b.feature)
+SELECT kept.feature, position::INT AS position, coalesce(max(c), 0) AS max_abs_corr,
+       coalesce(max(c), 0) > {CORRELATION_LIMIT} AS dropped
+FROM kept LEFT JOIN pairs USING (feature) GROUP BY kept.feature, position
+"""
