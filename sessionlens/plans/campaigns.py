@@ -270,7 +270,7 @@ def fix_profit(rows: DataFrame) -> DataFrame:
         "cost", "margin", "decline", "profit", "profit / cost AS romi")
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, used by the tests.
 FUNNEL_DROPOFF_SQL = f"""
 WITH r AS ({duckdb_sql.FUNNEL_ROWS_SQL}),
 long AS (SELECT dimension, value, has_action_2, has_action_3, has_action_5, has_action_6

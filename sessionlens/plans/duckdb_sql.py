@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the session parsing, used to test the Spark jobs.
+"""DuckDB SQL stating what the session jobs return, used to test the Spark jobs.
 
 DuckDB has no Python-literal reader, so the text is split into tokens
 (quoted strings, the constants True/False/None, everything else) and each

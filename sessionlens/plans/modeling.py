@@ -257,7 +257,7 @@ def churn_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_summary_of(churn_labels_of(sessions, folds_of(sessions)))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, used by the tests.
 _FOLDS_SQL = f"""
 , span AS (SELECT min(session_date) AS min_date, max(session_date) AS max_date FROM clean
            WHERE session_date IS NOT NULL),

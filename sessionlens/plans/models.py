@@ -12,7 +12,7 @@ import hashlib
 import json
 import os
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.operators import encoding as EN
-from sessionlens.operators.folds import FoldSpec, assign_windows
+from sessionlens.operators.folds import FoldSpec
 from sessionlens.plans import duckdb_sql
 from sessionlens.plans import modeling as _modeling
 from sessionlens.plans.common import clean
@@ -674,7 +674,7 @@ def forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(test).selectExpr("fullVisitorId", "greatest(prediction, 0D) AS prediction")
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, used by the tests.
 _WINDOW_SQL = """
 , win AS (SELECT max(session_date) + 1 - 168 AS ws, max(session_date) + 1 AS we FROM clean)
 """

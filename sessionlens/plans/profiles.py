@@ -344,7 +344,7 @@ def approx_top_sources(spark: SparkSession, data_dir: str, min_share: float = 0.
         .select(F.col("item").alias("source"), F.col("estimate").cast("bigint").alias("sessions_est"))
 
 
-# Reference SQL (DuckDB) for the deterministic reports.
+# The same results stated in DuckDB SQL, used by the tests.
 _CLEAN_STRING_COLUMNS = [c for c, t in S.CLEAN_COLUMNS if t == "string" and c != "fullVisitorId"]
 
 MISSING_PROFILE_SQL = f"""

@@ -203,7 +203,7 @@ def session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                           "transactions / sessions AS transactions_per_session")
 
 
-# Reference SQL (DuckDB) for the deterministic jobs.
+# The same results stated in DuckDB SQL, used by the tests.
 def _days(later: str, earlier: str) -> str:
     return f"floor((epoch({later}) - epoch({earlier})) / {SECONDS_PER_DAY})::BIGINT"
 

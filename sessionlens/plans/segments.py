@@ -18,7 +18,7 @@ from sessionlens.plans.common import clean
 from sessionlens.session import materialize, new_output_path
 from sessionlens.sources.sinks import export_csv
 from sessionlens.sources.tables import read_table
-from sessionlens.plans.modeling import DIVERSITY_ATTRIBUTES, VELOCITY_COLUMNS, diversity_of, velocity_exprs
+from sessionlens.plans.modeling import VELOCITY_COLUMNS, diversity_of, velocity_exprs
 
 PROFILE_COLUMNS = ["fullVisitorId", "R", "F", "M", "L", "D", "E", "bounce_rate", "quality_mean", "quality_max",
                    "funnel_depth", "pct_weekend", "pct_evening", "vel_sessions", "vel_pageviews", "vel_hits",
@@ -357,7 +357,7 @@ def kmeans_select_k(spark: SparkSession, data_dir: str, starts: int = 4) -> Data
         .withColumn("best", F.row_number().over(best) == 1)
 
 
-# Reference SQL (DuckDB).
+# The same results stated in DuckDB SQL, used by the tests.
 CUSTOMER_PROFILE_SQL = duckdb_sql.with_clean("""
 , d AS (SELECT *, (SELECT max(session_date) FROM clean WHERE session_date IS NOT NULL) + 1 AS end_date
         FROM clean WHERE session_date IS NOT NULL),

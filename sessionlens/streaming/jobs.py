@@ -109,7 +109,7 @@ def stream_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "cart_abandoned", "checkout_abandoned")])
 
 
-# Reference SQL (DuckDB) for the final state of each stream once the whole export has streamed.
+# Final state of each stream once the whole export has streamed, stated in DuckDB SQL for the tests.
 STREAM_CLEAN_SESSIONS_SQL = duckdb_sql.with_clean(f"SELECT {', '.join(STREAM_CLEAN_COLUMNS)} FROM clean")
 
 STREAM_DAILY_KPIS_SQL = duckdb_sql.with_clean("""

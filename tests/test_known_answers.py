@@ -1,4 +1,4 @@
-"""Published sample sizes, detectable uplifts and profits recomputed by the library's formulas."""
+"""Known sample sizes, detectable uplifts, profits and fold schedules recomputed by the library."""
 
 from __future__ import annotations
 
@@ -22,12 +22,12 @@ def test_detectable_uplift_per_test_length(spark):
     assert [rows[d]["min_uplift_points"] for d in (14, 28, 42, 56, 84)] == [3.7, 2.6, 2.1, 1.9, 1.5]
 
 
-def test_fix_profit_matches_published_case():
+def test_fix_profit_matches_known_case():
     uplift, views, cart_to_buy, aov, margin, cost = 0.026, 244965, 14873 / 79263, 1951343.38 / 15344, 0.3, 500
     assert math.isclose(uplift * views * cart_to_buy * aov * margin - cost, 45095.48, abs_tol=0.01)
 
 
-def test_fold_schedule_published_example(spark):
+def test_fold_schedule_known_example(spark):
     dates = spark.createDataFrame([("2016-08-01",), ("2018-04-30",)], "d string").selectExpr(
         "to_date(d) AS session_date")
     folds = fold_schedule(dates, FoldSpec()).orderBy("fold").collect()
