@@ -72,3 +72,14 @@ def assign_windows(sessions: DataFrame, folds: DataFrame, which: str = "feature"
     exploded = sessions.crossJoin(F.broadcast(params)).selectExpr("*", f"explode({ids}) AS fold") \
         .drop("_origin", "_n_folds")
     return exploded.join(F.broadcast(folds), "fold")
+
+
+def in_any_window(sessions: DataFrame, folds: DataFrame, fold_ids: list[int], which: str = "feature",
+                  spec: FoldSpec = FoldSpec(), date_col: str = "session_date") -> DataFrame:
+    """Sessions lying in the ``which`` window of at least one of ``fold_ids``, each row once (a filter, no shuffle)."""
+    params = folds.agg(F.min("feature_start").alias("_origin"), F.max("fold").alias("_n_folds"))
+    offset, length = (0, spec.feature_days) if which == "feature" else (spec.feature_days, spec.target_days)
+    ids = _window_ids(date_col, offset, length, spec)
+    wanted = ", ".join(str(int(i)) for i in fold_ids) or "NULL"
+    return sessions.crossJoin(F.broadcast(params)).filter(F.expr(f"exists({ids}, k -> k IN ({wanted}))")) \
+        .drop("_origin", "_n_folds")

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import lifetime_value as LV
-from sessionlens.operators.folds import assign_windows
+from sessionlens.operators.folds import assign_windows, in_any_window
 from sessionlens.plans.common import clean
 from sessionlens.plans.modeling import SPEC, btyd_summary_of, folds_of
 from sessionlens.session import new_output_path
 
 
 def training_sessions(sessions: DataFrame, folds: DataFrame) -> DataFrame:
-    """Sessions whose date lies in any TRAIN feature window, each row once (a semi join on the row's folds)."""
-    train = folds.filter("split_type = 'TRAIN'")
-    hit = assign_windows(sessions.withColumn("_row", F.monotonically_increasing_id()), train, "feature", SPEC)
-    return hit.dropDuplicates(["_row"]).drop("_row", "fold", "feature_start", "feature_end", "target_start",
-                                               "target_end", "split_type")
+    """Sessions whose date lies in any TRAIN feature window, each row once (a filter on the row's fold ids)."""
+    train_ids = [r["fold"] for r in folds.filter("split_type = 'TRAIN'").select("fold").collect()]
+    return in_any_window(sessions, folds, train_ids, "feature", SPEC)
 
 
 def training_summary(sessions: DataFrame, folds: DataFrame) -> DataFrame:

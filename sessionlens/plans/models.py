@@ -718,3 +718,35 @@ SELECT kept.feature, position::INT AS position, coalesce(max(c), 0) AS max_abs_c
        coalesce(max(c), 0) > {CORRELATION_LIMIT} AS dropped
 FROM kept LEFT JOIN pairs USING (feature) GROUP BY kept.feature, position
 """
+
+_STATE_COLUMNS = list(EN.GROUPED_COLUMNS + EN.ENCODED_ONLY)
+
+FIT_FEATURE_STATE_SQL = duckdb_sql.with_clean(_modeling._FOLDS_SQL + f"""
+, tr AS (SELECT c.* FROM clean c WHERE EXISTS (SELECT 1 FROM folds f WHERE f.split_type = 'TRAIN'
+         AND c.session_date >= f.feature_start AND c.session_date < f.feature_end)),
+long AS (SELECT column_name, value, revenue_micros
+         FROM (SELECT revenue_micros, {', '.join(f'{c}::VARCHAR AS {c}' for c in _STATE_COLUMNS)} FROM tr)
+         UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(_STATE_COLUMNS)}))),
+stats AS (SELECT column_name, value, count(*) AS n_sessions, sum(revenue_micros) AS revenue FROM long GROUP BY ALL),
+nn AS (SELECT *, n_sessions / sum(n_sessions) OVER (PARTITION BY column_name) AS p,
+              row_number() OVER (PARTITION BY column_name ORDER BY n_sessions DESC, value) AS n
+       FROM stats WHERE value IS NOT NULL),
+curve AS (SELECT *, sum(p) OVER w AS cp, sum(p * p) OVER w AS cp2 FROM nn WHERE n <= {EN.MAX_ELBOW}
+          WINDOW w AS (PARTITION BY column_name ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+g AS (SELECT *, 1 - cp2 - (1 - cp) ** 2 AS g FROM curve),
+d AS (SELECT *, abs(g - lag(g) OVER (PARTITION BY column_name ORDER BY n)) AS diff,
+             max(g) OVER (PARTITION BY column_name) - min(g) OVER (PARTITION BY column_name) AS rng,
+             max(n) OVER (PARTITION BY column_name) AS nmax FROM g),
+t AS (SELECT *, max(diff) OVER (PARTITION BY column_name ORDER BY n
+                                ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS tail FROM d),
+elbow AS (SELECT column_name, coalesce(min(n) FILTER (WHERE n >= 2 AND tail < {EN.ELBOW_TOLERANCE} * rng),
+                                       max(nmax)) AS keep_n FROM t GROUP BY column_name),
+gm AS (SELECT avg(revenue_micros) AS global_mean FROM tr),
+ranked AS (SELECT s.*, e.keep_n, row_number() OVER (PARTITION BY s.column_name ORDER BY n_sessions DESC,
+                                                    value NULLS LAST) AS rank_all
+           FROM stats s LEFT JOIN elbow e USING (column_name))
+SELECT column_name, value, n_sessions,
+       column_name IN ({', '.join(repr(c) for c in EN.ENCODED_ONLY)}) OR rank_all <= coalesce(keep_n, 1) AS kept,
+       CASE WHEN value IS NULL THEN global_mean ELSE revenue / n_sessions END AS encoding
+FROM ranked, gm
+""")
