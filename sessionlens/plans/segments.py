@@ -97,7 +97,7 @@ def scores_of(sessions: DataFrame) -> DataFrame:
 
 def visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-5 scores on recency, frequency, money, lifetime, engagement, bounce, quality, depth and hibernation."""
-    return scores_of(clean(spark, data_dir))
+    return scoring.visitor_scores(materialize(profile_of(clean(spark, data_dir))))
 
 
 SCORE_COLUMNS = ["score_R", "score_F", "score_M", "score_L", "score_E", "score_B", "score_Q", "score_N", "score_H"]
