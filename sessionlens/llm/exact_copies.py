@@ -112,7 +112,9 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     marked, digest, possible = with_possible_copies(docs)
     marked = marked.select("doc_id", F.col(digest).alias("text_sha256"), possible)
     repeated, single = marked.filter(possible), marked.filter(~F.col(possible))
-    groups = repeated.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that the join has its own exchanges and Spark can split the rows of a very large group.
+    groups = staged(repeated.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+                    "copy-groups")
     columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
     single = single.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return single.select(*columns).unionByName(repeated.join(groups, "text_sha256").select(*columns))
