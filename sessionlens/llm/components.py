@@ -22,10 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     end are ignored; a node linked only with itself is its own component.
     """
     first, second = edges.columns
-    edges = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other")) \
-        .filter(F.col(first).isNotNull() & F.col(second).isNotNull()).distinct()
-    alone = edges.filter("node = other").select("node", F.col("node").alias("component"))
-    edges = staged(edges.filter("node <> other"), "links")
+    given = staged(edges.filter(F.col(first).isNotNull() & F.col(second).isNotNull())
+                   .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other")).distinct(), "links")
+    alone = given.filter("node = other").select("node", F.col("node").alias("component"))
+    edges = given.filter("node <> other")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))

@@ -122,44 +122,60 @@ def _post(common):
     return run
 
 
+class _PostingList:
+    """The pivots of one posting list, and the groups that its members have formed so far."""
+
+    def __init__(self):
+        self.ids, self.pivots, self.groups = [], [], []
+
+    def _join(self, links: list, own: np.ndarray, ids: np.ndarray, near: np.ndarray, pivot: int) -> None:
+        """Puts the ``near`` members and their groups into the pivot's group, with one link for each that is new there."""
+        group, before = self.groups[pivot], own[near]
+        new = near[before < 0]
+        links.append((self.ids[pivot], ids[new]))
+        own[new] = group
+        for other in np.unique(before[(before >= 0) & (before != group)]):
+            links.append((self.ids[pivot], ids[near[before == other][:1]]))
+            own[own == other] = group
+            self.groups = [group if one == other else one for one in self.groups]
+
+    def add(self, ids: np.ndarray, short: np.ndarray, links: list) -> None:
+        own, left = np.full(len(ids), -1), np.arange(len(ids))
+        at = 0
+        while at < len(self.pivots) or len(left):
+            if at == len(self.pivots):
+                self.ids.append(ids[left[0]])
+                self.pivots.append(short[left[0]])
+                self.groups.append(own[left[0]] if own[left[0]] >= 0 else at)
+                own[left[0]] = self.groups[at]
+            agree = (short == self.pivots[at]).sum(axis=1)
+            self._join(links, own, ids, np.flatnonzero(agree >= MATCHES - PIVOT_RADIUS), at)
+            left = left[agree[left] < COORDINATES - PIVOT_RADIUS]
+            at += 1
+
+
 def _agreements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reads posting lists one after another, in order, and links members with pivots of their list."""
-    posting, pivot_ids, pivots = None, np.zeros(0, np.int64), np.zeros((0, COORDINATES), np.uint8)
+    """Reads posting lists one after another, in order, and links the members that agree, as few times as connects them."""
+    posting, members = None, _PostingList()
     for batch in batches:
         key = batch.column(0).to_numpy()
         ids = batch.column(1).to_numpy()
         short = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, COORDINATES)
         bounds = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)) if len(key) else np.zeros(1, int)
         size = np.diff(bounds)
-        links = []
         # Lists of two that lie within the batch, the bulk, are compared at once.
-        pair = bounds[:-1][size == 2]
-        pair = pair[(pair > 0) & (pair < len(key) - 2)]
-        alike = (short[pair] == short[pair + 1]).sum(axis=1) >= MATCHES
-        links.append(np.stack([ids[pair[alike]], ids[pair[alike] + 1]]))
-        done = np.zeros(len(key) + 1, dtype=bool)
-        done[pair] = True
-        for at, end in zip(bounds[:-1], bounds[1:]):
-            if done[at] or (end - at == 1 and 0 < at and end < len(key)):
-                continue
+        inside = (bounds[:-1] > 0) & (bounds[1:] < len(key))
+        pair = bounds[:-1][inside & (size == 2)]
+        pair = pair[(short[pair] == short[pair + 1]).sum(axis=1) >= MATCHES]
+        links = []
+        for at, end in zip(bounds[:-1][~inside | (size > 2)], bounds[1:][~inside | (size > 2)]):
             if key[at] != posting:
-                posting, pivot_ids, pivots = key[at], ids[:0], short[:0]
-            own, left = short[at:end], np.arange(at, end)
-            for one, pivot in zip(pivot_ids, pivots):
-                agree = (own == pivot).sum(axis=1)
-                near = agree >= MATCHES - PIVOT_RADIUS
-                links.append(np.stack([np.full(near.sum(), one), ids[at:end][near]]))
-                left = left[agree[left - at] < COORDINATES - PIVOT_RADIUS]
-            while len(left):
-                pivot, one = short[left[0]], ids[left[0]]
-                agree = (short[left[0] : end] == pivot).sum(axis=1)
-                near = np.flatnonzero(agree >= MATCHES - PIVOT_RADIUS) + left[0]
-                links.append(np.stack([np.full(len(near), one), ids[near]]))
-                pivot_ids, pivots = np.append(pivot_ids, one), np.concatenate([pivots, pivot[None]])
-                left = left[agree[left - left[0]] < COORDINATES - PIVOT_RADIUS]
-        links = np.unique(np.concatenate(links, axis=1), axis=1)
-        links = links[:, links[0] != links[1]]
-        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
+                posting, members = key[at], _PostingList()
+            members.add(ids[at:end], short[at:end], links)
+        a = np.concatenate([ids[pair], *(np.full(len(others), one) for one, others in links)])
+        b = np.concatenate([ids[pair + 1], *(others for _, others in links)])
+        found = np.unique(np.stack([a, b])[:, a != b], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
 
 
 def _sets(size: int):
@@ -245,7 +261,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     counts[tallied["counter"]] = tallied["total"]
     common = spark.sparkContext.broadcast(counts)
     postings = classes.filter("id is not null").select("id", "signature").mapInArrow(_post(common), "posting long, id long, short binary")
-    agreed = postings.repartition("posting").sortWithinPartitions("posting").mapInArrow(_agreements, "a long, b long")
+    agreed = postings.repartition("posting").sortWithinPartitions("posting", "id").mapInArrow(_agreements, "a long, b long")
     groups = staged(connected_components(agreed), "candidate-groups")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
