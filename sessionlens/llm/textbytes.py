@@ -19,6 +19,8 @@ CHUNK_BYTES = 1 << 20
 #: Space and the control characters tab to carriage return separate words.
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII bytes other than letters and digits.
+IS_PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -89,12 +91,12 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, in
         low = high
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word: a longest run of bytes other than white space within one row."""
+def words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word: a longest run of bytes within one row for which ``gap`` is false."""
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     solid = np.zeros(len(data) + 2, dtype=bool)
-    solid[1:-1] = ~IS_SPACE[data]
+    solid[1:-1] = ~gap[data]
     here, before = solid[1:], solid[:-1]
     starts = np.flatnonzero(here & (~before | edge))
     ends = np.flatnonzero(before & (~here | edge))
