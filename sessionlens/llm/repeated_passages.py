@@ -2,7 +2,8 @@
 
 Texts are first cut into fragments that can be searched apart.  A fragment is a run of neighbouring ``size``-byte
 windows with the same smallest hash of an ``ANCHOR``-byte string inside; equal windows have equal smallest hashes, so they
-meet under that key wherever they are.  Fragments of a key that occurs once are done.  Equal fragments are one class, of
+meet under that key wherever they are.  A fragment alone under its key is done, unless it
+is long enough to repeat within itself.  Equal fragments are one class, of
 which one text is searched; a class with several members repeats as a whole, and needs no search if no other class has its
 key.
 
@@ -212,12 +213,15 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     docs = docs.select(quoted(id_column).cast("long").alias("doc_id"), F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     fragments = staged(docs.mapInArrow(_fragments(size), "doc_id long, text_hash long, at int, bytes int, key long, content long"), "fragments")
-    shared_keys = fragments.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    # One anchor is the smallest in so many windows at most; a longer fragment has it twice and may repeat within itself.
+    longest = 2 * size - min(ANCHOR, size)
+    shared_keys = (fragments.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("bytes").alias("longest"))
+                   .filter((F.col("n") > 1) | (F.col("longest") > longest)).select("key"))
     shared = staged(fragments.join(shared_keys, "key", "left_semi"), "shared-fragments")
     same = ["key", "content", "bytes"]
     classes = staged(shared.groupBy(*same).agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("example"),
                                             (F.count(F.lit(1)) > 1).alias("copied")), "fragment-classes")
-    alone = classes.groupBy("key").agg(F.count(F.lit(1)).alias("n")).withColumn("alone", F.col("n") == 1).select("key", "alone")
+    alone = classes.groupBy("key").agg(((F.count(F.lit(1)) == 1) & F.bool_and("copied")).alias("alone"))
     classes = staged(classes.join(alone, "key"), "fragment-classes")
 
     wanted = (classes.filter("not alone").groupBy(F.col("example.doc_id").alias("id"), F.col("example.text_hash").alias("hash"))
