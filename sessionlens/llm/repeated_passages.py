@@ -3,7 +3,7 @@
 Texts are first cut into fragments that can be searched apart.  A fragment is a run of neighbouring ``size``-byte
 windows with the same smallest hash of an ``ANCHOR``-byte string inside; equal windows have equal smallest hashes, so they
 meet under that key wherever they are.  A fragment alone under its key is done, unless it
-is long enough to repeat within itself.  Equal fragments are one class, of
+holds its anchor twice and so may repeat within itself.  Equal fragments are one class, of
 which one text is searched; a class with several members repeats as a whole, and needs no search if no other class has its
 key.
 
@@ -45,6 +45,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
 
 
+def _has_twice(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether ``wanted[i]`` occurs twice or more among ``values[low[i] : high[i] + 1]``; it does once."""
+    at = np.flatnonzero(values <= wanted.max())
+    distinct, rank = np.unique(values[at], return_inverse=True)
+    places = np.sort(rank * len(values) + at)
+    block = np.searchsorted(distinct, wanted) * len(values)
+    second = np.searchsorted(places, block + low) + 1
+    return np.append(places, np.iinfo(np.int64).max)[second] <= block + high
+
+
 def _fragments(size: int):
     anchor = min(ANCHOR, size)
 
@@ -55,7 +65,8 @@ def _fragments(size: int):
                 if not len(long):
                     continue
                 hashed = SpanHasher(data)
-                key = _sliding_minimum(hashed.windows(anchor), size - anchor + 1)
+                anchors = hashed.windows(anchor)
+                key = _sliding_minimum(anchors, size - anchor + 1)
                 starts = np.append(True, key[1:] != key[:-1])
                 starts[offsets[long]] = True
                 inside = np.zeros(len(key) + 1, np.int8)
@@ -69,8 +80,9 @@ def _fragments(size: int):
                 own = batch.slice(low).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(1), pa.array((first - offsets[row]).astype(np.int32)), pa.array((end - first).astype(np.int32)),
-                     pa.array(key[first].view(np.int64)), pa.array(hashed.spans(first, end).view(np.int64))],
-                    ["doc_id", "text_hash", "at", "bytes", "key", "content"])
+                     pa.array(key[first].view(np.int64)), pa.array(hashed.spans(first, end).view(np.int64)),
+                     pa.array(_has_twice(anchors, key[first], first, end - anchor))],
+                    ["doc_id", "text_hash", "at", "bytes", "key", "content", "twice"])
     return run
 
 
@@ -212,11 +224,10 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     """
     docs = docs.select(quoted(id_column).cast("long").alias("doc_id"), F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    fragments = staged(docs.mapInArrow(_fragments(size), "doc_id long, text_hash long, at int, bytes int, key long, content long"), "fragments")
-    # One anchor is the smallest in so many windows at most; a longer fragment has it twice and may repeat within itself.
-    longest = 2 * size - min(ANCHOR, size)
-    shared_keys = (fragments.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("bytes").alias("longest"))
-                   .filter((F.col("n") > 1) | (F.col("longest") > longest)).select("key"))
+    fragments = staged(docs.mapInArrow(_fragments(size), "doc_id long, text_hash long, at int, bytes int, key long, content long, twice boolean"), "fragments")
+    # A fragment that holds its anchor twice may repeat within itself.
+    shared_keys = (fragments.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("twice").alias("twice"))
+                   .filter("n > 1 or twice").select("key"))
     shared = staged(fragments.join(shared_keys, "key", "left_semi"), "shared-fragments")
     same = ["key", "content", "bytes"]
     classes = staged(shared.groupBy(*same).agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("example"),
