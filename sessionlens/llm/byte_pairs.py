@@ -99,6 +99,16 @@ class PairEncoder:
         start[offsets] = True
         return np.flatnonzero(start[:-1])
 
+    def has_special(self, text: bytes) -> bool:
+        return any(special in text for special in self._special)
+
+    def is_boundary(self, text: bytes, at: int) -> bool:
+        """Whether a text without special tokens may be cut at byte ``at``."""
+        if at <= 0 or at >= len(text):
+            return True
+        around = np.frombuffer(text[max(0, at - 2) : at + 1], np.uint8)
+        return min(at, 2) in self.cuts(around, np.array([0, len(around)]))
+
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start of each piece, and where its ids are in the list of known ids and how many they are."""
         starts = self.cuts(data, offsets)

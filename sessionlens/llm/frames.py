@@ -32,3 +32,9 @@ def free_name(taken: Iterable[str], wanted: str) -> str:
 def quoted(name: str) -> Column:
     """A column by its exact name, dots and all."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def without_ids(docs: DataFrame, id_column: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id is in the only column of ``dropped``; rows with a null id stay."""
+    name = free_name(docs.columns, "dropped")
+    return docs.join(dropped.toDF(name).distinct(), quoted(id_column) == quoted(name), "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.components import connected_components
-from sessionlens.llm.frames import quoted, staged, table
+from sessionlens.llm.frames import quoted, staged, table, without_ids
 from sessionlens.llm.textbytes import LOWER, SpanHasher, chunks, mix, words
 
 COORDINATES = 40
@@ -287,8 +287,8 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Rows with a null id stay.  See :func:`near_copy_groups` for the other cases.
     """
-    dropped = near_copy_groups(docs, id_column, text_column, shingle_words, percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, quoted(id_column) == dropped["doc_id"], "left_anti")
+    groups = near_copy_groups(docs, id_column, text_column, shingle_words, percent)
+    return without_ids(docs, id_column, groups.filter("not kept").select("doc_id"))
 
 
 def document_near_copies(spark, data_dir: str) -> DataFrame:
