@@ -37,4 +37,4 @@ def quoted(name: str) -> Column:
 def without_ids(docs: DataFrame, id_column: str, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id is in the only column of ``dropped``; rows with a null id stay."""
     name = free_name(docs.columns, "dropped")
-    return docs.join(dropped.toDF(name).distinct(), quoted(id_column) == quoted(name), "left_anti")
+    return docs.join(dropped.toDF(name).distinct().hint("merge"), quoted(id_column) == quoted(name), "left_anti")

@@ -269,7 +269,8 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     cells = (groups.join(sizes, "component").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("node", F.struct("component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("cell")))
-    members = docs.join(cells, docs["doc_id"] == cells["node"]).select(F.to_json("cell").alias("cell"), "doc_id", "text")
+    # The hint keeps one plan at every size: a small table of members would be broadcast, which a large one can't be.
+    members = docs.join(cells.hint("merge"), docs["doc_id"] == cells["node"]).select(F.to_json("cell").alias("cell"), "doc_id", "text")
     sets = members.mapInArrow(_sets(shingle_words), "cell string, id long, shingles binary")
     links = sets.repartition("cell").sortWithinPartitions("cell").mapInArrow(_settle(percent), "a long, b long")
     linked = connected_components(links)
