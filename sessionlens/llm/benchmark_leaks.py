@@ -42,7 +42,9 @@ def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     size = ends - starts + 1
     first = np.cumsum(size) - size
     place = np.repeat(starts - first, size) + np.arange(int(size.sum()))
-    text = np.append(LOWER[data], np.uint8(32))[place]
+    lower = np.append(LOWER[data], np.uint8(32))
+    lower[1:-1][(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)] += 0x20  # accented capitals of Latin-1
+    text = lower[place]
     text[first + size - 1] = 32
     return text, first, rows, place
 

@@ -23,7 +23,7 @@ from sessionlens.llm.frames import quoted, table
 from sessionlens.llm.textbytes import IS_SPACE, SpanHasher, chunks
 
 VOCABULARY = "byte_bpe_50k.json"
-KEPT_PIECES = 1 << 20
+KEPT_PIECES = 1 << 18
 
 #: Last but one bytes of the white space characters beyond ASCII; a cut after such a byte is not tried.
 _WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])

@@ -41,17 +41,17 @@ def _places(digest: Column) -> tuple[Column, list[Column]]:
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = BLOCKS * BLOCK_BITS
-    seen, again = np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)
+    seen, again = (np.zeros(BLOCKS * BLOCK_BITS // 8, np.uint8) for _ in range(2))
     for batch in batches:
         block = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) * BLOCK_BITS
         for column in batch.columns[1:]:
             bits, count = np.unique(block + column.to_numpy(zero_copy_only=False), return_counts=True)
-            again[bits[seen[bits] | (count > 1)]] = True
-            seen[bits] = True
-    pack = lambda bits: np.packbits(bits.reshape(BLOCKS, BLOCK_BITS), axis=1, bitorder="little")
-    used = np.flatnonzero(seen.reshape(BLOCKS, BLOCK_BITS).any(axis=1))
-    seen, again = pack(seen), pack(again)
+            at, bit = bits >> 3, np.left_shift(1, bits & 7).astype(np.uint8)
+            old = (count > 1) | (seen[at] & bit > 0)
+            np.bitwise_or.at(again, at[old], bit[old])
+            np.bitwise_or.at(seen, at, bit)
+    seen, again = seen.reshape(BLOCKS, -1), again.reshape(BLOCKS, -1)
+    used = np.flatnonzero(seen.any(axis=1))
     source = TaskContext.get().partitionId()
     yield pa.RecordBatch.from_pydict({
         "block": pa.array(used, pa.int32()), "source": pa.array([source] * len(used), pa.int32()),
