@@ -91,4 +91,7 @@ def nested_text_inside_sql(col: str) -> str:
 
 def numeric_text_sql(text: str) -> str:
     """Whole number from numeric text (fractions truncated); null for absent or non-numeric text."""
-    return f"coalesce(try_cast(trim({text}) AS BIGINT), try_cast(try_cast(trim({text}) AS DOUBLE) AS BIGINT))"
+    # Spark's cast also takes Java suffixes such as 12d, so the text is tested first.
+    number = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+    return (f"CASE WHEN trim({text}) RLIKE '{number}' THEN "
+            f"coalesce(try_cast(trim({text}) AS BIGINT), try_cast(try_cast(trim({text}) AS DOUBLE) AS BIGINT)) END")

@@ -63,7 +63,7 @@ def encode(rows: DataFrame, state: DataFrame, columns: list[str], keys: list[str
     global_mean = state.select("global_mean").limit(1)
     long = rows.select(*keys, *[F.col(c).cast("string").alias(c) for c in columns]) \
         .unpivot(keys, columns, "column_name", "value")
-    lookup = F.broadcast(state.selectExpr("column_name AS s_col", "value AS s_val", "kept", "encoding"))
+    lookup = F.broadcast(state.filter("kept").selectExpr("column_name AS s_col", "value AS s_val", "kept", "encoding"))
     cond = (F.col("column_name") == F.col("s_col")) & F.col("value").eqNullSafe(F.col("s_val"))
     joined = long.join(lookup, cond, "left").select(*keys, "column_name", "kept", "encoding")
     enc = joined.crossJoin(F.broadcast(global_mean)).withColumn(

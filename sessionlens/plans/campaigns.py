@@ -232,8 +232,8 @@ def detectable_uplift(base: DataFrame, durations=DURATIONS) -> DataFrame:
     """
     grid = base.sparkSession.createDataFrame([(d,) for d in durations], "duration_days int")
     sized = base.crossJoin(grid).selectExpr(
-        "duration_days", "CAST(duration_days / 7 AS INT) AS weeks", "VC / V AS p1",
-        "CAST(round(duration_days * (V / days) / 2) AS BIGINT) AS per_group")
+        "duration_days", "CAST(duration_days / 7 AS INT) AS weeks", "try_divide(VC, V) AS p1",
+        "CAST(round(duration_days * try_divide(V, days) / 2) AS BIGINT) AS per_group")
     n_of = (f"CAST(ceil(pow({Z_ALPHA}D + {Z_POWER}D, 2) * (p1 * (1 - p1) + (p1 + u / 100D) * (1 - (p1 + u / 100D)))"
             f" / pow(u / 100D, 2)) AS BIGINT)")
     cands = sized.selectExpr(
@@ -266,7 +266,7 @@ def fix_profit(rows: DataFrame) -> DataFrame:
                                  "cost double, margin double, decline double")
     return base.crossJoin(grid).selectExpr(
         "cost", "margin", "decline",
-        f"{FIX_UPLIFT}D * V * (VCP / VC) * (1 - decline) * (rev / buys) * margin - cost AS profit").selectExpr(
+        f"{FIX_UPLIFT}D * V * try_divide(VCP, VC) * (1 - decline) * try_divide(rev, buys) * margin - cost AS profit").selectExpr(
         "cost", "margin", "decline", "profit", "profit / cost AS romi")
 
 

@@ -150,9 +150,8 @@ def visitor_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hibernation_of(sessions: DataFrame) -> DataFrame:
     """Hibernation flag: recency above mean + 2 std of repeat visitors' mean gap (p90 recency fallback)."""
-    dated = sessions.filter("session_date IS NOT NULL")
-    snapshot = dated.agg(F.date_add(F.max("session_date"), 1).alias("snapshot"))
-    per_visitor = dated.groupBy("fullVisitorId").agg(
+    snapshot = sessions.agg(F.date_add(F.max("session_date"), 1).alias("snapshot"))
+    per_visitor = sessions.groupBy("fullVisitorId").agg(
         F.count_distinct("visitId").alias("visits"), F.min("session_date").alias("first_date"),
         F.max("session_date").alias("last_date")).crossJoin(F.broadcast(snapshot)).selectExpr(
         "fullVisitorId", "CAST(visits AS BIGINT) AS visits", "datediff(snapshot, last_date) AS recency_days",
@@ -336,7 +335,7 @@ FROM clean GROUP BY fullVisitorId
 """)
 
 HIBERNATION_THRESHOLD_SQL = duckdb_sql.with_clean("""
-, d AS (SELECT * FROM clean WHERE session_date IS NOT NULL),
+, d AS (SELECT * FROM clean),
 v AS (SELECT fullVisitorId, count(DISTINCT visitId) AS visits,
              ((SELECT max(session_date) FROM d) + 1 - max(session_date))::INT AS recency_days,
              (max(session_date) - min(session_date))::INT AS lifetime_days,

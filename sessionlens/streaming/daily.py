@@ -27,8 +27,8 @@ def session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export as a stream, one file per micro-batch, in file order."""
     return (spark.readStream.schema(RAW_SESSIONS)
             .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-            .option("pathGlobFilter", "web_sessions*.parquet")
-            .parquet(data_dir))
+            # A stream takes a plain path for a folder; as a pattern it may be a single file as well.
+            .parquet(f"{data_dir.rstrip('/')}/web_sessions.parque[t]"))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
