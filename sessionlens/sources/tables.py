@@ -87,10 +87,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw session export in CSV form (header, quoted JSON fields) with the declared schema."""
-    return (spark.read.schema(RAW_SESSIONS)
-            .option("header", True).option("escape", '"').option("multiLine", True)
-            .csv(path))
