@@ -142,12 +142,14 @@ def fit_gamma_gamma(summary: DataFrame, penalty: float = PENALTY) -> GammaGamma:
     return GammaGamma(float(p), float(q), float(v), int(n), float((f - penalty * float(theta @ theta)) * n))
 
 
-HYPERGEOMETRIC_TERMS = 400
-
-
 def _hyp2f1_sql(a: str, b: str, c: str, z: str) -> str:
-    """Gauss series 2F1(a, b; c; z) for |z| < 1, summed with a running term."""
-    return (f"aggregate(sequence(0, {HYPERGEOMETRIC_TERMS - 1}), named_struct('t', 1D, 's', 0D), "
+    """Gauss series 2F1(a, b; c; z) for 0 < z < 1, summed with a running term until the rest is below double precision.
+
+    Term j behaves like j^p z^j with p = a + b - c - 1, which bounds the number of terms that each row needs.
+    """
+    p, fall = f"greatest({a} + {b} - {c} - 1, 0D)", f"(-ln({z}))"
+    terms = f"CAST(ceil((40 + 2 * {p} * ln(2 + (40 + {p}) / {fall})) / {fall}) AS INT)"
+    return (f"aggregate(sequence(0, {terms}), named_struct('t', 1D, 's', 0D), "
             f"(acc, j) -> named_struct('t', acc.t * ({a} + j) * ({b} + j) / (({c} + j) * (j + 1)) * {z}, "
             f"'s', acc.s + acc.t), acc -> acc.s)")
 

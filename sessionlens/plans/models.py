@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 
 from pyspark.ml import Pipeline
@@ -39,7 +40,9 @@ VELOCITY_FEATURES = ["vel_sessions", "vel_pageviews", "vel_hits"]
 CANDIDATE_FEATURES = STAT_FEATURES + VELOCITY_FEATURES
 ENCODED_TOUCH = [c for c in LAST_TOUCH_ATTRIBUTES]
 SEEDS = (11, 23, 37, 41, 53)
-MAX_TREES = 40
+# Boosting ends when the validation loss stops falling by this share; the rounds only bound a loss that never settles.
+LOSS_TOLERANCE = 0.001
+CLASSIFIER_ROUNDS, REGRESSOR_ROUNDS = 1000, 2000
 
 
 def state_of(sessions: DataFrame, folds: DataFrame) -> DataFrame:
@@ -161,7 +164,7 @@ def mutual_info_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 KEYS = ["fold", "fullVisitorId"]
 # Bumped whenever training changes, so models saved by an older recipe are not reused.
-MODEL_VERSION = "2"
+MODEL_VERSION = "3"
 
 
 def _input_key(data_dir: str) -> str:
@@ -189,11 +192,17 @@ def _assembler() -> VectorAssembler:
 
 
 def _split_calibration(train: DataFrame, share: float = 0.2) -> DataFrame:
-    """Mark the chronologically last ``share`` of training rows (by fold, then visitor) for calibration."""
-    from sessionlens.functions.stats import global_row_number
-    numbered = global_row_number(train, [F.col("fold"), F.col("fullVisitorId")], bucket_key=F.col("fold"))
-    n = numbered.count()
-    return numbered.withColumn("is_calibration", F.col("row_number") > F.lit(int(n * (1 - share)))).drop("row_number")
+    """Mark the latest ``share`` of training folds, rounded up, for calibration."""
+    folds = sorted(row.fold for row in train.select("fold").distinct().collect())
+    held_out = folds[len(folds) - math.ceil(share * len(folds)):]
+    return train.withColumn("is_calibration", F.col("fold").isin(held_out))
+
+
+def fit_boosted(booster, rows: DataFrame):
+    """Add trees until the loss on the rows marked ``is_val`` settles; without such rows, the loss on all rows decides."""
+    if rows.filter("is_val").isEmpty():
+        rows = rows.unionByName(rows.withColumn("is_val", F.lit(True)))
+    return booster.setParams(stepSize=0.05, validationTol=LOSS_TOLERANCE, validationIndicatorCol="is_val").fit(rows)
 
 
 def _prob1(col: str) -> F.Column:
@@ -201,49 +210,38 @@ def _prob1(col: str) -> F.Column:
 
 
 def fit_hurdle(rows: DataFrame, path: str, seeds=SEEDS) -> None:
-    """Fit and save, per seed, the calibrated classifier and the buyers-only regressor."""
+    """Fit and save, per seed, the calibrated classifier and the buyers-only regressor.
+
+    Without buyers in the calibration folds there is no classifier, and without any in training no regressor; the
+    prediction is then 0.
+    """
     spark = rows.sparkSession
     assembled = _assembler().transform(rows.filter("split_type IN ('TRAIN', 'VAL')")).select(
         *KEYS, "split_type", "features", F.col("bought").cast("double").alias("label"), "target_log_revenue")
-    train = materialize(_split_calibration(assembled.filter("split_type = 'TRAIN'")))
-    val = assembled.filter("split_type = 'VAL'").withColumn("is_calibration", F.lit(False))
-    counts = train.filter("NOT is_calibration").agg(F.expr("count_if(label = 1)").alias("pos"),
-                                                     F.expr("count_if(label = 0)").alias("neg")).first()
-    pos, neg = counts["pos"] or 0, counts["neg"] or 0
+    train = materialize(_split_calibration(assembled.filter("split_type = 'TRAIN'"))).withColumn("is_val", F.lit(False))
+    val = assembled.filter("split_type = 'VAL'").withColumns({"is_calibration": F.lit(False), "is_val": F.lit(True)})
+    counts = train.agg(F.expr("count_if(label = 1 AND NOT is_calibration)").alias("pos"),
+                       F.expr("count_if(label = 0 AND NOT is_calibration)").alias("neg"),
+                       F.expr("count_if(label = 1 AND is_calibration)").alias("held_out"),
+                       F.expr("percentile(target_log_revenue, 0.99) FILTER (WHERE label = 1)").alias("p99")).first()
+    pos, neg = counts["pos"], counts["neg"]
     weight = (neg / pos) ** 0.5 if pos else 1.0
-    fit_rows = train.filter("NOT is_calibration").withColumn("is_val", F.lit(False)).unionByName(
-        val.withColumn("is_val", F.lit(True))).withColumn("w", F.when(F.col("label") == 1, weight).otherwise(1.0))
-    buyers = fit_rows.filter("label = 1")
-    p99 = train.filter("label = 1").agg(F.percentile("target_log_revenue", 0.99).alias("p")).first()["p"]
-    has_val_pos = fit_rows.filter("is_val AND label = 1").limit(1).count() > 0
-    meta = {"pos": pos, "neg": neg, "weight": weight, "p99": p99, "features": FEATURES, "seeds": list(seeds),
-            "classifier": bool(pos and neg), "regressor": buyers.filter("NOT is_val").limit(2).count() >= 2}
+    fit_rows = train.filter("NOT is_calibration").unionByName(val).withColumn(
+        "w", F.when(F.col("label") == 1, weight).otherwise(1.0))
+    buyers = train.unionByName(val).filter("label = 1").withColumn("label", F.col("target_log_revenue"))
+    meta = {"pos": pos, "neg": neg, "weight": weight, "p99": counts["p99"], "features": FEATURES, "seeds": list(seeds),
+            "classifier": counts["held_out"] > 0 and pos + neg > 0, "regressor": pos + counts["held_out"] > 0}
     for seed in seeds:
         if meta["classifier"]:
-            gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", maxDepth=4, stepSize=0.05,
-                                maxIter=MAX_TREES, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
-                                validationIndicatorCol="is_val" if has_val_pos else None)
-            clf = gbt.fit(fit_rows if has_val_pos else fit_rows.filter("NOT is_val"))
+            clf = fit_boosted(GBTClassifier(weightCol="w", maxDepth=4, maxIter=CLASSIFIER_ROUNDS, subsamplingRate=0.8,
+                                            featureSubsetStrategy="0.8", seed=seed), fit_rows)
             clf.write().overwrite().save(f"{path}/classifier_{seed}")
             calib = clf.transform(train.filter("is_calibration")).select(_prob1("probability").alias("raw_p"), "label")
-            classes = calib.agg(F.count_distinct("label").alias("k")).first()["k"]
-            if classes == 2:
-                IsotonicRegression(featuresCol="raw_p", labelCol="label").fit(calib) \
-                    .write().overwrite().save(f"{path}/calibration_{seed}")
-            else:
-                # No buyer (or no non-buyer) among the held-out rows: fall back to the monotone linear
-                # map that makes the mean probability on training rows equal the training buyer rate.
-                mean_raw = clf.transform(train.filter("NOT is_calibration")).agg(
-                    F.avg(_prob1("probability")).alias("m")).first()["m"] or 1.0
-                meta[f"scale_{seed}"] = (pos / max(1, pos + neg)) / mean_raw
+            IsotonicRegression(featuresCol="raw_p", labelCol="label").fit(calib) \
+                .write().overwrite().save(f"{path}/calibration_{seed}")
         if meta["regressor"]:
-            reg_rows = buyers.withColumn("label", F.col("target_log_revenue"))
-            use_val = reg_rows.filter("is_val").limit(1).count() > 0
-            reg = GBTRegressor(featuresCol="features", labelCol="label", maxDepth=3, stepSize=0.05, maxIter=MAX_TREES,
-                               subsamplingRate=0.8, minInstancesPerNode=1, seed=seed,
-                               validationIndicatorCol="is_val" if use_val else None)
-            reg.fit(reg_rows if use_val else reg_rows.filter("NOT is_val")).write().overwrite().save(
-                f"{path}/regressor_{seed}")
+            fit_boosted(GBTRegressor(maxDepth=3, maxIter=REGRESSOR_ROUNDS, subsamplingRate=0.8, seed=seed), buyers) \
+                .write().overwrite().save(f"{path}/regressor_{seed}")
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         f"{path}/meta")
 
@@ -262,7 +260,6 @@ def predict_hurdle(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     meta = load_meta(spark, path)
     assembled = _assembler().transform(rows.na.fill(0.0, FEATURES)).select("fullVisitorId", "features")
-    base_rate = meta["pos"] / max(1, meta["pos"] + meta["neg"])
     per_seed = []
     for seed in meta["seeds"]:
         out = assembled
@@ -270,13 +267,10 @@ def predict_hurdle(rows: DataFrame, path: str) -> DataFrame:
             clf = GBTClassificationModel.load(f"{path}/classifier_{seed}")
             scored = clf.transform(out).withColumn("raw_p", _prob1("probability")).select(
                 "fullVisitorId", "features", "raw_p")
-            if f"scale_{seed}" in meta:
-                out = scored.withColumn("p", F.least(F.col("raw_p") * F.lit(meta[f"scale_{seed}"]), F.lit(1.0)))
-            else:
-                iso = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
-                out = iso.transform(scored).withColumnRenamed("prediction", "p")
+            iso = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
+            out = iso.transform(scored).withColumnRenamed("prediction", "p")
         else:
-            out = out.withColumn("p", F.lit(base_rate))
+            out = out.withColumn("p", F.lit(0.0))
         if meta["regressor"]:
             reg = GBTRegressionModel.load(f"{path}/regressor_{seed}")
             out = reg.transform(out.select("fullVisitorId", "features", "p")).withColumnRenamed("prediction", "e")
@@ -634,14 +628,14 @@ def importance_select(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _, _, _ = labelled_rows(spark, data_dir)
     features = [r["feature"] for r in correlation_filter(spark, data_dir).filter("NOT dropped").collect()]
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(
-        rows.filter("split_type = 'TRAIN'")).withColumn("label", F.col("bought").cast("double")).cache()
+        rows.filter("split_type IN ('TRAIN', 'VAL')")).withColumns(
+        {"label": F.col("bought").cast("double"), "is_val": F.col("split_type") == "VAL"}).cache()
     lists = []
-    if assembled.select("label").distinct().count() > 1:
-        clf = GBTClassifier(maxDepth=3, maxIter=MAX_TREES, seed=SEEDS[0]).fit(assembled)
-        lists += _importance_list("classifier", clf.featureImportances.toArray().tolist(), features)
     buyers = assembled.filter("label = 1").withColumn("label", F.col("target_log_revenue"))
-    if buyers.count() >= 2:
-        reg = GBTRegressor(maxDepth=3, maxIter=MAX_TREES, seed=SEEDS[0]).fit(buyers)
+    if not buyers.filter("NOT is_val").isEmpty():
+        clf = fit_boosted(GBTClassifier(maxDepth=3, maxIter=CLASSIFIER_ROUNDS, seed=SEEDS[0]), assembled)
+        lists += _importance_list("classifier", clf.featureImportances.toArray().tolist(), features)
+        reg = fit_boosted(GBTRegressor(maxDepth=3, maxIter=REGRESSOR_ROUNDS, seed=SEEDS[0]), buyers)
         lists += _importance_list("regressor", reg.featureImportances.toArray().tolist(), features)
     best = {}
     for name, f, rank, imp in lists:

@@ -208,44 +208,52 @@ def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_separation_of(cluster_profile_of(labels, scores, profile))
 
 
-# Ordered naming rules on cluster medians (first match wins); "over" means revenue share above customer share.
-BUYER_NAME_RULES = [
-    ("High-Value Engaged", "over AND median_F >= 4 AND median_M >= 4 AND median_L >= 3 AND median_E >= 3"),
-    ("High-Value with Friction",
-     "over AND median_F >= 3 AND median_M >= 3 AND median_E >= 3 AND (median_B <= 2 OR median_Q <= 2)"),
-    ("Recent Quality", "median_R >= 4 AND median_F <= 2 AND median_L <= 2 AND median_M >= 3 AND median_B >= 4 "
-                       "AND median_Q >= 3 AND median_N >= 3"),
-    ("Recent Occasional", "median_R >= 4 AND median_F <= 2 AND median_M >= 3"),
-    ("At-Risk Low-Activity", "median_R <= 2 AND median_F <= 2 AND median_L <= 2 AND median_E <= 2 AND median_M >= 3"),
-    ("At-Risk High-Value", "median_R <= 2 AND median_M >= 4 AND (median_F >= 3 OR median_L >= 3)"),
-    ("Engaged Low-Spend", "median_E >= 4 AND median_N >= 3 AND median_M <= 3"),
-    ("New Low-Value", "median_R >= 4 AND median_F <= 2 AND median_L <= 2 AND median_M <= 2"),
-    ("Loyal", "median_F >= 3 AND median_M >= 3 AND median_L >= 3 AND median_E >= 3"),
-    ("Regular", "true"),
+# What a cluster's median scores say about it; earning more than its share of customers counts as half a step of value.
+TRAITS = {
+    "fresh": "median_R", "habit": "(median_F + median_L) / 2", "interest": "(median_E + median_N) / 2", "quality": "median_Q",
+    "ease": "median_B", "value": "median_M + CASE WHEN over THEN 0.5 ELSE 0 END",
+}
+LEVELS = {"high": ">= 3.5", "low": "<= 2.5"}
+
+# Each name's traits follow from what its playbook entry sets out to do; the first name that fits is taken.
+BUYER_NAMES = [
+    ("At-Risk High-Value", {"fresh": "low", "value": "high"}),
+    ("At-Risk Low-Activity", {"fresh": "low", "interest": "low"}),
+    ("High-Value with Friction", {"value": "high", "ease": "low"}),
+    ("High-Value Engaged", {"value": "high", "habit": "high"}),
+    ("Recent Quality", {"value": "high", "habit": "low", "quality": "high"}),
+    ("Loyal", {"habit": "high"}),
+    ("Engaged Low-Spend", {"value": "low", "interest": "high"}),
+    ("New Low-Value", {"fresh": "high", "value": "low"}),
+    ("Recent Occasional", {"fresh": "high", "habit": "low"}),
+    ("Regular", {}),
 ]
-NON_BUYER_NAME_RULES = [
-    ("Hot Prospects", "median_R >= 4 AND median_E >= 4 AND median_B >= 4 AND median_Q >= 4 AND median_N >= 4"),
-    ("Warm Prospects", "median_R >= 4 AND (median_E >= 3 OR median_N >= 3 OR median_Q >= 3)"),
-    ("New Low-Intent", "median_R >= 4 AND median_E <= 2 AND median_N <= 2 AND median_Q <= 2"),
-    ("Dormant Engaged", "median_R <= 2 AND median_E >= 3 AND median_B >= 4 AND median_N >= 3"),
-    ("Dormant High-Quality Researchers", "median_R <= 2 AND median_Q >= 4 AND median_N >= 3"),
-    ("Browsers with Friction", "median_E >= 4 AND (median_B <= 2 OR median_N <= 2)"),
-    ("Dormant Low-Intent", "median_R <= 2 AND median_E <= 2 AND median_N <= 2 AND median_Q <= 2"),
-    ("Persistent", "median_F >= 3 OR median_L >= 3"),
-    ("General", "true"),
+NON_BUYER_NAMES = [
+    ("Browsers with Friction", {"interest": "high", "ease": "low"}),
+    ("Hot Prospects", {"fresh": "high", "interest": "high"}),
+    ("New Low-Intent", {"fresh": "high", "interest": "low"}),
+    ("Warm Prospects", {"fresh": "high"}),
+    ("Dormant High-Quality Researchers", {"fresh": "low", "quality": "high"}),
+    ("Dormant Engaged", {"fresh": "low", "interest": "high"}),
+    ("Dormant Low-Intent", {"fresh": "low", "interest": "low"}),
+    ("Persistent", {"habit": "high"}),
+    ("General", {}),
 ]
 
 
-def _name_case(rules) -> str:
-    # A missing median fails its test: coalesce each rule to false.
-    return "CASE " + " ".join(f"WHEN coalesce({cond}, false) THEN '{name}'" for name, cond in rules) + " END"
+def _name_case(names) -> str:
+    """SQL for the first name whose traits the cluster has; a missing median has no level."""
+    def fits(traits):
+        return " AND ".join(f"coalesce({TRAITS[t]} {LEVELS[level]}, false)" for t, level in traits.items()) or "true"
+
+    return "CASE " + " ".join(f"WHEN {fits(traits)} THEN '{name}'" for name, traits in names) + " END"
 
 
 def segment_names_of(clusters: DataFrame, labels: DataFrame) -> DataFrame:
     """Segment name per visitor from the ordered rules applied to cluster medians."""
     named = clusters.selectExpr(
         "`group`", "cluster",
-        f"CASE WHEN `group` = 'buyer' THEN {_name_case(BUYER_NAME_RULES)} ELSE {_name_case(NON_BUYER_NAME_RULES)} END"
+        f"CASE WHEN `group` = 'buyer' THEN {_name_case(BUYER_NAMES)} ELSE {_name_case(NON_BUYER_NAMES)} END"
         " AS segment_name")
     return labels.join(F.broadcast(named), ["group", "cluster"]).select("fullVisitorId", "group", "cluster",
                                                                           "segment_name")
@@ -280,83 +288,79 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SELECT_K_RANGE = range(2, 11)
-SILHOUETTE_SAMPLE = 3000
 
 
-def _cluster_quality(vectors: DataFrame, model, features: list[str], seed: int = 0) -> dict:
-    """Inertia, Euclidean silhouette, Davies-Bouldin and Calinski-Harabasz on weighted distinct vectors.
+def _cluster_quality(labelled: DataFrame, features: list[str], label: str, centers: list[list[float]]) -> tuple:
+    """Inertia, Davies-Bouldin and Calinski-Harabasz of one clustering of the weighted distinct vectors."""
+    def dist_to(center):
+        return "sqrt(" + " + ".join(f"pow({f} - {value}D, 2)" for f, value in zip(features, center)) + ")"
+
+    own = f"CASE {label} " + " ".join(f"WHEN {j} THEN {dist_to(center)}" for j, center in enumerate(centers)) + " END"
+    per = labelled.groupBy(label).agg(F.sum("weight").alias("size"), F.expr(f"sum(weight * {own})").alias("distance"),
+                                      F.expr(f"sum(weight * pow({own}, 2))").alias("squares")).orderBy(label).collect()
+    center = np.array([centers[row[label]] for row in per])
+    size = np.array([row["size"] for row in per])
+    spread = np.array([row["distance"] for row in per]) / size
+    inertia, n, k = float(sum(row["squares"] for row in per)), size.sum(), len(per)
+    between = float((size * ((center - size @ center / n) ** 2).sum(axis=1)).sum())
+    calinski_harabasz = between / (k - 1) / (inertia / (n - k)) if k > 1 and inertia > 0 and n > k else None
+    apart = np.sqrt(((center[:, None] - center[None]) ** 2).sum(axis=2))
+    ratios = np.divide(spread[:, None] + spread[None], apart, out=np.zeros((k, k)), where=apart > 0)
+    return inertia, float(ratios.max(axis=1).mean()) if k > 1 else None, calinski_harabasz
+
+
+def clusterings(scores: DataFrame):
+    """Per group: name, score columns, distinct vectors with their cluster and silhouette for each k, and the centroids.
 
-    Silhouette distances are summed per cluster for each sampled vector (all
-    distinct vectors when there are at most ``SILHOUETTE_SAMPLE``); the sample
-    is broadcast and the number of pairs is bounded by the sample size times
-    the number of distinct vectors, which scores bound by 5^d.
+    A group with fewer distinct vectors than k is clustered into as many as it has.
     """
-    spark = vectors.sparkSession
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    k = len(centers)
-    labelled = model.transform(vectors).select(*features, "weight", F.col("raw_cluster").alias("c")).cache()
-    dist_to = {j: "sqrt(" + " + ".join(f"pow({f} - {centers[j][i]}D, 2)" for i, f in enumerate(features)) + ")"
-               for j in range(k)}
-    own_dist = "CASE c " + " ".join(f"WHEN {j} THEN {dist_to[j]}" for j in range(k)) + " END"
-    per = labelled.groupBy("c").agg(F.sum("weight").alias("n_c"),
-                                    F.expr(f"sum(weight * {own_dist})").alias("sum_d"),
-                                    F.expr(f"sum(weight * pow({own_dist}, 2))").alias("sum_d2")).collect()
-    n_c = {r["c"]: r["n_c"] for r in per}
-    s_i = {r["c"]: r["sum_d"] / r["n_c"] for r in per}
-    inertia = sum(r["sum_d2"] for r in per)
-    n = sum(n_c.values())
-    mean = np.sum([np.array(centers[c]) * n_c.get(c, 0) for c in range(k)], axis=0) / n
-    between = sum(n_c.get(c, 0) * float(np.sum((np.array(centers[c]) - mean) ** 2)) for c in range(k))
-    ch = (between / (k - 1)) / (inertia / (n - k)) if inertia > 0 and n > k else None
-    db_terms = []
-    for i in n_c:
-        ratios = [(s_i[i] + s_i[j]) / float(np.linalg.norm(np.array(centers[i]) - np.array(centers[j])))
-                  for j in n_c if j != i and np.linalg.norm(np.array(centers[i]) - np.array(centers[j])) > 0]
-        db_terms.append(max(ratios) if ratios else 0.0)
-    db = float(np.mean(db_terms)) if db_terms else None
-    distinct = labelled.count()
-    sample = labelled if distinct <= SILHOUETTE_SAMPLE else labelled.sample(
-        fraction=min(1.0, 1.2 * SILHOUETTE_SAMPLE / distinct), seed=seed).limit(SILHOUETTE_SAMPLE)
-    probe = sample.select(*[F.col(f).alias(f"s_{f}") for f in features], F.col("c").alias("s_c"),
-                          F.col("weight").alias("s_w"), F.monotonically_increasing_id().alias("s_id"))
-    dist = "sqrt(" + " + ".join(f"pow({f} - s_{f}, 2)" for f in features) + ")"
-    sums = labelled.crossJoin(F.broadcast(probe)).groupBy("s_id", "s_c", "s_w", "c").agg(
-        F.expr(f"sum(weight * {dist})").alias("dsum"), F.sum("weight").alias("wc"))
-    per_point = sums.groupBy("s_id", "s_c", "s_w").agg(
-        F.max(F.when(F.col("c") == F.col("s_c"), F.col("wc"))).alias("w_own"),
-        F.max(F.when(F.col("c") == F.col("s_c"), F.col("dsum"))).alias("d_own"),
-        F.min(F.when(F.col("c") != F.col("s_c"), F.col("dsum") / F.col("wc"))).alias("b"))
-    sil = per_point.selectExpr("s_w", "CASE WHEN w_own > 1 THEN d_own / (w_own - 1) END AS a", "b").selectExpr(
-        "s_w", "CASE WHEN a IS NULL OR b IS NULL THEN 0D ELSE (b - a) / greatest(a, b) END AS s") \
-        .agg(F.expr("sum(s_w * s) / sum(s_w)").alias("sil")).first()["sil"]
-    labelled.unpersist()
-    return {"inertia": float(inertia), "silhouette": sil, "davies_bouldin": db, "calinski_harabasz": ch}
-
-
-def kmeans_select_k(spark: SparkSession, data_dir: str, starts: int = 4) -> DataFrame:
-    """Inertia, silhouette, Davies-Bouldin and Calinski-Harabasz for k = 2..10 per group; best k by silhouette."""
-    scores = scores_of(clean(spark, data_dir))
-    rows = []
     for group, (features, _) in clustering.GROUP_SETUP.items():
         members = scores.filter(F.col("is_buyer") if group == "buyer" else ~F.col("is_buyer"))
-        vectors = clustering.weighted_vectors(clustering.impute_median(members, features), features).cache()
-        n_vectors = vectors.count()
+        vectors = materialize(clustering.weighted_vectors(clustering.impute_median(members, features), features))
+        distinct = vectors.count()
+        if distinct == 0:
+            continue
+        models = {k: clustering.fit_kmeans(vectors, k) for k in SELECT_K_RANGE if k <= distinct} \
+            or {distinct: clustering.fit_kmeans(vectors, 1)}
+        labelled = vectors
+        for k, model in models.items():
+            labelled = model.setPredictionCol(f"k{k}").transform(labelled)
+        measured = materialize(clustering.silhouettes(labelled, features, [f"k{k}" for k in models]))
+        yield group, features, measured, {k: [[float(x) for x in c] for c in model.clusterCenters()] for k, model in models.items()}
+
+
+def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia, silhouette, Davies-Bouldin and Calinski-Harabasz for k = 2..10 per group; best k by silhouette."""
+    rows = []
+    for group, features, measured, centers in clusterings(scores_of(clean(spark, data_dir))):
         for k in SELECT_K_RANGE:
-            if k >= n_vectors:
-                break
-            model = clustering.fit_kmeans(vectors, k, starts=starts)
-            q = _cluster_quality(vectors, model, features)
-            rows.append((group, k, q["inertia"], q["silhouette"], q["davies_bouldin"], q["calinski_harabasz"]))
-        vectors.unpersist()
+            used = min(k, max(centers))
+            inertia, davies_bouldin, calinski_harabasz = _cluster_quality(measured, features, f"k{used}", centers[used])
+            silhouette = measured.selectExpr(f"sum(weight * silhouette_k{used}) / sum(weight)").first()[0]
+            rows.append((group, k, inertia, silhouette, davies_bouldin, calinski_harabasz))
     table = spark.createDataFrame(rows, "`group` string, k int, inertia double, silhouette double, "
                                         "davies_bouldin double, calinski_harabasz double")
     w = Window.partitionBy("group").orderBy("k")
     best = Window.partitionBy("group").orderBy(F.desc_nulls_last("silhouette"), F.asc("k"))
     return table.withColumn("inertia_drop", F.col("inertia") - F.lead("inertia").over(w)) \
-        .withColumn("drop_pct", F.col("inertia_drop") / F.col("inertia")) \
+        .withColumn("drop_pct", F.expr("try_divide(inertia_drop, inertia)")) \
         .withColumn("best", F.row_number().over(best) == 1)
 
 
+def kmeans_select_k_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and silhouette of every distinct score vector for each k, so that the choice of k can be checked."""
+    out = spark.createDataFrame([], "`group` string, k int, vector string, weight bigint, cluster int, silhouette double, "
+                                    "mean_silhouette double")
+    for group, features, measured, centers in clusterings(scores_of(clean(spark, data_dir))):
+        vector = "concat(" + ", ".join(f"CAST(CAST({f} AS INT) AS STRING)" for f in features) + ")"
+        for k in (k for k in centers if k in SELECT_K_RANGE):
+            mean = measured.selectExpr(f"sum(weight * silhouette_k{k}) / sum(weight) AS mean_silhouette")
+            out = out.unionByName(measured.crossJoin(F.broadcast(mean)).selectExpr(
+                f"'{group}' AS `group`", f"{k} AS k", f"{vector} AS vector", "CAST(weight AS BIGINT) AS weight",
+                f"k{k} AS cluster", f"silhouette_k{k} AS silhouette", "mean_silhouette"))
+    return out
+
+
 # The same results stated in DuckDB SQL, used by the tests.
 CUSTOMER_PROFILE_SQL = duckdb_sql.with_clean("""
 , d AS (SELECT *, (SELECT max(session_date) FROM clean WHERE session_date IS NOT NULL) + 1 AS end_date
