@@ -303,7 +303,7 @@ def _cluster_quality(labelled: DataFrame, features: list[str], label: str, cente
     spread = np.array([row["distance"] for row in per]) / size
     inertia, n, k = float(sum(row["squares"] for row in per)), size.sum(), len(per)
     between = float((size * ((center - size @ center / n) ** 2).sum(axis=1)).sum())
-    calinski_harabasz = between / (k - 1) / (inertia / (n - k)) if k > 1 and inertia > 0 and n > k else None
+    calinski_harabasz = float(between / (k - 1) / (inertia / (n - k))) if k > 1 and inertia > 0 and n > k else None
     apart = np.sqrt(((center[:, None] - center[None]) ** 2).sum(axis=2))
     ratios = np.divide(spread[:, None] + spread[None], apart, out=np.zeros((k, k)), where=apart > 0)
     return inertia, float(ratios.max(axis=1).mean()) if k > 1 else None, calinski_harabasz
