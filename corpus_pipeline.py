@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.llm.benchmark_leaks import drop_leaks
-from sessionlens.llm.byte_pairs import decode, vocabulary_file, with_token_ids
+from sessionlens.llm.byte_pairs import round_trip, vocabulary_file
 from sessionlens.llm.exact_copies import drop_copies
-from sessionlens.llm.frames import staged, table
+from sessionlens.llm.frames import free_name, quoted, staged, table
 from sessionlens.llm.labelled import training_texts
 from sessionlens.llm.near_copies import drop_near_copies
 from sessionlens.llm.quality import ACCEPTED, TRAINING_ROWS, fit_quality, quality
@@ -41,10 +41,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds token ids, and whether they decode to the same text."""
-    path = vocabulary_file()
-    encoded = with_token_ids(docs, path)
-    return encoded.withColumns({"n_tokens": F.size("token_ids"),
-                                "round_trip": decode(F.col("token_ids"), path) == F.coalesce("text", F.lit(""))})
+    coded = free_name(docs.columns, "coded")
+    encoded = docs.withColumn(coded, round_trip(F.col("text"), vocabulary_file()))
+    part = lambda name: quoted(coded)[name]
+    return encoded.withColumns({"token_ids": part("ids"), "n_tokens": F.size(part("ids")),
+                                "round_trip": part("text") == F.coalesce("text", F.lit(""))}).drop(coded)
 
 
 STAGES = [("quality", keep_good_texts), ("exact copies", keep_one_copy), ("near copies", keep_one_near_copy),

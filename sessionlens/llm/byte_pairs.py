@@ -178,6 +178,19 @@ def decode(ids: Column, path: str) -> Column:
     return decoded(ids)
 
 
+def round_trip(text: Column, path: str) -> Column:
+    """A struct of the token ids of a text column, ``ids``, and of what they decode to, ``text``.
+
+    One Python worker does both, so a task holds one encoder, and the ids cross to Python once.
+    """
+    @F.arrow_udf("ids array<int>, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder(path).encode(texts)
+        return pa.StructArray.from_arrays([ids, encoder(path).decode(ids)], ["ids", "text"])
+
+    return both(text.cast("string"))
+
+
 def with_token_ids(docs: DataFrame, path: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of each text; a column that has that name already is replaced."""
     return docs.withColumn(ids_column, encode(quoted(text_column), path))
@@ -185,8 +198,7 @@ def with_token_ids(docs: DataFrame, path: str, text_column: str = "text", ids_co
 
 def document_tokens(spark, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again: number of tokens, and digests of the ids and of the decoded text."""
-    path = vocabulary_file()
-    ids = table(spark, data_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-                      F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"))
+    coded = table(spark, data_dir, "documents").select("doc_id", round_trip(F.col("text"), vocabulary_file()).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))

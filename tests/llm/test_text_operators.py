@@ -117,10 +117,12 @@ def test_byte_pairs_equal_the_tokenizer(spark):
     library = Tokenizer.from_file(path)
     docs = frame(spark, list(enumerate(texts)))
     coded = byte_pairs.with_token_ids(docs, path).withColumn("decoded", byte_pairs.decode(F.col("token_ids"), path))
+    coded = coded.withColumn("both", byte_pairs.round_trip(F.col("text"), path))
     for row in coded.collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+        assert (row.both.ids, row.both.text) == (row.token_ids, row.decoded)
 
 
 def test_token_trees_follow_edits():
