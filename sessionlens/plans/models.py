@@ -8,11 +8,12 @@ folder and reloaded for scoring, which never refits.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import math
-import os
+from functools import reduce
+from operator import add
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -25,11 +26,12 @@ from sessionlens.operators import encoding as EN
 from sessionlens.operators.folds import FoldSpec
 from sessionlens.plans import duckdb_sql
 from sessionlens.plans import modeling as _modeling
-from sessionlens.plans.common import clean
+from sessionlens.plans.common import SESSION_INPUTS, clean
 from sessionlens.plans.lifetime import training_sessions
 from sessionlens.plans.modeling import (LAST_TOUCH_ATTRIBUTES, SPEC, fold_stat_features_of, fold_targets_of,
                                         folds_of, last_touch_of, visitor_velocity_of)
-from sessionlens.session import materialize, new_output_path, work_dir
+from sessionlens.session import materialize
+from sessionlens.sources.saved import saved_once
 
 STAT_FEATURES = ["hits_sum", "hits_mean", "hits_min", "hits_max", "hits_median", "hits_std", "pageviews_sum",
                  "pageviews_mean", "pageviews_min", "pageviews_max", "pageviews_median", "pageviews_std",
@@ -43,26 +45,27 @@ SEEDS = (11, 23, 37, 41, 53)
 # Boosting ends when the validation loss stops falling by this share; the rounds only bound a loss that never settles.
 LOSS_TOLERANCE = 0.001
 CLASSIFIER_ROUNDS, REGRESSOR_ROUNDS = 1000, 2000
+KEYS = ["fold", "fullVisitorId"]
+# Raised whenever features or training change, so what an older recipe saved is not read.
+MODEL_VERSION = 4
 
 
 def state_of(sessions: DataFrame, folds: DataFrame) -> DataFrame:
     return EN.fit_state(training_sessions(sessions, folds))
 
 
-def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep-sets and revenue encodings learned on training sessions; saved and reloaded as fitted state."""
-    sessions = clean(spark, data_dir)
-    folds = folds_of(sessions)
-    state = state_of(sessions, folds)
-    path = f"{model_dir(spark, data_dir)}/state"
-    state.write.mode("overwrite").parquet(f"{path}/encodings")
-    return spark.read.parquet(f"{path}/encodings").select("column_name", "value", "n_sessions", "kept", "encoding")
+def saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted feature state of the present input; learned and saved on first use."""
+    def build(folder: str) -> None:
+        sessions = clean(spark, data_dir)
+        state_of(sessions, folds_of(sessions)).write.parquet(folder)
+
+    return spark.read.parquet(saved_once(spark, data_dir, SESSION_INPUTS, f"feature-state-v{MODEL_VERSION}", build))
 
 
-def model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Stable folder for one input's fitted state and models under the work folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/sessionlens-models-{key}"
+def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep-sets and revenue encodings learned on training sessions; saved and reloaded as fitted state."""
+    return saved_state(spark, data_dir).select("column_name", "value", "n_sessions", "kept", "encoding")
 
 
 def feature_rows(sessions: DataFrame, folds: DataFrame, state: DataFrame, spec: FoldSpec = SPEC) -> DataFrame:
@@ -79,13 +82,13 @@ FEATURES = CANDIDATE_FEATURES + [f"enc_{c}" for c in ENCODED_TOUCH]
 
 def fold_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full per-visitor, per-fold feature table with targets and split, written for modelling."""
-    sessions = clean(spark, data_dir)
-    folds = folds_of(sessions)
-    state = materialize(state_of(sessions, folds))
-    table = feature_rows(sessions, folds, state).join(fold_targets_of(sessions, folds), ["fold", "fullVisitorId"])
-    path = f"{model_dir(spark, data_dir)}/fold_feature_table"
-    table.write.mode("overwrite").partitionBy("fold").parquet(path)
-    return spark.read.parquet(path)
+    def build(folder: str) -> None:
+        sessions = clean(spark, data_dir)
+        folds = folds_of(sessions)
+        rows = feature_rows(sessions, folds, saved_state(spark, data_dir))
+        rows.join(fold_targets_of(sessions, folds), KEYS).write.parquet(folder)
+
+    return spark.read.parquet(saved_once(spark, data_dir, SESSION_INPUTS, f"fold-features-v{MODEL_VERSION}", build))
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,29 +165,9 @@ def mutual_info_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr("feature", "coalesce(mi, -1D) AS mutual_information", "rank", f"rank <= {keep_n} AS kept")
 
 
-KEYS = ["fold", "fullVisitorId"]
-# Bumped whenever training changes, so models saved by an older recipe are not reused.
-MODEL_VERSION = "3"
-
-
-def _input_key(data_dir: str) -> str:
-    """Identity of an input folder for cached models: path plus the session table's size and time."""
-    path = os.path.join(data_dir, "web_sessions.parquet")
-    try:
-        st = os.stat(path)
-        stamp = f"{st.st_size}-{int(st.st_mtime)}"
-    except OSError:
-        stamp = ""
-    return hashlib.sha1(f"{os.path.abspath(data_dir)}|{stamp}|{MODEL_VERSION}".encode()).hexdigest()[:12]
-
-
-def labelled_rows(spark: SparkSession, data_dir: str):
-    """Materialised (fold, visitor) feature rows with labels, plus sessions, folds and fitted state."""
-    sessions = clean(spark, data_dir)
-    folds = folds_of(sessions)
-    state = materialize(state_of(sessions, folds))
-    rows = feature_rows(sessions, folds, state).join(fold_targets_of(sessions, folds), KEYS).na.fill(0.0, FEATURES)
-    return materialize(rows), sessions, folds, state
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(fold, visitor) feature rows with their labels; absent values are 0."""
+    return fold_feature_table(spark, data_dir).na.fill(0.0, FEATURES)
 
 
 def _assembler() -> VectorAssembler:
@@ -235,22 +218,24 @@ def fit_hurdle(rows: DataFrame, path: str, seeds=SEEDS) -> None:
         if meta["classifier"]:
             clf = fit_boosted(GBTClassifier(weightCol="w", maxDepth=4, maxIter=CLASSIFIER_ROUNDS, subsamplingRate=0.8,
                                             featureSubsetStrategy="0.8", seed=seed), fit_rows)
-            clf.write().overwrite().save(f"{path}/classifier_{seed}")
+            clf.write().save(f"{path}/classifier_{seed}")
             calib = clf.transform(train.filter("is_calibration")).select(_prob1("probability").alias("raw_p"), "label")
             IsotonicRegression(featuresCol="raw_p", labelCol="label").fit(calib) \
-                .write().overwrite().save(f"{path}/calibration_{seed}")
+                .write().save(f"{path}/calibration_{seed}")
         if meta["regressor"]:
             fit_boosted(GBTRegressor(maxDepth=3, maxIter=REGRESSOR_ROUNDS, subsamplingRate=0.8, seed=seed), buyers) \
-                .write().overwrite().save(f"{path}/regressor_{seed}")
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+                .write().save(f"{path}/regressor_{seed}")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
         f"{path}/meta")
 
 
 def load_meta(spark: SparkSession, path: str) -> dict:
     try:
         return json.loads(spark.read.text(f"{path}/meta").first()[0])
-    except Exception as err:
-        raise FileNotFoundError(f"no fitted purchase model under {path}; train it first") from err
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no fitted purchase model under {path}; train it first") from error
 
 
 def predict_hurdle(rows: DataFrame, path: str) -> DataFrame:
@@ -259,57 +244,44 @@ def predict_hurdle(rows: DataFrame, path: str) -> DataFrame:
     from pyspark.ml.regression import GBTRegressionModel
     spark = rows.sparkSession
     meta = load_meta(spark, path)
-    assembled = _assembler().transform(rows.na.fill(0.0, FEATURES)).select("fullVisitorId", "features")
-    per_seed = []
-    for seed in meta["seeds"]:
-        out = assembled
-        if meta["classifier"]:
-            clf = GBTClassificationModel.load(f"{path}/classifier_{seed}")
-            scored = clf.transform(out).withColumn("raw_p", _prob1("probability")).select(
-                "fullVisitorId", "features", "raw_p")
-            iso = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
-            out = iso.transform(scored).withColumnRenamed("prediction", "p")
-        else:
-            out = out.withColumn("p", F.lit(0.0))
-        if meta["regressor"]:
-            reg = GBTRegressionModel.load(f"{path}/regressor_{seed}")
-            out = reg.transform(out.select("fullVisitorId", "features", "p")).withColumnRenamed("prediction", "e")
-        else:
-            out = out.withColumn("e", F.lit(0.0))
-        per_seed.append(out.select("fullVisitorId", "p", "e"))
-    merged = per_seed[0]
-    for extra in per_seed[1:]:
-        merged = merged.unionByName(extra)
-    p99 = meta["p99"] if meta["p99"] is not None else 0.0
-    return merged.groupBy("fullVisitorId").agg(F.avg("p").alias("p"), F.avg("e").alias("e")).selectExpr(
-        "fullVisitorId", "least(greatest(p, 0D), 1D) AS p_buy", f"least(greatest(e, 0D), {p99}D) AS e_revenue") \
-        .selectExpr("*", "p_buy * e_revenue AS final_score")
-
-
-def ensure_model(spark: SparkSession, data_dir: str):
-    """Fitted state and models for ``data_dir`` (trained and saved on first use); returns (path, rows, ...)."""
-    path = f"{work_dir(spark)}/sessionlens-models-{_input_key(data_dir)}"
-    rows, sessions, folds, state = labelled_rows(spark, data_dir)
-    try:
-        load_meta(spark, path)
-    except FileNotFoundError:
-        state.write.mode("overwrite").parquet(f"{path}/state")
-        fit_hurdle(rows, path)
-    return path, rows, sessions, folds
+    out = _assembler().transform(rows.na.fill(0.0, FEATURES)).select("fullVisitorId", "features")
+    chances, revenues = [F.lit(0.0)], [F.lit(0.0)]
+    if meta["classifier"]:
+        chances = [F.col(f"p_{seed}") for seed in meta["seeds"]]
+        for seed in meta["seeds"]:
+            classifier = GBTClassificationModel.load(f"{path}/classifier_{seed}")
+            out = classifier.transform(out).withColumn("raw_p", _prob1("probability")).drop("rawPrediction", "probability", "prediction")
+            calibration = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
+            out = calibration.transform(out).withColumnRenamed("prediction", f"p_{seed}").drop("raw_p")
+    if meta["regressor"]:
+        revenues = [F.col(f"e_{seed}") for seed in meta["seeds"]]
+        for seed in meta["seeds"]:
+            regressor = GBTRegressionModel.load(f"{path}/regressor_{seed}")
+            out = regressor.transform(out).withColumnRenamed("prediction", f"e_{seed}")
+    mean = lambda columns: reduce(add, columns) / len(columns)
+    most = F.lit(float(meta["p99"] or 0.0))
+    return out.select("fullVisitorId", F.least(F.greatest(mean(chances), F.lit(0.0)), F.lit(1.0)).alias("p_buy"),
+                      F.least(F.greatest(mean(revenues), F.lit(0.0)), most).alias("e_revenue")) \
+        .withColumn("final_score", F.col("p_buy") * F.col("e_revenue"))
+
+
+def trained_model(spark: SparkSession, data_dir: str) -> str:
+    """Folder with the feature state (``state``) and purchase models (``model``) for the present input; trained on first use."""
+    def build(folder: str) -> None:
+        saved_state(spark, data_dir).write.parquet(f"{folder}/state")
+        fit_hurdle(labelled_rows(spark, data_dir), f"{folder}/model")
+
+    return saved_once(spark, data_dir, SESSION_INPUTS, f"purchase-model-v{MODEL_VERSION}", build)
 
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """TEST-fold predictions joined to their labels (written once per input)."""
-    path, rows, _, _ = ensure_model(spark, data_dir)
-    pred_path = f"{path}/test_predictions"
-    try:
-        return spark.read.parquet(pred_path)
-    except Exception:
-        test = rows.filter("split_type = 'TEST'")
-        preds = predict_hurdle(test, path).join(
-            test.select("fullVisitorId", "bought", "target_revenue_micros", "target_log_revenue"), "fullVisitorId")
-        preds.write.mode("overwrite").parquet(pred_path)
-        return spark.read.parquet(pred_path)
+    def build(folder: str) -> None:
+        test = labelled_rows(spark, data_dir).filter("split_type = 'TEST'")
+        predict_hurdle(test, f"{trained_model(spark, data_dir)}/model").join(
+            test.select("fullVisitorId", "bought", "target_revenue_micros", "target_log_revenue"), "fullVisitorId").write.parquet(folder)
+
+    return spark.read.parquet(saved_once(spark, data_dir, SESSION_INPUTS, f"test-predictions-v{MODEL_VERSION}", build))
 
 
 def train_hurdle_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,18 +378,27 @@ def scoring_window(sessions: DataFrame) -> DataFrame:
         "date_add(m, 1) AS target_start", "date_add(m, 1) AS target_end", "'SCORE' AS split_type")
 
 
-def score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for visitors of the latest 168-day window from the saved state and models (no refitting)."""
-    path, _, sessions, _ = ensure_model(spark, data_dir)
-    state = spark.read.parquet(f"{path}/state")
+def score_visitors(sessions: DataFrame, folder: str) -> DataFrame:
+    """Scores for visitors of the latest 168 days of ``sessions`` from what :func:`trained_model` saved in ``folder``.
+
+    Nothing is fitted here; a folder without models is an error.
+    """
+    spark = sessions.sparkSession
+    load_meta(spark, f"{folder}/model")
+    state = spark.read.parquet(f"{folder}/state")
     window = spark.createDataFrame(scoring_window(sessions).collect(),
                                    "fold int, feature_start date, feature_end date, target_start date, "
                                    "target_end date, split_type string")
     spec = FoldSpec(feature_days=SCORING_DAYS, target_days=0, slide_days=SPEC.slide_days, min_folds=1)
-    rows = feature_rows(sessions, window, state, spec)
-    out_path = new_output_path(spark, "visitor_scores_latest")
-    predict_hurdle(rows, path).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return predict_hurdle(feature_rows(sessions, window, state, spec), f"{folder}/model")
+
+
+def score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the latest window's visitors by the saved models, written once for each state of the input."""
+    def build(folder: str) -> None:
+        score_visitors(clean(spark, data_dir), trained_model(spark, data_dir)).write.parquet(folder)
+
+    return spark.read.parquet(saved_once(spark, data_dir, SESSION_INPUTS, f"visitor-scores-v{MODEL_VERSION}", build))
 
 
 def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -625,7 +606,7 @@ def _importance_list(name: str, importances: list[float], features: list[str]) -
 
 def importance_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features chosen by cumulative tree importance for the purchase classifier and the revenue regressor."""
-    rows, _, _, _ = labelled_rows(spark, data_dir)
+    rows = labelled_rows(spark, data_dir)
     features = [r["feature"] for r in correlation_filter(spark, data_dir).filter("NOT dropped").collect()]
     assembled = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(
         rows.filter("split_type IN ('TRAIN', 'VAL')")).withColumns(
@@ -655,17 +636,24 @@ def forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     touch = last_touch_of(sessions, folds).na.fill("missing", list(LAST_TOUCH_ATTRIBUTES))
     rows = stats.join(touch, KEYS).join(fold_targets_of(sessions, folds), KEYS)
     train = rows.filter("split_type = 'TRAIN'")
-    imputed = [f"{c}_imp" for c in CANDIDATE_FEATURES]
-    stages = [Imputer(strategy="median", inputCols=CANDIDATE_FEATURES, outputCols=imputed)]
-    stages += [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
-               for c in LAST_TOUCH_ATTRIBUTES]
-    stages += [VectorAssembler(inputCols=imputed + [f"{c}_idx" for c in LAST_TOUCH_ATTRIBUTES], outputCol="features"),
-               RandomForestRegressor(labelCol="target_log_revenue", numTrees=100, maxDepth=10,
-                                     minInstancesPerNode=20, maxBins=256, seed=SEEDS[0])]
     cast = [F.col(c).cast("double").alias(c) if c in CANDIDATE_FEATURES else F.col(c) for c in rows.columns]
-    model = Pipeline(stages=stages).fit(train.select(*cast))
-    test = rows.filter("split_type = 'TEST'").select(*cast)
-    return model.transform(test).selectExpr("fullVisitorId", "greatest(prediction, 0D) AS prediction")
+    imputed, codes = [f"{c}_imp" for c in CANDIDATE_FEATURES], [f"{c}_code" for c in LAST_TOUCH_ATTRIBUTES]
+    prepared = Pipeline(stages=[
+        Imputer(strategy="median", inputCols=CANDIDATE_FEATURES, outputCols=imputed),
+        StringIndexer(inputCols=list(LAST_TOUCH_ATTRIBUTES), outputCols=codes, stringOrderType="alphabetAsc", handleInvalid="keep"),
+    ]).fit(train.select(*cast))
+    # As plain numbers the codes are ordinal, and a column may have any number of values.
+    ordinal = ordinal_codes(codes, prepared.stages[1].labelsArray)
+    assembler = VectorAssembler(inputCols=imputed + codes, outputCol="features")
+    coded = lambda part: assembler.transform(prepared.transform(part.select(*cast)).withColumns(ordinal))
+    forest = RandomForestRegressor(labelCol="target_log_revenue", numTrees=100, maxDepth=10, minInstancesPerNode=20, maxBins=256, seed=SEEDS[0])
+    return forest.fit(coded(train)).transform(coded(rows.filter("split_type = 'TEST'"))) \
+        .selectExpr("fullVisitorId", "greatest(prediction, 0D) AS prediction")
+
+
+def ordinal_codes(columns: list[str], labels: list) -> dict[str, F.Column]:
+    """Each column of label indexes as a plain number, with -1 for values that were not among the ``labels`` learned."""
+    return {c: F.when(F.col(c) < len(known), F.col(c)).otherwise(-1.0) for c, known in zip(columns, labels)}
 
 
 # The same results stated in DuckDB SQL, used by the tests.

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from sessionlens.functions.stats import global_running_sums, misra_gries, sample_skewness
 from sessionlens.operators import sessions as S
-from sessionlens.plans.common import clean, raw_sessions, source_rules
+from sessionlens.plans.common import CLEAN_NAMES, clean, raw_sessions, source_rules
 from sessionlens.plans import duckdb_sql
 
-CLEAN_NAMES = [c for c, _ in S.CLEAN_COLUMNS]
 MEASURES = ("hits", "pageviews", "bounces", "new_visits", "time_on_site", "session_quality",
             "transactions", "revenue_micros")
 

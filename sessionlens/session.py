@@ -38,13 +38,15 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only when
     nothing is configured (local runs and tests) a fresh local folder is made and
-    registered as the checkpoint folder.
+    registered as the checkpoint folder; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     local = tempfile.mkdtemp(prefix="sessionlens-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
