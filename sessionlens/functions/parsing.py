@@ -56,16 +56,6 @@ def parse_nested_sql(col: str, ddl: str) -> str:
     return f"from_json({literal_to_json_sql(col)}, '{ddl}', {_OPTIONS_SQL})"
 
 
-def literal_to_json(col: str) -> Column:
-    """Column form of :func:`literal_to_json_sql` for the column named ``col``."""
-    return F.expr(literal_to_json_sql(col))
-
-
-def parse_nested(col: str, ddl: str) -> Column:
-    """Column form of :func:`parse_nested_sql` for the column named ``col``."""
-    return F.expr(parse_nested_sql(col, ddl))
-
-
 def is_blank_sql(col: str) -> str:
     """Empty, white space only, or exactly ``{}`` / ``[]``."""
     return f"(trim({col}) = '' OR {col} IN ('{{}}', '[]'))"

@@ -15,24 +15,6 @@ def sample_skewness(x: Column) -> Column:
     return F.when((n >= 3) & (F.var_pop(x) > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
 
 
-def interp_percentile(x: Column, q) -> Column:
-    """Exact percentile with linear interpolation at position q(n-1) (pandas' default)."""
-    return F.percentile(x, q)
-
-
-def sample_size_unpooled(p1: Column, p2: Column, z_alpha: float = 1.96, z_beta: float = 0.84) -> Column:
-    """Per-group sample size for two proportions, unpooled variance."""
-    num = (z_alpha + z_beta) ** 2 * (p1 * (1 - p1) + p2 * (1 - p2))
-    return F.ceil(num / F.pow(p2 - p1, 2)).cast("bigint")
-
-
-def sample_size_pooled(p1: Column, p2: Column, z_alpha: float = 1.96, z_beta: float = 0.84) -> Column:
-    """Per-group sample size for two proportions, pooled variance under the null."""
-    pbar = (p1 + p2) / 2
-    term = z_alpha * F.sqrt(2 * pbar * (1 - pbar)) + z_beta * F.sqrt(p1 * (1 - p1) + p2 * (1 - p2))
-    return F.ceil(F.pow(term, 2) / F.pow(p2 - p1, 2)).cast("bigint")
-
-
 def _range_buckets(df: DataFrame, key: Column, n_buckets: int) -> DataFrame:
     """Add ``_bucket``: ranges of ``key`` cut at approximate quantiles (a few numbers on the driver)."""
     keyed = df.withColumn("_key", key.cast("double"))

@@ -187,10 +187,6 @@ def source_family_sql(rules: list[tuple[int, str, str]], source: str = "source")
     return f"CASE {whens} ELSE {lowered} END" if whens else lowered
 
 
-def source_family_expr(rules: list[tuple[int, str, str]], source: str = "source") -> Column:
-    return F.expr(source_family_sql(rules, source))
-
-
 MAX_RULES = 10_000
 
 

@@ -110,13 +110,6 @@ def buyer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
         f"coalesce({_floor_days('snapshot', 'last_buy')} > lapse_days, false) AS churn")
 
 
-def first_touch(sessions: DataFrame) -> DataFrame:
-    """Per visitor: first start time and the channel of that session (ties: smaller visitId, then channel)."""
-    first = F.min_by(F.struct("channel"), F.struct("start_time", "visitId", "channel"))
-    return sessions.groupBy("fullVisitorId").agg(
-        F.min("start_time").alias("first_time"), first["channel"].alias("first_channel"))
-
-
 def channel_return_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first channel: visitors, returning, buying and repeat-buying visitors and revenue."""
     sessions = clean(spark, data_dir)
