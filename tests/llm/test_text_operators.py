@@ -8,6 +8,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,7 +130,6 @@ def test_byte_pairs_equal_the_tokenizer(spark):
 def test_token_trees_follow_edits():
     pairs = byte_pairs.PairEncoder(byte_pairs.vocabulary_file())
     source = random.Random(6)
-    import pyarrow as pa
 
     for seed in range(60):
         text = prose(seed, 400).encode("ascii", "ignore")
@@ -154,6 +155,27 @@ def test_benchmark_leaks_with_edits(spark):
     assert {row.doc_id for row in benchmark_leaks.drop_leaks(frame(spark, texts + clean), items).collect()} == {i for i, _ in clean}
 
 
+def test_benchmark_leaks_with_many_edits(spark):
+    items = {i: prose(700 + i, 45).replace("é", "f") for i in range(100)}
+    texts = []
+    for i, item in items.items():
+        source, edited = random.Random(i), list(item)
+        for at in source.sample(range(len(item)), len(item) * 19 // 100):
+            edited[at] = source.choice(["", "x", edited[at] + "y"])
+        texts.append((i, prose(i, 60) + " " + "".join(edited) + " " + prose(i + 40, 20)))
+    found = benchmark_leaks.find_leaks(frame(spark, texts), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert len({row.doc_id for row in found.collect() if row.doc_id == row.item_id}) >= 99
+
+
+def test_benchmark_leaks_are_found_in_parts(monkeypatch):
+    items = pd.DataFrame({"item_id": range(20), "text": [prose(100 + i, 30) for i in range(20)]})
+    texts = pa.array([" ".join(prose(100 + i, 30) for i in range(20)), prose(900, 50), prose(103, 30)])
+    whole = set(benchmark_leaks.Benchmark(items).matches(texts))
+    monkeypatch.setattr(benchmark_leaks, "HITS_AT_ONCE", 10)
+    assert set(benchmark_leaks.Benchmark(items).matches(texts)) == whole
+    assert {(row, item) for row, item, *_ in whole} == {(0, i) for i in range(20)} | {(2, 3)}
+
+
 def test_maximal_segments():
     found = toxicity.maximal_segments(np.array([0, 2, 9]), np.array([3.0, 2.5, 4.0]), -1.0)
     assert found == [(0, 2, 4.5), (9, 9, 4.0)]
