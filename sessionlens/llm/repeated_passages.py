@@ -7,6 +7,9 @@ holds its anchor twice and so may repeat within itself.  Equal fragments are one
 which one text is searched; a class with several members repeats as a whole, and needs no search if no other class has its
 key.
 
+A key with more text than the transform takes is split: its windows get finer keys from further hashes of the strings inside,
+which equal windows share too, until every key fits.  At last each window is a fragment of its own.
+
 The texts of the other classes are joined and their Burrows-Wheeler transform is built.  Starting from short strings,
 breadth-first backward extension finds where neighbouring suffixes part, by increasing common prefix, and stops at
 ``size``: suffixes that have not parted by then start a repeated string.
@@ -18,18 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.byte_pairs import ragged
 from sessionlens.llm.frames import quoted, staged, table
-from sessionlens.llm.textbytes import SpanHasher, chunks, utf8
+from sessionlens.llm.textbytes import SpanHasher, chunks, mix, utf8
 
 SIZE = 400
 ANCHOR = 64
 #: Bytes that are transformed together; the sort packs three ranks of 21 bits into one number.
 TRANSFORMED = 1 << 19
 MOST_TRANSFORMED = 1 << 21
+#: Smallest hashes that make up a window's key each time that a key is split; after these, the hash of the whole window does.
+FINER = (1, 4, 16)
 _END = 0xFF  # occurs in no UTF-8 text
 _PACKED = 8
 
@@ -55,33 +61,63 @@ def _has_twice(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np
     return np.append(places, np.iinfo(np.int64).max)[second] <= block + high
 
 
-def _fragments(size: int):
+def _finer_keys(anchors: np.ndarray, width: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors hashed anew, the smallest of every ``width`` neighbours, and a key made from ``count`` such smallest hashes."""
+    again = [mix(anchors + np.uint64(count * 1000 + i)) for i in range(count)]
+    least = _sliding_minimum(again[0], width)
+    key = least
+    for one in again[1:]:
+        key = mix(key * np.uint64(3) + _sliding_minimum(one, width))
+    return again[0], least, key
+
+
+def _ranges(lists: pa.Array, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, end of windows and key of the listed fragments, in order of place."""
+    row, flat = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
+    at, length, key = (pc.struct_field(flat, name).to_numpy(zero_copy_only=False) for name in ("at", "bytes", "key"))
+    begin = offsets[row] + at
+    order = np.argsort(begin)
+    return begin[order], (begin + length - size + 1)[order], key[order].view(np.uint64)
+
+
+def _fragments(size: int, finer: int | None = None):
+    """Fragments of whole texts; with ``finer``, those of the listed fragments by so many smallest hashes, or 0 for single windows."""
     anchor = min(ANCHOR, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, _, data, offsets in chunks(batch.column(2)):
-                long = np.flatnonzero(np.diff(offsets) >= size)
-                if not len(long):
+            for low, high, data, offsets in chunks(batch.column(2)):
+                if finer is not None:
+                    begin, finish, parent = _ranges(batch.column(3).slice(low, high - low), offsets, size)
+                else:
+                    long = np.flatnonzero(np.diff(offsets) >= size)
+                    begin, finish = offsets[long], offsets[long + 1] - size + 1
+                if not len(begin):
                     continue
                 hashed = SpanHasher(data)
                 anchors = hashed.windows(anchor)
-                key = _sliding_minimum(anchors, size - anchor + 1)
-                starts = np.append(True, key[1:] != key[:-1])
-                starts[offsets[long]] = True
+                if finer is None:
+                    key = least = _sliding_minimum(anchors, size - anchor + 1)
+                elif finer:
+                    anchors, least, key = _finer_keys(anchors, size - anchor + 1, finer)
+                else:
+                    key = hashed.windows(size)
+                starts = np.append(True, (key[1:] != key[:-1]) | (finer == 0))
+                starts[begin] = True
                 inside = np.zeros(len(key) + 1, np.int8)
-                np.add.at(inside, offsets[long], 1)
-                np.add.at(inside, offsets[long + 1] - size + 1, -1)
+                np.add.at(inside, begin, 1)
+                np.add.at(inside, finish, -1)
                 inside = np.cumsum(inside[:-1]) > 0
                 first = np.flatnonzero(starts & inside)
                 stop = np.append(np.flatnonzero(starts | ~inside), len(key))
                 end = stop[np.searchsorted(stop, first, side="right")] + size - 1
                 row = np.searchsorted(offsets, first, side="right") - 1
-                own = batch.slice(low).take(pa.array(row))
+                own = batch.slice(low).select([0, 1]).take(pa.array(row))
+                name = key[first] if finer is None else mix(key[first] + parent[np.searchsorted(begin, first, side="right") - 1] * np.uint64(3))
+                twice = np.zeros(len(first), dtype=bool) if finer == 0 else _has_twice(anchors, least[first], first, end - anchor)
                 yield pa.RecordBatch.from_arrays(
                     [own.column(0), own.column(1), pa.array((first - offsets[row]).astype(np.int32)), pa.array((end - first).astype(np.int32)),
-                     pa.array(key[first].view(np.int64)), pa.array(hashed.spans(first, end).view(np.int64)),
-                     pa.array(_has_twice(anchors, key[first], first, end - anchor))],
+                     pa.array(name.view(np.int64)), pa.array(hashed.spans(first, end).view(np.int64)), pa.array(twice)],
                     ["doc_id", "text_hash", "at", "bytes", "key", "content", "twice"])
     return run
 
@@ -138,13 +174,6 @@ def repeated_suffixes(text: np.ndarray, size: int) -> np.ndarray:
     return repeated
 
 
-def _repeated_windows(text: np.ndarray, size: int) -> np.ndarray:
-    """As :func:`repeated_suffixes`, for a single key with more text than the transform takes: counts window hashes."""
-    value = SpanHasher(np.append(text, text[: size - 1])).windows(size)
-    _, which, count = np.unique(value, return_inverse=True, return_counts=True)
-    return count[which] > 1
-
-
 def _runs(flags: np.ndarray) -> np.ndarray:
     """Start and end of every run of true values, one after another."""
     return np.flatnonzero(np.diff(np.concatenate([[False], flags, [False]]).astype(np.int8)))
@@ -158,7 +187,7 @@ def _search(size: int):
             runs = []
             if rows:
                 text = np.frombuffer(b"".join(one[3] + bytes([_END]) for one in rows), np.uint8)
-                flags = (repeated_suffixes if len(text) < MOST_TRANSFORMED else _repeated_windows)(text, size)
+                flags = repeated_suffixes(text, size)
                 at = 0
                 for one in rows:
                     runs.append(_runs(flags[at : at + len(one[3]) - size + 1] | one[4]))
@@ -214,6 +243,18 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                       ["kept", "spans"])
 
 
+def _classes(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fragments that may hold a repeated string, and their classes; a class that is ``alone`` repeats as a whole."""
+    # A fragment that holds its anchor twice may repeat within itself.
+    shared_keys = (fragments.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("twice").alias("twice"))
+                   .filter("n > 1 or twice").select("key"))
+    shared = staged(fragments.join(shared_keys, "key", "left_semi"), "shared-fragments")
+    classes = staged(shared.groupBy("key", "content", "bytes").agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("example"),
+                                                                 (F.count(F.lit(1)) > 1).alias("copied")), "fragment-classes")
+    alone = classes.groupBy("key").agg(((F.count(F.lit(1)) == 1) & F.bool_and("copied")).alias("alone"))
+    return shared, staged(classes.join(alone, "key"), "fragment-classes")
+
+
 def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = SIZE) -> DataFrame:
     """Every text without the bytes that any repeated ``size``-byte string covers.
 
@@ -224,16 +265,23 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     """
     docs = docs.select(quoted(id_column).cast("long").alias("doc_id"), F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    fragments = staged(docs.mapInArrow(_fragments(size), "doc_id long, text_hash long, at int, bytes int, key long, content long, twice boolean"), "fragments")
-    # A fragment that holds its anchor twice may repeat within itself.
-    shared_keys = (fragments.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("twice").alias("twice"))
-                   .filter("n > 1 or twice").select("key"))
-    shared = staged(fragments.join(shared_keys, "key", "left_semi"), "shared-fragments")
+    schema = "doc_id long, text_hash long, at int, bytes int, key long, content long, twice boolean"
     same = ["key", "content", "bytes"]
-    classes = staged(shared.groupBy(*same).agg(F.min(F.struct("doc_id", "text_hash", "at")).alias("example"),
-                                            (F.count(F.lit(1)) > 1).alias("copied")), "fragment-classes")
-    alone = classes.groupBy("key").agg(((F.count(F.lit(1)) == 1) & F.bool_and("copied")).alias("alone"))
-    classes = staged(classes.join(alone, "key"), "fragment-classes")
+    shared, classes = _classes(staged(docs.mapInArrow(_fragments(size), schema), "fragments"))
+    settled = []
+    for finer in (*FINER, 0):
+        large = classes.filter("not alone").groupBy("key").agg(F.sum(F.col("bytes") + 1).alias("total")).filter(F.col("total") >= MOST_TRANSFORMED).select("key")
+        if large.isEmpty():
+            break
+        large = staged(large, "large-keys")
+        settled.append((shared.join(large, "key", "left_anti"), classes.join(large, "key", "left_anti")))
+        listed = (shared.join(large, "key", "left_semi").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+                  .agg(F.collect_set(F.struct("at", "bytes", "key")).alias("listed")))
+        texts = docs.join(listed, docs["doc_id"].eqNullSafe(listed["id"]) & (docs["text_hash"] == listed["hash"]))
+        parts = texts.select("doc_id", "text_hash", "text", "listed").mapInArrow(_fragments(size, finer), schema)
+        shared, classes = _classes(staged(parts, "fragments"))
+    for more_shared, more_classes in settled:
+        shared, classes = shared.unionByName(more_shared), classes.unionByName(more_classes)
 
     wanted = (classes.filter("not alone").groupBy(F.col("example.doc_id").alias("id"), F.col("example.text_hash").alias("hash"))
               .agg(F.collect_list(F.struct(*same, "copied", F.col("example.at").alias("at"))).alias("wanted")))

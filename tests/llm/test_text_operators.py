@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -98,6 +99,38 @@ def test_repeated_passages_match_brute_force(spark, odd_rows):
     assert sorted((str(row.doc_id), row.n_bytes, bytes(row.kept)) for row in found) == sorted(expected)
 
 
+@pytest.mark.parametrize("finer", [(), (1, 4, 16)])
+def test_common_line_with_much_text_around_it(spark, monkeypatch, finer):
+    size, most, search = 100, 4000, repeated_passages._search
+    line = prose(70, 40)[:80]
+    rows = [(i, prose(1000 + i, 30) + line + prose(2000 + i % 55, 30)) for i in range(60)] + [(70, "x" * 5000), (70, "x" * 5000), (None, "ab" * 3000)]
+
+    def bounded(size):
+        run = search(size)
+
+        def watched(batches):
+            held = Counter()
+            for batch in batches:
+                for key, piece in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
+                    held[key] += len(piece) + 1
+                    assert held[key] < most, "too much text under one key"
+                yield batch
+
+        return lambda batches: run(watched(batches))
+
+    monkeypatch.setattr(repeated_passages, "FINER", finer, raising=False)
+    monkeypatch.setattr(repeated_passages, "MOST_TRANSFORMED", most)
+    monkeypatch.setattr(repeated_passages, "_search", bounded)
+    seen = Counter(text.encode()[at : at + size] for _, text in rows for at in range(len(text.encode()) - size + 1))
+    expected = []
+    for i, text in rows:
+        data = text.encode()
+        gone = {at + k for at in range(len(data) - size + 1) if seen[data[at : at + size]] > 1 for k in range(size)}
+        expected.append((str(i), bytes(byte for at, byte in enumerate(data) if at not in gone)))
+    found = repeated_passages.without_repeated_passages(frame(spark, rows), size=size).collect()
+    assert sorted((str(row.doc_id), bytes(row.kept)) for row in found) == sorted(expected)
+
+
 @pytest.mark.parametrize("size", [5, 8, 13, 40])
 def test_interval_expansion_equals_window_counts(size):
     source = random.Random(size)
