@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import lifetime_value as LV
-from sessionlens.operators.folds import assign_windows, in_any_window
+from sessionlens.operators.folds import FoldSpec, assign_windows, in_any_window
 from sessionlens.plans.common import clean
 from sessionlens.plans.modeling import SPEC, btyd_summary_of, folds_of
 from sessionlens.session import new_output_path
@@ -79,12 +79,11 @@ def gamma_gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 MIN_FOLD_PURCHASES = 10
 
 
-def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per buyer and fold: probability alive, expected purchases in 92 days and expected spend."""
-    sessions, folds, _, bg, gg = _fits(spark, data_dir)
-    summary = btyd_summary_of(sessions, folds).selectExpr(
+def clv_forecast_of(sessions: DataFrame, folds: DataFrame, bg: LV.BgNbd, gg: LV.GammaGamma, spec: FoldSpec = SPEC) -> DataFrame:
+    """Forecasts of every feature-window buyer by fitted parameters; folds with few purchases get zeros."""
+    summary = btyd_summary_of(sessions, folds, spec).selectExpr(
         "fold", "fullVisitorId", "frequency AS x", "recency AS t_x", "age AS T", "monetary AS m")
-    buys = assign_windows(sessions.filter("revenue_micros > 0"), folds, "feature", SPEC).groupBy("fold").agg(
+    buys = assign_windows(sessions.filter("revenue_micros > 0"), folds, "feature", spec).groupBy("fold").agg(
         F.count(F.lit(1)).alias("fold_purchases"))
     forecast = summary.selectExpr("fold", "fullVisitorId", *LV.clv_columns(bg, gg))
     small = "coalesce(fold_purchases, 0) <= " + str(MIN_FOLD_PURCHASES)
@@ -92,3 +91,9 @@ def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "fold", "fullVisitorId", f"CASE WHEN {small} THEN 0D ELSE p_alive END AS p_alive",
         f"CASE WHEN {small} THEN 0D ELSE expected_purchases_92d END AS expected_purchases_92d",
         f"CASE WHEN {small} THEN 0D ELSE expected_monetary END AS expected_monetary")
+
+
+def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer and fold: probability alive, expected purchases in 92 days and expected spend."""
+    sessions, folds, _, bg, gg = _fits(spark, data_dir)
+    return clv_forecast_of(sessions, folds, bg, gg)

@@ -132,13 +132,13 @@ DIVERSITY_ATTRIBUTES = (("n_city", "city"), ("n_country", "country"), ("n_source
                         ("n_os", "operating_system"))
 
 
-def diversity_of(sessions: DataFrame) -> DataFrame:
-    """Distinct non-null values of seven attributes per visitor, and their sum.
+def diversity_of(sessions: DataFrame, keys: tuple[str, ...] = ("fullVisitorId",)) -> DataFrame:
+    """Distinct non-null values of seven attributes per visitor (or other ``keys``), and their sum.
 
     ``collect_set`` is combined map-side, and each set is bounded by the
     attribute's vocabulary, so even a visitor with a third of all rows stays small.
     """
-    agg = sessions.groupBy("fullVisitorId").agg(
+    agg = sessions.groupBy(*keys).agg(
         *[F.size(F.collect_set(c)).cast("bigint").alias(n) for n, c in DIVERSITY_ATTRIBUTES])
     return agg.withColumn("diversity_score", sum(F.col(n) for n, _ in DIVERSITY_ATTRIBUTES).cast("bigint"))
 

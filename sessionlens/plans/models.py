@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
+from collections.abc import Mapping
 from functools import reduce
 from operator import add
 
@@ -19,17 +21,18 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, IsotonicRegression, IsotonicRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.operators import encoding as EN
-from sessionlens.operators.folds import FoldSpec
+from sessionlens.operators.folds import FoldSpec, assign_windows
+from sessionlens.operators.lifetime_value import BgNbd, GammaGamma, fit_bgnbd, fit_gamma_gamma
 from sessionlens.plans import duckdb_sql
 from sessionlens.plans import modeling as _modeling
 from sessionlens.plans.common import SESSION_INPUTS, clean
-from sessionlens.plans.lifetime import training_sessions
-from sessionlens.plans.modeling import (LAST_TOUCH_ATTRIBUTES, SPEC, fold_stat_features_of, fold_targets_of,
-                                        folds_of, last_touch_of, visitor_velocity_of)
+from sessionlens.plans.lifetime import clv_forecast_of, training_sessions, training_summary
+from sessionlens.plans.modeling import (DIVERSITY_ATTRIBUTES, LAST_TOUCH_ATTRIBUTES, SPEC, btyd_summary_of, diversity_of,
+                                        fold_stat_features_of, fold_targets_of, folds_of, hibernation_of, last_touch_of, visitor_velocity_of)
 from sessionlens.session import materialize
 from sessionlens.sources.saved import saved_once
 
@@ -40,6 +43,9 @@ STAT_FEATURES = ["hits_sum", "hits_mean", "hits_min", "hits_max", "hits_median",
                  "days_to_end", "active_span"]
 VELOCITY_FEATURES = ["vel_sessions", "vel_pageviews", "vel_hits"]
 CANDIDATE_FEATURES = STAT_FEATURES + VELOCITY_FEATURES
+DIVERSITY_FEATURES = [name for name, _ in DIVERSITY_ATTRIBUTES] + ["diversity_score"]
+PURCHASE_FEATURES = ["frequency", "recency", "age", "monetary"]
+FORECAST_FEATURES = ["p_alive", "expected_purchases_92d", "expected_monetary"]
 ENCODED_TOUCH = [c for c in LAST_TOUCH_ATTRIBUTES]
 SEEDS = (11, 23, 37, 41, 53)
 # Boosting ends when the validation loss stops falling by this share; the rounds only bound a loss that never settles.
@@ -47,11 +53,26 @@ LOSS_TOLERANCE = 0.001
 CLASSIFIER_ROUNDS, REGRESSOR_ROUNDS = 1000, 2000
 KEYS = ["fold", "fullVisitorId"]
 # Raised whenever features or training change, so what an older recipe saved is not read.
-MODEL_VERSION = 4
+MODEL_VERSION = 5
 
 
 def state_of(sessions: DataFrame, folds: DataFrame) -> DataFrame:
-    return EN.fit_state(training_sessions(sessions, folds))
+    """Encodings learned on training sessions, each row with the hibernation threshold and lifetime-value parameters too."""
+    train = training_sessions(sessions, folds)
+    summary = training_summary(sessions, folds)
+    bg, gg = fit_bgnbd(summary), fit_gamma_gamma(summary)
+    threshold = hibernation_of(train).select("threshold").first()
+    fitted = {"hibernation_threshold": threshold and threshold[0], "gg_p": gg.p, "gg_q": gg.q, "gg_v": gg.v} | {
+        f"bg_{name}": getattr(bg, name) if bg.n_buyers else None for name in ("r", "alpha", "a", "b")}
+    return EN.fit_state(train).withColumns({name: F.lit(value).cast("double") for name, value in fitted.items()})
+
+
+def forecasts(sessions: DataFrame, folds: DataFrame, fitted: Mapping | Row, spec: FoldSpec = SPEC) -> DataFrame:
+    """Lifetime-value forecasts of feature-window buyers by saved parameters; no rows when training had no buyers."""
+    if fitted["bg_r"] is None:
+        return sessions.sparkSession.createDataFrame([], "fold int, fullVisitorId string, " + ", ".join(f"{c} double" for c in FORECAST_FEATURES))
+    bg = BgNbd(*(fitted[f"bg_{name}"] for name in ("r", "alpha", "a", "b")), 0, 0.0)
+    return clv_forecast_of(sessions, folds, bg, GammaGamma(fitted["gg_p"], fitted["gg_q"], fitted["gg_v"], 0, None), spec)
 
 
 def saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +90,26 @@ def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_rows(sessions: DataFrame, folds: DataFrame, state: DataFrame, spec: FoldSpec = SPEC) -> DataFrame:
-    """Per (fold, visitor): window statistics, velocity and encoded last-touch attributes."""
+    """Per (fold, visitor): window statistics, velocity, diversity, hibernation, purchases, forecasts and encoded last touch.
+
+    Purchase and forecast columns are null without a purchase in the window; ``days_since_purchase`` then exceeds the window.
+    """
     keys = ["fold", "fullVisitorId"]
     stats = fold_stat_features_of(sessions, folds, spec)
     vel = visitor_velocity_of(sessions, folds, spec)
     touch = EN.encode(last_touch_of(sessions, folds, spec), state, ENCODED_TOUCH, keys)
-    return stats.join(vel, keys).join(touch, keys)
-
-
-FEATURES = CANDIDATE_FEATURES + [f"enc_{c}" for c in ENCODED_TOUCH]
+    diversity = diversity_of(assign_windows(sessions, folds, "feature", spec), tuple(keys))
+    purchases = btyd_summary_of(sessions, folds, spec)
+    fitted = state.first() or defaultdict(lambda: None)
+    rows = stats.join(vel, keys).join(touch, keys).join(diversity, keys).join(purchases, keys, "left") \
+        .join(forecasts(sessions, folds, fitted, spec), keys, "left")
+    threshold = F.lit(fitted["hibernation_threshold"]).cast("double")
+    return rows.withColumns({
+        "hibernating": F.coalesce(F.col("days_to_end") > threshold, F.lit(False)).cast("int"),
+        "days_since_purchase": F.coalesce(F.col("age") - F.col("recency"), F.lit(spec.feature_days + 1))})
+
+
+FEATURES = CANDIDATE_FEATURES + DIVERSITY_FEATURES + PURCHASE_FEATURES + FORECAST_FEATURES + ["hibernating", "days_since_purchase"] + [f"enc_{c}" for c in ENCODED_TOUCH]
 
 
 def fold_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from sessionlens.plans import models, profiles, retention
 from sessionlens.plans.common import clean
+from sessionlens.plans.lifetime import training_sessions
+from sessionlens.plans.modeling import folds_of, hibernation_of
 
 
 @pytest.fixture
@@ -49,6 +52,22 @@ def test_scoring_again_gives_the_same_rows(spark, sf_tiny):
     assert first and first == second
 
 
+def test_feature_table_has_diversity_purchases_and_hibernation(spark, sf_tiny):
+    sessions = clean(spark, sf_tiny)
+    folds = folds_of(sessions)
+    table = models.fold_feature_table(spark, sf_tiny)
+    assert set(models.FEATURES) <= set(table.columns)
+    threshold = hibernation_of(training_sessions(sessions, folds)).first().threshold
+    window = folds.orderBy("fold").first()
+    inside = sessions.filter(F.col("session_date").between(window.feature_start, window.feature_end - timedelta(days=1)))
+    expected = inside.groupBy("fullVisitorId").agg(
+        F.count_distinct("city").alias("n_city"), F.count_distinct("browser").alias("n_browser"),
+        (F.date_diff(F.lit(window.feature_end), F.max("session_date")) > threshold).cast("int").alias("hibernating"),
+        F.coalesce(F.date_diff(F.lit(window.feature_end), F.max(F.when(F.col("revenue_micros") > 0, F.col("session_date")))), F.lit(169)).alias("days_since_purchase"))
+    found = table.filter(F.col("fold") == window.fold).select(expected.columns)
+    assert sorted(found.collect()) == sorted(expected.collect()) != []
+
+
 def test_unseen_categories_are_minus_one(spark):
     rows = spark.createDataFrame([(0.0,), (1.0,), (2.0,)], "touch_code double")
     found = rows.withColumns(models.ordinal_codes(["touch_code"], [("a", "b")])).collect()
