@@ -6,7 +6,7 @@ out to be frequent, longer phrases that hold it were not counted yet; another pa
 anything new.  A last pass reads the words of the frequent phrases and counts them exactly.
 
 The passes before it count 64-bit keys, so little is shuffled.  Two phrases with one key can only make a rare phrase look
-frequent, which the last pass corrects.  What was proposed is kept in a Bloom filter of fixed size; a fuller filter lets
+frequent, which the last pass corrects.  What was proposed is kept in a Bloom filter of bounded size; a fuller filter lets
 more phrases be counted and changes no result.
 """
 
@@ -27,24 +27,36 @@ from sessionlens.llm.textbytes import LOWER, SpanHasher, chunks, mix, utf8, word
 LONGEST = 3
 MIN_COUNT, TOP = 10, 2000
 SAMPLED_SHARE, SAMPLED_COUNT = 0.125, 2
-#: Words of 64 bits in the filter, 32 MB together; each key sets three bits of one word.
-FILTER_WORDS_LOG2 = 22
+#: A filter has a 64-bit word for every two keys, and 32 MB at most; each key sets three bits of one word.
+KEYS_PER_WORD, MOST_FILTER_WORDS = 2, 1 << 22
 CHUNK_BYTES = 4 << 20
 
 _ENDS_PIECE = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _GAP = _ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09])
 
 
+def empty_filter(keys: DataFrame) -> np.ndarray:
+    """A filter with room for the rows of a table."""
+    return np.zeros(min(MOST_FILTER_WORDS, 1 << (keys.count() // KEYS_PER_WORD).bit_length()), np.uint64)
+
+
+def _unused_bits(bits: np.ndarray) -> int:
+    """How far a key is shifted to leave the number of its word."""
+    return 65 - len(bits).bit_length()
+
+
 def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether a filter has each key; now and then it says so of a key that was never put in."""
     mask = reduce(np.bitwise_or, [np.uint64(1) << (keys >> np.uint64(at) & np.uint64(63)) for at in (2, 8, 14)])
-    return bits[(keys >> np.uint64(64 - FILTER_WORDS_LOG2)).astype(np.int64)] & mask == mask
+    word = (keys >> np.uint64(_unused_bits(bits))).astype(np.int64) if len(bits) > 1 else np.zeros(len(keys), np.int64)
+    return bits[word] & mask == mask
 
 
 def with_keys(bits: np.ndarray, keys: DataFrame) -> np.ndarray:
     """The filter and the column ``key`` of a table; Spark merges the new bits to one row for each word of the filter."""
     bit = lambda at: f"shiftleft(1L, CAST(shiftrightunsigned(key, {at}) & 63 AS INT))"
-    new = (keys.groupBy(F.expr(f"shiftrightunsigned(key, {64 - FILTER_WORDS_LOG2})").alias("at"))
+    word = f"shiftrightunsigned(key, {_unused_bits(bits)})" if len(bits) > 1 else "0L"
+    new = (keys.groupBy(F.expr(word).alias("at"))
            .agg(F.expr(f"bit_or({bit(2)} | {bit(8)} | {bit(14)})").alias("bits")).toArrow())
     bits = bits.copy()
     bits[new["at"].to_numpy()] |= new["bits"].to_numpy().view(np.uint64)
@@ -100,11 +112,14 @@ def frequent_keys(texts: DataFrame, bits: np.ndarray | None, counted: np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return staged(counts.filter(F.col("n") >= min_count).select("key"), name)
+    found = staged(counts.filter(F.col("n") >= min_count).select("key"), name)
+    for one in filter(None, (now, before)):
+        one.destroy()
+    return found
 
 
-def phrase_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``(group, phrase, words, n)`` of the phrases in the filter, and a row without phrase for all words of each group."""
+def phrase_counts(texts: DataFrame, bits: np.ndarray, min_count: int) -> DataFrame:
+    """``(group, phrase, words, n)`` of the frequent phrases in the filter, and a row without phrase for all words of each group."""
     wanted = texts.sparkSession.sparkContext.broadcast(bits)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +142,10 @@ def phrase_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                                               pa.array(size, pa.int32()), pa.array(count, pa.int64())], ["group", "phrase", "words", "n"])
 
     found = texts.mapInArrow(read, "group string, phrase string, words int, n long")
-    return found.groupBy("group", "phrase", "words").agg(F.sum("n").alias("n"))
+    counts = found.groupBy("group", "phrase", "words").agg(F.sum("n").alias("n"))
+    counts = staged(counts.filter((F.col("n") >= min_count) | F.col("phrase").isNull()), "phrase-counts")
+    wanted.destroy()
+    return counts
 
 
 def frequent_phrases(docs: DataFrame, group_column: str = "lang", text_column: str = "text", min_count: int = MIN_COUNT,
@@ -140,9 +158,8 @@ def frequent_phrases(docs: DataFrame, group_column: str = "lang", text_column: s
     """
     texts = docs.select(F.coalesce(quoted(group_column).cast("string"), F.lit(no_group)).alias("group"),
                         F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
-    empty = np.zeros(1 << FILTER_WORDS_LOG2, np.uint64)
     sampled = frequent_keys(texts.sample(sampled_share, seed=7), None, None, SAMPLED_COUNT, "sampled-phrases")
-    bits, counted, found = with_keys(empty, sampled), None, None
+    bits, counted, found = with_keys(empty_filter(sampled), sampled), None, None
     while True:
         new = frequent_keys(texts, bits, counted, min_count, "frequent-phrases")
         found = new if found is None else found.unionByName(new)
@@ -150,8 +167,7 @@ def frequent_phrases(docs: DataFrame, group_column: str = "lang", text_column: s
         if (grown == bits).all():
             break
         bits, counted = grown, bits
-    counts = phrase_counts(texts, with_keys(empty, found))
-    return staged(counts.filter((F.col("n") >= min_count) | F.col("phrase").isNull()), "phrase-counts")
+    return phrase_counts(texts, with_keys(empty_filter(found), found), min_count)
 
 
 def collocations(counts: DataFrame, top: int = TOP, covered_percent: int = 50) -> DataFrame:

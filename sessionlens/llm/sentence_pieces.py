@@ -2,8 +2,9 @@
 
 A text starts as single characters.  An agenda holds every pair of neighbours that together form a vocabulary piece,
 the best score first and the leftmost of equals; merging one pair puts its new neighbours on the agenda.  No piece has a
-space mark behind another character, so a text may be cut before each such mark: every distinct fragment is merged once
-and remembered.  Whole Arrow batches can be checked against the sentencepiece library.
+space mark behind another character, or an ASCII letter beside another ASCII character, so a text may be cut there: every
+distinct fragment is merged once and remembered.  The new fragments of each Arrow batch are checked against the
+sentencepiece library, so ids that differ from the library's are an error and never a result.
 """
 
 from __future__ import annotations
@@ -25,9 +26,10 @@ from sessionlens.llm.textbytes import chunks
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-FRAGMENT = re.compile(rb" *[^ ]+| +")
-KEPT_FRAGMENTS, KEPT_BYTES = 1 << 18, 64
-CODED = "ids array<int>, text string, agrees boolean"
+#: Spaces and then a longest run in which no ASCII letter stands beside another ASCII character.
+_RUN = rb"(?:[A-Za-z]+|[^A-Za-z\x80-\xff ]+)"
+FRAGMENT = re.compile(rb" *(?:%b|(?=[\x80-\xff]))(?:[\x80-\xff]+%b?)*| +" % (_RUN, _RUN))
+KEPT_FRAGMENTS, KEPT_BYTES = 1 << 20, 64
 
 
 class Fragments(dict):
@@ -35,9 +37,10 @@ class Fragments(dict):
 
     def __init__(self, merge):
         self._merge = merge
+        self.new: dict[bytes, tuple[int, ...]] = {}  # not checked yet
 
-    def __missing__(self, fragment: bytes) -> list[int]:
-        ids = self._merge(fragment.decode().replace(" ", SPACE))
+    def __missing__(self, fragment: bytes) -> tuple[int, ...]:
+        ids = self.new[fragment] = self._merge(fragment.decode().replace(" ", SPACE))
         if len(fragment) <= KEPT_BYTES:
             if len(self) >= KEPT_FRAGMENTS:
                 self.clear()
@@ -58,8 +61,8 @@ class PieceCoder:
         special = {i for i in ids if self._library.is_control(i) or self._library.is_unknown(i)}
         plain = [i for i in ids if i not in special and not self._library.is_byte(i)]
         self._known = {pieces[i]: (-self._library.get_score(i), i) for i in plain}
-        if len(self._bytes) != 256 or any(SPACE in piece.lstrip(SPACE) for piece in self._known) or \
-                any(self._library.is_unused(i) for i in ids) or self._library.Normalize("ﬁ  a ") != "▁ﬁ▁▁a▁":
+        uncut = all(len(FRAGMENT.findall(piece.replace(SPACE, " ").encode())) == 1 for piece in self._known)
+        if len(self._bytes) != 256 or not uncut or any(self._library.is_unused(i) for i in ids) or self._library.Normalize("ﬁ  a ") != "▁ﬁ▁▁a▁":
             raise ValueError(f"{path} is not a plain merge-type vocabulary with byte pieces")
         self._end = self._library.eos_id()
         self._fragments = Fragments(self.merge)
@@ -69,34 +72,33 @@ class PieceCoder:
         self._length = np.array([*map(len, listed), 0])
         self._start = np.cumsum(self._length) - self._length
 
-    def merge(self, text: str) -> list[int]:
+    def merge(self, text: str) -> tuple[int, ...]:
         """Ids of a text in which spaces are marks already, merged by the agenda."""
-        symbols, known = list(text), self._known
+        symbols, known, agenda = list(text), self._known, []
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        agenda = []
-
-        def note(left: int, right: int) -> None:
-            if left >= 0 and right < len(symbols) and (found := known.get(symbols[left] + symbols[right])):
-                heapq.heappush(agenda, (found[0], left, right, len(symbols[left]) + len(symbols[right])))
-
-        for left in range(len(symbols) - 1):
-            note(left, left + 1)
+        for left, pair in enumerate(map(str.__add__, symbols, symbols[1:])):
+            if pair in known:
+                agenda.append((known[pair][0], left, left + 1, pair))
+        heapq.heapify(agenda)
+        symbols.append("")  # ends the row of neighbours
         while agenda:
-            _, left, right, size = heapq.heappop(agenda)
-            if not symbols[left] or not symbols[right] or len(symbols[left]) + len(symbols[right]) != size:
+            _, left, right, piece = heapq.heappop(agenda)
+            if not symbols[left] or not symbols[right] or symbols[left] + symbols[right] != piece:
                 continue  # one of the two was merged with another neighbour
-            symbols[left] += symbols[right]
-            symbols[right] = ""
-            after[left] = after[right]
-            if after[left] < len(symbols):
-                before[after[left]] = left
-            note(before[left], left)
-            note(left, after[left])
+            symbols[left], symbols[right] = piece, ""
+            after[left] = following = after[right]
+            if symbols[following]:
+                before[following] = left
+                if (pair := piece + symbols[following]) in known:
+                    heapq.heappush(agenda, (known[pair][0], left, following, pair))
+            leading = before[left]
+            if leading >= 0 and (pair := symbols[leading] + piece) in known:
+                heapq.heappush(agenda, (known[pair][0], leading, left, pair))
         ids = []
         for symbol in filter(None, symbols):
             found = known.get(symbol)
             ids.extend([found[1]] if found else (self._bytes[byte] for byte in symbol.encode()))
-        return ids
+        return tuple(ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of every text and the end id; a null is the empty text."""
@@ -109,6 +111,7 @@ class PieceCoder:
                 text = whole[low:high].replace(SPACE.encode(), b" ")
                 fragments = FRAGMENT.findall(b" " + text) if text else ()
                 rows.append(np.fromiter(chain(chain.from_iterable(map(ids_of, fragments)), (self._end,)), np.int32))
+            self._check()
             bounds = np.append(0, np.cumsum([len(row) for row in rows]))
             parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(rows))))
         return pa.concat_arrays(parts)
@@ -127,15 +130,16 @@ class PieceCoder:
             texts.extend(whole[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:]))
         return pa.array(texts, pa.string())
 
-    def agrees(self, texts: pa.Array, ids: pa.Array, decoded: pa.Array) -> pa.Array:
-        """Whether the library gives the same ids and the same decoded text for each row."""
-        same = []
-        for low in range(0, len(texts), 64):
-            part = [text or "" for text in texts.slice(low, 64).to_pylist()]
-            expected = self._library.encode(part, add_eos=True, num_threads=1)
-            again = self._library.decode(expected, num_threads=1)
-            same.extend(a == b and c == d for a, b, c, d in zip(expected, ids.slice(low, 64).to_pylist(), again, decoded.slice(low, 64).to_pylist()))
-        return pa.array(same, pa.bool_())
+    def _check(self) -> None:
+        """Compares the fragments merged since the last check with the library, which puts a space before every text.
+
+        A line feed is never merged with anything, so one in front of a fragment keeps the two apart.
+        """
+        found, self._fragments.new = self._fragments.new, {}
+        texts = ["\n" + fragment.decode() for fragment in found]
+        for text, ids, expected in zip(texts, found.values(), self._library.encode(texts, num_threads=1)):
+            if list(ids) != expected[2:]:
+                raise ValueError(f"{text[1:]!r} has the ids {expected[2:]} in the sentencepiece library, not {ids}")
 
 
 @lru_cache(maxsize=2)
@@ -149,26 +153,22 @@ def model_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def piece_round_trip(text: Column, path: str, check: bool = True) -> Column:
-    """A struct of a text's token ids, ``ids``, what they decode to, ``text``, and whether the library agrees, ``agrees``.
+def piece_round_trip(text: Column, path: str) -> Column:
+    """A struct of a text's token ids, ``ids``, and of what they decode to, ``text``.
 
     Null is encoded as the empty text, which has only the end id.  The model file at ``path`` must be on every machine.
-    Without ``check`` the library isn't asked, which saves more than half of the time, and ``agrees`` is null.
     """
-    @F.arrow_udf(CODED)
+    @F.arrow_udf("ids array<int>, text string")
     def coded(texts: pa.Array) -> pa.Array:
-        one = coder(path)
-        ids = one.encode(texts)
-        decoded = one.decode(ids)
-        agrees = one.agrees(texts, ids, decoded) if check else pa.nulls(len(texts), pa.bool_())
-        return pa.StructArray.from_arrays([ids, decoded, agrees], ["ids", "text", "agrees"])
+        ids = coder(path).encode(texts)
+        return pa.StructArray.from_arrays([ids, coder(path).decode(ids)], ["ids", "text"])
 
     return coded(text.cast("string"))
 
 
 def document_pieces(spark, data_dir: str) -> DataFrame:
-    """Every document encoded and decoded: number of ids, digests of ids and decoded text, and whether the library agrees."""
+    """Every document encoded and decoded: number of ids, and digests of the ids and of the decoded text."""
     coded = table(spark, data_dir, "documents").select("doc_id", piece_round_trip(F.col("text"), model_file()).alias("coded"))
     return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(" ", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
-                        F.sha2("coded.text", 256).alias("decoded_sha256"), F.col("coded.agrees").alias("library_agrees"))
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))

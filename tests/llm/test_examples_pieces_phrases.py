@@ -60,9 +60,7 @@ def test_sentence_pieces_match_the_library(spark):
     found = docs.select("text", sentence_pieces.piece_round_trip(F.col("text"), path).alias("coded")).collect()
     for text, coded in found:
         ids = library.encode(text or "", add_eos=True)
-        assert list(coded.ids) == ids and coded.text == library.decode(ids) and coded.agrees
-    unchecked = docs.limit(3).select(sentence_pieces.piece_round_trip(F.col("text"), path, check=False).alias("coded")).collect()
-    assert [row.coded.agrees for row in unchecked] == [None] * 3
+        assert list(coded.ids) == ids and coded.text == library.decode(ids)
     assert frame(spark, []).select(sentence_pieces.piece_round_trip(F.col("text"), path)).count() == 0
 
 
@@ -72,6 +70,13 @@ def test_decoding_skips_unknown_ids():
     assert coder.decode(pa.array([[*ids, 10**6, -1], None, []], pa.list_(pa.int32()))).to_pylist() == ["some words", "", ""]
 
 
+def test_ids_that_differ_from_the_library_are_an_error(monkeypatch):
+    coder = sentence_pieces.PieceCoder(sentence_pieces.model_file())
+    monkeypatch.setattr(coder._fragments, "_merge", lambda text: (5,))
+    with pytest.raises(ValueError, match="sentencepiece library"):
+        coder.encode(pa.array(["some words"]))
+
+
 def expected_collocations(rows, least, top):
     counts, total = Counter(), Counter()
     for lang, text in rows:
