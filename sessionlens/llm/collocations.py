@@ -5,7 +5,7 @@ proposals and their negative border: every phrase whose shorter parts were all p
 out to be frequent, longer phrases that hold it were not counted yet; another pass counts just those, until no pass finds
 anything new.  A last pass reads the words of the frequent phrases and counts them exactly.
 
-The passes before it count 64-bit keys, so little is shuffled.  Two phrases with one key can only make a rare phrase look
+The passes before it count 64-bit keys, which are shuffled as sorted arrays.  Two phrases with one key can only make a rare phrase look
 frequent, which the last pass corrects.  What was proposed is kept in a Bloom filter of bounded size; a fuller filter lets
 more phrases be counted and changes no result.
 """
@@ -30,6 +30,8 @@ SAMPLED_SHARE, SAMPLED_COUNT = 0.125, 2
 #: A filter has a 64-bit word for every two keys, and 32 MB at most; each key sets three bits of one word.
 KEYS_PER_WORD, MOST_FILTER_WORDS = 2, 1 << 22
 CHUNK_BYTES = 4 << 20
+#: Text whose phrase keys meet in one group; keys are counted in groups of neighbouring values.
+GROUP_BYTES = 8 << 20
 
 _ENDS_PIECE = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _GAP = _ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09])
@@ -95,7 +97,21 @@ def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, pa.
             yield Phrases(data, offsets, groups), groups
 
 
-def frequent_keys(texts: DataFrame, bits: np.ndarray | None, counted: np.ndarray | None, min_count: int, name: str) -> DataFrame:
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each range of an array."""
+    offsets = pa.array(bounds * values.itemsize, pa.int64())
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())]).cast(pa.binary())
+
+
+def _in_groups(keys: np.ndarray, n: np.ndarray, groups_log2: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, cut where the leading bits of the keys change."""
+    group = (keys >> np.uint64(1) >> np.uint64(63 - groups_log2)).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(keys) else np.zeros(0, np.int64)
+    bounds = np.append(starts, len(keys))
+    return pa.RecordBatch.from_arrays([pa.array(group[starts]), _packed(keys, bounds), _packed(n.astype(np.int64), bounds)], ["part", "keys", "n"])
+
+
+def frequent_keys(texts: DataFrame, bits: np.ndarray | None, counted: np.ndarray | None, min_count: int, groups_log2: int, name: str) -> DataFrame:
     """Keys of at least ``min_count`` occurrences among what ``bits`` makes countable and ``counted`` did not.
 
     Without ``bits``, all phrases shorter than the longest are counted.
@@ -108,11 +124,19 @@ def frequent_keys(texts: DataFrame, bits: np.ndarray | None, counted: np.ndarray
             wanted = phrases.countable(now.value) if now else phrases.whole[:-1]
             if before:
                 wanted = [new & ~old for new, old in zip(wanted, phrases.countable(before.value))]
-            keys, n = np.unique(np.concatenate([one[chosen] for one, chosen in zip(phrases.keys, wanted)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
-
-    counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    found = staged(counts.filter(F.col("n") >= min_count).select("key"), name)
+            keys = np.concatenate([one[chosen] for one, chosen in zip(phrases.keys, wanted)])
+            yield _in_groups(*np.unique(keys, return_counts=True), groups_log2)
+
+    def merge(rows: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("keys", np.uint64), ("n", np.int64)))
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        frequent = np.add.reduceat(n, first) >= min_count
+        return pa.table({"key": keys[first[frequent]].view(np.int64)})
+
+    parts = texts.mapInArrow(count, "part long, keys binary, n binary")
+    found = staged(parts.groupBy("part").applyInArrow(merge, "key long"), name)
     for one in filter(None, (now, before)):
         one.destroy()
     return found
@@ -158,10 +182,12 @@ def frequent_phrases(docs: DataFrame, group_column: str = "lang", text_column: s
     """
     texts = docs.select(F.coalesce(quoted(group_column).cast("string"), F.lit(no_group)).alias("group"),
                         F.coalesce(quoted(text_column).cast("string"), F.lit("")).alias("text"))
-    sampled = frequent_keys(texts.sample(sampled_share, seed=7), None, None, SAMPLED_COUNT, "sampled-phrases")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups_log2 = (size // GROUP_BYTES).bit_length()
+    sampled = frequent_keys(texts.sample(sampled_share, seed=7), None, None, SAMPLED_COUNT, groups_log2, "sampled-phrases")
     bits, counted, found = with_keys(empty_filter(sampled), sampled), None, None
     while True:
-        new = frequent_keys(texts, bits, counted, min_count, "frequent-phrases")
+        new = frequent_keys(texts, bits, counted, min_count, groups_log2, "frequent-phrases")
         found = new if found is None else found.unionByName(new)
         grown = with_keys(bits, new.filter(F.col("key").bitwiseAND(F.lit(3)) < LONGEST))
         if (grown == bits).all():
