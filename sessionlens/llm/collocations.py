@@ -29,9 +29,11 @@ MIN_COUNT, TOP = 10, 2000
 SAMPLED_SHARE, SAMPLED_COUNT = 0.125, 2
 #: A filter has a 64-bit word for every two keys, and 32 MB at most; each key sets three bits of one word.
 KEYS_PER_WORD, MOST_FILTER_WORDS = 2, 1 << 22
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2_000_000
 #: Text whose phrase keys meet in one group; keys are counted in groups of neighbouring values.
 GROUP_BYTES = 8 << 20
+#: Counted phrases that a task gathers before it merges equal ones.
+HELD_PHRASES = 400_000
 
 _ENDS_PIECE = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\v\f\r"])
 _GAP = _ENDS_PIECE | np.isin(np.arange(256), [0x20, 0x09])
@@ -145,8 +147,25 @@ def frequent_keys(texts: DataFrame, bits: np.ndarray | None, counted: np.ndarray
 def phrase_counts(texts: DataFrame, bits: np.ndarray, min_count: int) -> DataFrame:
     """``(group, phrase, words, n)`` of the frequent phrases in the filter, and a row without phrase for all words of each group."""
     wanted = texts.sparkSession.sparkContext.broadcast(bits)
+    names_of = ["group", "phrase", "words", "n"]
+
+    def merged(parts: list[pa.RecordBatch]) -> pa.Table:
+        counts = pa.Table.from_batches(parts).group_by(names_of[:3], use_threads=False).aggregate([("n", "sum")])
+        return counts.rename_columns(names_of).combine_chunks()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for part in found_in(batches):
+            held.append(part)
+            if sum(map(len, held)) > HELD_PHRASES:
+                held = merged(held).to_batches()
+                if sum(map(len, held)) > HELD_PHRASES // 2:
+                    yield from held
+                    held = []
+        if held:
+            yield from merged(held).to_batches()
+
+    def found_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases, groups in _in_chunks(batches):
             names, whole, totals = groups.to_pylist(), phrases.data.tobytes(), Counter()
             for name, n in zip(names, np.bincount(phrases.rows, minlength=len(names)).tolist()):
@@ -163,7 +182,7 @@ def phrase_counts(texts: DataFrame, bits: np.ndarray, min_count: int) -> DataFra
                 size.extend([words_in] * len(first))
                 count.extend(n.tolist())
             yield pa.RecordBatch.from_arrays([pa.array(group, pa.string()), pa.array(text, pa.binary()).cast(pa.string()),
-                                              pa.array(size, pa.int32()), pa.array(count, pa.int64())], ["group", "phrase", "words", "n"])
+                                              pa.array(size, pa.int32()), pa.array(count, pa.int64())], names_of)
 
     found = texts.mapInArrow(read, "group string, phrase string, words int, n long")
     counts = found.groupBy("group", "phrase", "words").agg(F.sum("n").alias("n"))
