@@ -29,7 +29,6 @@ MIN_COUNT, TOP = 10, 2000
 SAMPLED_SHARE, SAMPLED_COUNT = 0.125, 2
 #: A filter has a 64-bit word for every two keys, and 32 MB at most; each key sets three bits of one word.
 KEYS_PER_WORD, MOST_FILTER_WORDS = 2, 1 << 22
-CHUNK_BYTES = 2_000_000
 #: Text whose phrase keys meet in one group; keys are counted in groups of neighbouring values.
 GROUP_BYTES = 8 << 20
 #: Counted phrases that a task gathers before it merges equal ones.
@@ -94,7 +93,7 @@ class Phrases:
 
 def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Phrases, pa.Array]]:
     for batch in batches:
-        for low, high, data, offsets in chunks(batch.column(1), CHUNK_BYTES):
+        for low, high, data, offsets in chunks(batch.column(1)):
             groups = batch.column(0).slice(low, high - low)
             yield Phrases(data, offsets, groups), groups
 
