@@ -55,40 +55,6 @@ def global_row_number(df: DataFrame, order: list[Column], bucket_key: Column,
         .withColumn(name, F.col(name).cast("bigint"))
 
 
-def misra_gries(df: DataFrame, item_col: str, k: int) -> DataFrame:
-    """Mergeable frequent-items summary (Misra-Gries) of ``item_col`` with ``k`` counters.
-
-    Each partition reduces its own items to at most ``k`` counters; the
-    summaries are summed per item and reduced again.  Estimates never exceed
-    the true count and undercount by at most n/(k+1).  Returns (item, estimate).
-    """
-    import pandas as pd
-
-    def reduce_counts(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        kth = counts.nlargest(k + 1).iloc[-1]
-        reduced = counts - kth
-        return reduced[reduced > 0]
-
-    def local_summary(batches):
-        totals = None
-        for pdf in batches:
-            vc = pdf[item_col].value_counts(dropna=False)
-            totals = vc if totals is None else totals.add(vc, fill_value=0)
-            totals = reduce_counts(totals)
-        if totals is not None and len(totals):
-            yield pd.DataFrame({"item": totals.index.astype(object), "estimate": totals.values.astype("int64")})
-
-    partial = df.select(F.col(item_col)).mapInPandas(local_summary, "item string, estimate bigint")
-    merged = partial.groupBy("item").agg(F.sum("estimate").alias("estimate"))
-    kth = merged.orderBy(F.desc("estimate")).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("m"), F.min("estimate").alias("kth"))
-    return merged.crossJoin(F.broadcast(kth)).select(
-        "item", (F.col("estimate") - F.when(F.col("m") > k, F.col("kth")).otherwise(F.lit(0))).alias("estimate")
-    ).filter(F.col("estimate") > 0)
-
-
 def count_below(values: DataFrame, keys: list[str], value: str = "x", n_buckets: int = 64) -> DataFrame:
     """For every distinct ``value`` per key group: how many rows of the group are strictly smaller.
 
@@ -110,3 +76,22 @@ def count_below(values: DataFrame, keys: list[str], value: str = "x", n_buckets:
     return bucketed.join(offsets, keys + ["_b"]).select(
         *keys, value, (F.coalesce(F.sum("_cnt").over(within), F.lit(0)) + F.col("_off")).cast("bigint").alias("below"),
         F.col("n").cast("bigint").alias("n"))
+
+
+def exact_percentiles(values: DataFrame, keys: list[str], value: str, probabilities: list[float], name: str = "percentiles") -> DataFrame:
+    """``(keys..., name)``: interpolated percentiles of each key group as an array, equal to Spark's ``percentile``.
+
+    ``percentile`` gathers all distinct values of a group in one task; this reads them off exact ranks instead, for
+    measures that have about as many values as rows.  Nulls are left out.  Without keys there is one row, null without values.
+    """
+    if not keys:
+        return exact_percentiles(values.withColumn("_all", F.lit(1)), ["_all"], value, probabilities, name).agg(F.max(name).alias(name))
+    ranks = count_below(values.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("x")), keys)
+    at = [(F.col("n") - 1) * F.lit(float(p)) for p in probabilities]
+    # The value at position r is the largest one with at most r smaller ones.
+    ends = [[F.max(F.when(F.col("below") <= end(place), F.col("x"))) for end in (F.floor, F.ceil)] for place in at]
+    found = ranks.groupBy(*keys, "n").agg(*(end.alias(f"_{i}_{side}") for i, pair in enumerate(ends) for side, end in enumerate(pair)))
+    low, high = (lambda i: F.col(f"_{i}_0")), (lambda i: F.col(f"_{i}_1"))
+    between = [F.when(low(i) == high(i), low(i)).otherwise((F.ceil(place) - place) * low(i) + (place - F.floor(place)) * high(i))
+               for i, place in enumerate(at)]
+    return found.select(*keys, F.array(*between).alias(name))

@@ -40,6 +40,14 @@ class GammaGamma:
     neg_log_likelihood: float | None
 
 
+#: Parameters outside these bounds overflow the likelihood; a search never needs to go there.
+LOG_RANGE = 60.0
+
+
+def _out_of_range(theta) -> bool:
+    return not np.all(np.abs(theta) < LOG_RANGE)
+
+
 def _x_counts(weighted: DataFrame) -> list[tuple[int, float]]:
     """(x, buyers) pairs from a weighted table: one per distinct repeat count (at most one per day)."""
     return [(int(r[0]), float(r[1])) for r in weighted.groupBy("x").agg(F.sum("w")).collect()]
@@ -88,6 +96,8 @@ def bgnbd_objective(scaled: DataFrame, xs: list[tuple[int, float]], n: float, pe
         ).first()
 
     def objective(theta):
+        if _out_of_range(theta):
+            return math.inf, np.zeros(4)
         r, alpha, a, b = np.exp(theta)
         t = data_terms(r, alpha, a, b)
         ll = t["d"] + n * r * math.log(alpha)
@@ -111,7 +121,7 @@ def fit_gamma_gamma(summary: DataFrame, penalty: float = PENALTY) -> GammaGamma:
         .cache()
     const = rows.agg(F.sum("w").alias("n"), F.expr("sum(w * x * ln(m))").alias("xlnm"),
                      F.expr("sum(w * ln(m))").alias("lnm"), F.expr("sum(w * x * ln(x))").alias("xlnx"),
-                     F.expr("sum(w * x)").alias("sx")).first()
+                     F.expr("sum(w * m)").alias("m")).first()
     n = float(const["n"] or 0)
     if n == 0:
         rows.unpersist()
@@ -119,6 +129,8 @@ def fit_gamma_gamma(summary: DataFrame, penalty: float = PENALTY) -> GammaGamma:
     xs = _x_counts(rows)
 
     def objective(theta):
+        if _out_of_range(theta):
+            return math.inf, np.zeros(3)
         p, q, v = np.exp(theta)
         t = rows.agg(F.expr(f"sum(w * x * ln(x * m + {v}))").alias("s1"),
                      F.expr(f"sum(w * ln(x * m + {v}))").alias("s2"),
@@ -135,7 +147,8 @@ def fit_gamma_gamma(summary: DataFrame, penalty: float = PENALTY) -> GammaGamma:
         f = -ll / n + penalty * float(theta @ theta)
         return f, -(g * np.exp(theta)) / n + 2 * penalty * theta
 
-    theta, _ = bfgs(objective, np.zeros(3))
+    # Spend may be in cents or in millionths: v starts at its scale.
+    theta, _ = bfgs(objective, np.array([0.0, 0.0, math.log(const["m"] / n)]))
     p, q, v = np.exp(theta)
     f, _ = objective(theta)
     rows.unpersist()

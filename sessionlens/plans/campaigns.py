@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionlens.functions.parsing import parse_nested_sql
+from sessionlens.functions.stats import exact_percentiles
 from sessionlens.operators import funnel as FN
 from sessionlens.operators import sessions as S
 from sessionlens.plans import duckdb_sql
@@ -82,9 +83,11 @@ def segment_aov_of(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("visitors"), F.coalesce(F.sum("rev"), F.lit(0)).alias("revenue_micros"),
         F.coalesce(F.sum("tx"), F.lit(0)).alias("transactions"),
         F.count_if(F.col("bought") == 1).alias("buyers"))
-    unit = sessions.filter("revenue_micros > 0 AND transactions > 0").agg(
-        F.percentile(F.col("revenue_micros") / F.col("transactions"), 0.5).alias("med_order")).selectExpr(
-        f"CASE WHEN med_order > 10000 THEN {MICROS_PER_DOLLAR}D ELSE 1D END AS divisor")
+    # Members decide whether money is in micros, each counted once.
+    orders = per_visitor.filter("tx > 0").join(members.select("fullVisitorId").distinct(), "fullVisitorId", "left_semi")
+    median = exact_percentiles(orders.select((F.col("rev") / F.col("tx")).alias("order_value")), [], "order_value", [0.5])
+    unit = median.selectExpr(
+        f"CASE WHEN percentiles[0] > 10000 THEN {MICROS_PER_DOLLAR}D ELSE 1D END AS divisor")
     with_aov = per_segment.crossJoin(F.broadcast(unit)).withColumn(
         "raw_aov", F.expr("CASE WHEN transactions = 0 THEN NULL ELSE revenue_micros / divisor / transactions END"))
     assumptions = _assumption_match(with_aov, read_table(spark, data_dir, "segment_assumptions"))
@@ -350,8 +353,8 @@ pv AS (SELECT fullVisitorId, sum(revenue_micros) AS rev, sum(transactions) AS tx
 seg AS (SELECT segment, count(*) AS visitors, coalesce(sum(rev), 0) AS revenue_micros,
                coalesce(sum(tx), 0) AS transactions, count(*) FILTER (WHERE bought = 1) AS buyers
         FROM members LEFT JOIN pv USING (fullVisitorId) GROUP BY segment),
-unit AS (SELECT CASE WHEN quantile_cont(revenue_micros / transactions, 0.5) > 10000 THEN 1000000.0 ELSE 1.0 END
-                AS divisor FROM clean WHERE revenue_micros > 0 AND transactions > 0),
+unit AS (SELECT CASE WHEN quantile_cont(rev / tx, 0.5) > 10000 THEN 1000000.0 ELSE 1.0 END AS divisor
+         FROM pv WHERE tx > 0 AND fullVisitorId IN (SELECT fullVisitorId FROM members)),
 raw AS (SELECT seg.*, CASE WHEN transactions = 0 THEN NULL ELSE revenue_micros / divisor / transactions END AS raw_aov
         FROM seg, unit),
 assume AS (SELECT s.segment, arg_min(a, (a.keyword IS NULL, a.rule_order)) AS a

@@ -22,7 +22,7 @@ CLEAN_VERSION = 1
 CLEAN_NAMES = [c for c, _ in S.CLEAN_COLUMNS]
 
 
-def raw_sessions(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def raw_sessions(spark: SparkSession, data_dir: str, spread: bool = False, table: str = "web_sessions") -> DataFrame:
     """Raw export rows, spread over all cores when the files give fewer splits than cores.
 
     Parsing hit lists is CPU-heavy; a small export stored as one row group
@@ -30,7 +30,7 @@ def raw_sessions(spark: SparkSession, data_dir: str, spread: bool = False) -> Da
     splits and are left as they are (no shuffle).  Only worth it when the hit
     lists are parsed (``spread=True``).
     """
-    raw = read_table(spark, data_dir, "web_sessions")
+    raw = read_table(spark, data_dir, table)
     cores = spark.sparkContext.defaultParallelism
     if spread and raw.rdd.getNumPartitions() < cores:
         raw = raw.repartition(cores)
@@ -46,13 +46,13 @@ def parsed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.clean_sessions(raw_sessions(spark, data_dir), source_rules(spark, data_dir))
 
 
-def write_clean_sessions(spark: SparkSession, data_dir: str, path: str) -> dict:
+def write_clean_sessions(spark: SparkSession, data_dir: str, path: str, table: str = "web_sessions") -> dict:
     """Parse, clean and write the session table partitioned by month; return parse counts.
 
     Unparseable values are counted with an ``Observation`` during the write,
     so the raw text is parsed exactly once.
     """
-    flat = S.flatten_sessions(raw_sessions(spark, data_dir))
+    flat = S.flatten_sessions(raw_sessions(spark, data_dir, table=table))
     obs = Observation("parse_failures")
     bad_cols = ("device", "geoNetwork", "totals", "trafficSource")
     observed = flat.observe(obs, F.count(F.lit(1)).alias("rows"),
@@ -70,10 +70,10 @@ def write_clean_sessions(spark: SparkSession, data_dir: str, path: str) -> dict:
     return counts
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sessions of ``data_dir``, read from the table that the first job to need them writes."""
-    path = saved_once(spark, data_dir, SESSION_INPUTS, f"clean-sessions-v{CLEAN_VERSION}",
-                      lambda folder: write_clean_sessions(spark, data_dir, folder))
+def clean(spark: SparkSession, data_dir: str, table: str = "web_sessions") -> DataFrame:
+    """Clean sessions of one export of ``data_dir``, read from the table that the first job to need them writes."""
+    path = saved_once(spark, data_dir, (table, "source_families"), f"clean-{table}-v{CLEAN_VERSION}",
+                      lambda folder: write_clean_sessions(spark, data_dir, folder, table))
     return spark.read.schema(", ".join(f"{c} {t}" for c, t in S.CLEAN_COLUMNS)).parquet(path).select(*CLEAN_NAMES)
 
 

@@ -24,6 +24,7 @@ from pyspark.ml.regression import GBTRegressor, IsotonicRegression, IsotonicRegr
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.stats import exact_percentiles
 from sessionlens.operators import encoding as EN
 from sessionlens.operators.folds import FoldSpec, assign_windows
 from sessionlens.operators.lifetime_value import BgNbd, GammaGamma, fit_bgnbd, fit_gamma_gamma
@@ -369,13 +370,13 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_log_revenue AS y", "e_revenue AS p", "abs(target_log_revenue - e_revenue) AS ae")
     return rows.agg(
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg((F.col("y") - F.col("p")) ** 2)).alias("rmse"),
-        F.avg("ae").alias("mae"), F.percentile("ae", 0.5).alias("median_abs_error"),
+        F.avg("ae").alias("mae"),
         F.sum((F.col("y") - F.col("p")) ** 2).alias("sse"), F.var_pop("y").alias("vy"),
         F.sqrt(F.avg((F.expm1("y") - F.expm1("p")) ** 2)).alias("rmse_money"),
         F.avg(F.abs(F.expm1("y") - F.expm1("p"))).alias("mae_money"),
         F.sqrt(F.avg(F.col("y") ** 2)).alias("baseline_rmse"), F.avg("y").alias("mean_y"),
-        F.avg("p").alias("mean_prediction")).selectExpr(
-        "CAST(n AS BIGINT) AS n", "rmse", "mae", "median_abs_error",
+        F.avg("p").alias("mean_prediction")).crossJoin(F.broadcast(exact_percentiles(rows, [], "ae", [0.5]))).selectExpr(
+        "CAST(n AS BIGINT) AS n", "rmse", "mae", "percentiles[0] AS median_abs_error",
         "CASE WHEN vy * n > 0 THEN 1 - sse / (vy * n) END AS r2", "rmse_money", "mae_money", "baseline_rmse",
         "mean_y", "mean_prediction")
 
@@ -500,12 +501,12 @@ def clv_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     per = rows.groupBy("segment").agg(
         F.count(F.lit(1)).alias("visitors"), F.avg("p_buy").alias("mean_p_buy"),
         F.sum("expected_revenue_dollars").alias("total_value"), F.avg("expected_revenue_dollars").alias("mean_value"),
-        F.percentile("expected_revenue_dollars", 0.5).alias("median_value"),
         F.avg((F.col("visitor_type") == "New").cast("double")).alias("new_share"),
         F.avg(F.col("has_purchased").cast("double")).alias("purchased_share"),
         F.avg(F.coalesce(F.col("hibernating"), F.lit(False)).cast("double")).alias("hibernating_share"))
     total = per.agg(F.sum("total_value").alias("all_value"))
-    return per.crossJoin(F.broadcast(total)).selectExpr(
+    medians = exact_percentiles(rows, ["segment"], "expected_revenue_dollars", [0.5]).selectExpr("segment", "percentiles[0] AS median_value")
+    return per.join(F.broadcast(medians), "segment", "left").crossJoin(F.broadcast(total)).selectExpr(
         "segment", "CAST(visitors AS BIGINT) AS visitors", "mean_p_buy", "total_value", "mean_value", "median_value",
         "CASE WHEN all_value <> 0 THEN total_value / all_value END AS value_share", "new_share", "purchased_share",
         "hibernating_share")

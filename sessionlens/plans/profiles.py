@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionlens.functions.stats import global_running_sums, misra_gries, sample_skewness
+from sessionlens.functions.stats import exact_percentiles, global_running_sums, sample_skewness
 from sessionlens.operators import sessions as S
 from sessionlens.plans.common import CLEAN_NAMES, clean, raw_sessions, source_rules
 from sessionlens.plans import duckdb_sql
@@ -97,18 +97,16 @@ def revenue_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     flat = S.flatten_sessions(raw_sessions(spark, data_dir))
     a = F.coalesce(F.col("revenue_micros"), F.lit(0))
     b = F.coalesce(F.col("total_revenue_micros"), F.lit(0))
-    ratio = F.when(a > 0, b / a)
+    ratios = exact_percentiles(flat.select(F.when(a > 0, b / a).alias("ratio")), [], "ratio", [0.5, 0.9])
     return flat.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(a != b).alias("mismatches"),
         F.max(F.abs(a - b)).alias("max_gap"),
         F.count_if((a > 0) != (b > 0)).alias("sign_disagree"),
-        F.percentile(ratio, 0.5).alias("ratio_median"),
-        F.percentile(ratio, 0.9).alias("ratio_p90"),
-    ).select(F.col("rows").cast("bigint"), F.col("mismatches").cast("bigint"),
+    ).crossJoin(F.broadcast(ratios)).select(F.col("rows").cast("bigint"), F.col("mismatches").cast("bigint"),
              (F.col("mismatches") / F.col("rows")).alias("mismatch_rate"),
              F.col("max_gap").cast("bigint"), F.col("sign_disagree").cast("bigint"),
-             "ratio_median", "ratio_p90")
+             F.col("percentiles")[0].alias("ratio_median"), F.col("percentiles")[1].alias("ratio_p90"))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,20 +325,16 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
                 F.col("n").cast("bigint"))
 
 
-def approx_top_sources(spark: SparkSession, data_dir: str, min_share: float = 0.01,
-                       slack: float = 0.005) -> DataFrame:
-    """Heavy traffic sources from a mergeable frequent-items summary, no exact group-by on sources.
+def approx_top_sources(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Traffic sources with at least ``min_share`` of all sessions.
 
-    With k counters the estimate undercounts by at most n/(k+1); k is chosen so
-    that bound is below ``slack`` x n, and sources whose estimate reaches
-    ``min_share - slack`` of all sessions are returned.
+    A frequent-items sketch names the candidates, twice as many as can reach the share; only those are counted.
     """
-    table = clean(spark, data_dir).select("source")
-    k = int(1 / slack) + 1
-    summary = misra_gries(table, "source", k)
-    n = table.agg(F.count(F.lit(1)).alias("n"))
-    return summary.crossJoin(F.broadcast(n)).filter(F.col("estimate") >= (min_share - slack) * F.col("n")) \
-        .select(F.col("item").alias("source"), F.col("estimate").cast("bigint").alias("sessions_est"))
+    sources = clean(spark, data_dir).select("source")
+    most = int(2 / min_share)
+    named = sources.agg(F.expr(f"approx_top_k(source, {most}, {100 * most})").alias("top")).select(F.explode("top.item").alias("source"))
+    counts = sources.join(F.broadcast(named), "source", "left_semi").groupBy("source").agg(F.count(F.lit(1)).alias("sessions_est"))
+    return counts.crossJoin(F.broadcast(sources.agg(F.count(F.lit(1)).alias("n")))).filter(F.col("sessions_est") >= min_share * F.col("n")).drop("n")
 
 
 # The same results stated in DuckDB SQL, used by the tests.

@@ -8,18 +8,26 @@ cluster medians -> ordered naming rules -> playbook.
 
 from __future__ import annotations
 
+import json
+from datetime import date, timedelta
+
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sessionlens.functions.stats import exact_percentiles
 from sessionlens.operators import clustering, scoring
 from sessionlens.plans import duckdb_sql
-from sessionlens.plans.common import clean
+from sessionlens.plans.common import SESSION_INPUTS, clean
 from sessionlens.session import materialize, new_output_path
+from sessionlens.sources.saved import saved_once
 from sessionlens.sources.sinks import export_csv
 from sessionlens.sources.tables import read_table
 from sessionlens.plans.modeling import VELOCITY_COLUMNS, diversity_of, velocity_exprs
 
+# Raised whenever profiles, scores or clustering change, so an older segmentation is not read.
+SEGMENT_VERSION = 1
 PROFILE_COLUMNS = ["fullVisitorId", "R", "F", "M", "L", "D", "E", "bounce_rate", "quality_mean", "quality_max",
                    "funnel_depth", "pct_weekend", "pct_evening", "vel_sessions", "vel_pageviews", "vel_hits",
                    "hibernating", "is_buyer"]
@@ -27,8 +35,17 @@ PROFILE_COLUMNS = ["fullVisitorId", "R", "F", "M", "L", "D", "E", "bounce_rate",
 
 def profile_of(sessions: DataFrame) -> DataFrame:
     """Whole-history behaviour profile per visitor (rows with a null session date ignored)."""
+    return profile_and_threshold(sessions)[0]
+
+
+def profile_and_threshold(sessions: DataFrame, end_date: date | None = None, threshold: float | None = None) -> tuple[DataFrame, float | None]:
+    """The profile and the days of silence after which its visitors count as hibernating.
+
+    Recency counts back from ``end_date``, by default the day after the last session.  A saved hibernation ``threshold``
+    takes the place of the one that these visitors give.
+    """
     dated = sessions.filter("session_date IS NOT NULL")
-    end = dated.agg(F.date_add(F.max("session_date"), 1).alias("end_date"))
+    end = dated.agg(F.coalesce(F.lit(end_date).cast("date"), F.date_add(F.max("session_date"), 1)).alias("end_date"))
     rows = dated.crossJoin(F.broadcast(end))
     per_visitor = rows.groupBy("fullVisitorId", "end_date").agg(
         F.max("session_date").alias("last_date"), F.min("session_date").alias("first_date"),
@@ -45,13 +62,22 @@ def profile_of(sessions: DataFrame) -> DataFrame:
         "quality_mean", "CAST(quality_max AS BIGINT) AS quality_max", "funnel_depth", "pct_weekend",
         "pct_evening", *VELOCITY_COLUMNS,
         "CASE WHEN F > 1 THEN datediff(last_date, first_date) / (F - 1) END AS mean_gap")
-    stats = base.agg(F.count("mean_gap").alias("n_gap"), F.avg("mean_gap").alias("m"),
-                     F.stddev_samp("mean_gap").alias("s"), F.percentile("R", 0.9).alias("p90")).selectExpr(
-        "CASE WHEN n_gap >= 2 THEN m + 2 * s ELSE p90 END AS threshold")
+    if threshold is None:
+        base = materialize(base)
+        threshold = silence_threshold(base)
     diversity = diversity_of(sessions).select("fullVisitorId", F.col("diversity_score").alias("D"))
-    return base.crossJoin(F.broadcast(stats)).join(diversity, "fullVisitorId", "left").selectExpr(
+    return base.join(diversity, "fullVisitorId", "left").select(
         *[c for c in PROFILE_COLUMNS if c not in ("hibernating", "is_buyer")],
-        "R > threshold AS hibernating", "M > 0 AS is_buyer")
+        (F.col("R") > F.lit(threshold).cast("double")).alias("hibernating"), (F.col("M") > 0).alias("is_buyer")), threshold
+
+
+def silence_threshold(visitors: DataFrame) -> float | None:
+    """Days of silence after which a visitor hibernates: mean and two deviations of the gaps between visits.
+
+    With fewer than two gaps it is the 90th percentile of ``R``.  ``R`` has few values, so its percentile needs little memory.
+    """
+    return visitors.agg(F.when(F.count("mean_gap") >= 2, F.avg("mean_gap") + 2 * F.stddev_samp("mean_gap"))
+                        .otherwise(F.percentile("R", 0.9))).first()[0]
 
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +87,11 @@ def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer: purchase sessions, first/last purchase, revenue, gap between the two latest purchase dates."""
-    buys = clean(spark, data_dir).filter("revenue_micros > 0 AND session_date IS NOT NULL")
+    return purchases_of(clean(spark, data_dir))
+
+
+def purchases_of(sessions: DataFrame) -> DataFrame:
+    buys = sessions.filter("revenue_micros > 0 AND session_date IS NOT NULL")
     per_buyer = buys.groupBy("fullVisitorId").agg(
         F.count_distinct("visitId").alias("purchase_sessions"), F.min("session_date").alias("first_purchase"),
         F.max("session_date").alias("last_purchase"), F.sum("revenue_micros").alias("purchase_revenue"),
@@ -78,11 +108,12 @@ def purchase_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers against non-buyers: count, share, revenue and mean recency, frequency and engagement."""
-    profile = customer_profile(spark, data_dir)
-    grouped = profile.groupBy(F.when(F.col("is_buyer"), "buyer").otherwise("non_buyer").alias("group")).agg(
+    profile = materialize(customer_profile(spark, data_dir))
+    profile = profile.withColumn("group", scoring.group_of_visitor())
+    medians = exact_percentiles(profile, ["group"], "M", [0.5]).selectExpr("`group`", "percentiles[0] AS revenue_median")
+    grouped = profile.groupBy("group").agg(
         F.count(F.lit(1)).alias("visitors"), F.sum("M").alias("revenue_sum"), F.avg("M").alias("revenue_mean"),
-        F.percentile(F.col("M").cast("double"), 0.5).alias("revenue_median"), F.avg("R").alias("mean_R"),
-        F.avg("F").alias("mean_F"), F.avg("E").alias("mean_E"))
+        F.avg("R").alias("mean_R"), F.avg("F").alias("mean_F"), F.avg("E").alias("mean_E")).join(F.broadcast(medians), "group")
     total = profile.agg(F.count(F.lit(1)).alias("all_visitors"))
     return grouped.crossJoin(F.broadcast(total)).selectExpr(
         "`group`", "CAST(visitors AS BIGINT) AS visitors", "visitors / all_visitors AS share",
@@ -127,36 +158,105 @@ def score_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_screen_of(visitor_scores(spark, data_dir))
 
 
-def kmeans_of(scores: DataFrame, save_path: str | None = None) -> DataFrame:
-    """Cluster buyers (k=3) and non-buyers (k=5) on unscaled scores; returns visitor, group, cluster."""
-    spark = scores.sparkSession
-    labelled, centers = [], []
-    for group, (features, k) in clustering.GROUP_SETUP.items():
-        members = scores.filter(F.col("is_buyer") if group == "buyer" else ~F.col("is_buyer"))
-        points = clustering.impute_median(members, features)
-        vectors = clustering.weighted_vectors(points, features)
-        n_vectors = vectors.count()
-        if n_vectors == 0:
-            continue
-        model = clustering.fit_kmeans(vectors, min(k, n_vectors))
-        labelled.append(clustering.label_points(points, model, features)
-                        .select("fullVisitorId", F.lit(group).alias("group"), F.col("cluster").cast("int")))
-        centers.append(clustering.centers_frame(spark, model, features, group))
-        if save_path:
-            model.write().overwrite().save(f"{save_path}/{group}_model")
-    if save_path and centers:
-        for c in centers:
-            c.write.mode("append").json(f"{save_path}/centroids")
-    out = labelled[0]
-    for extra in labelled[1:]:
-        out = out.unionByName(extra)
-    return out
+def members_of(scores: DataFrame, group: str) -> DataFrame:
+    return scores.filter(F.col("is_buyer") if group == "buyer" else ~F.col("is_buyer"))
+
+
+def fit_segments(scores: DataFrame) -> dict[str, list[list[float]]]:
+    """Centroids of buyers (3) and non-buyers (5) on their unscaled scores; fewer where there are fewer distinct vectors."""
+    return {group: clustering.fit_centroids(materialize(clustering.weighted_vectors(members_of(scores, group), features)), features, k)
+            for group, (features, k) in clustering.GROUP_SETUP.items()}
+
+
+def label_segments(scores: DataFrame, centroids: dict[str, list[list[float]]]) -> DataFrame:
+    """``(fullVisitorId, group, cluster)``: the nearest centroid of the visitor's group; null where the group has none."""
+    cluster = F.lit(None).cast("int")
+    for group, (features, _) in clustering.GROUP_SETUP.items():
+        if centroids.get(group):
+            cluster = F.when(scoring.group_of_visitor() == group, clustering.nearest_cluster(features, centroids[group])).otherwise(cluster)
+    return scores.select("fullVisitorId", scoring.group_of_visitor().alias("group"), cluster.alias("cluster"))
+
+
+def kmeans_of(scores: DataFrame) -> DataFrame:
+    """Cluster buyers and non-buyers on their scores; returns visitor, group, cluster."""
+    return label_segments(scores, fit_segments(scores))
+
+
+def save_segmentation(sessions: DataFrame, folder: str) -> None:
+    """Profile, score and cluster the visitors of ``sessions``; save what labelling needs and their own labels.
+
+    ``state`` has the hibernation threshold and centroids, ``limits`` the scoring limits, ``visitors`` each visitor's
+    scores and cluster.
+    """
+    profile, threshold = profile_and_threshold(sessions)
+    profile = materialize(profile)
+    limits = materialize(scoring.score_limits(profile))
+    scores = materialize(scoring.with_codes(scoring.apply_scores(profile, limits)))
+    centroids = fit_segments(scores)
+    state = json.dumps({"threshold": threshold, "centroids": centroids})
+    sessions.sparkSession.createDataFrame([(state,)], "value string").coalesce(1).write.text(f"{folder}/state")
+    limits.write.parquet(f"{folder}/limits")
+    scores.join(label_segments(scores, centroids), "fullVisitorId").write.parquet(f"{folder}/visitors")
+
+
+def label_visitors(sessions: DataFrame, folder: str, end_date: date | None = None) -> DataFrame:
+    """Scores, group and cluster of the visitors of ``sessions`` by the segmentation saved in ``folder``.
+
+    Nothing is ranked or clustered again, so a visitor's label depends on that visitor's sessions and the saved state alone.
+    A folder without state is an error.
+    """
+    spark = sessions.sparkSession
+    try:
+        state = json.loads(spark.read.text(f"{folder}/state").first()[0])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no saved segmentation under {folder}") from error
+    profile, _ = profile_and_threshold(sessions, end_date, state["threshold"])
+    scores = scoring.with_codes(scoring.apply_scores(profile, spark.read.parquet(f"{folder}/limits")))
+    return scores.join(label_segments(scores, state["centroids"]), "fullVisitorId")
+
+
+def saved_segmentation(spark: SparkSession, data_dir: str) -> str:
+    """Folder with the segmentation of all web visitors; made once for each state of the export."""
+    return saved_once(spark, data_dir, SESSION_INPUTS, f"segmentation-v{SEGMENT_VERSION}", lambda folder: save_segmentation(clean(spark, data_dir), folder))
 
 
 def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """k-means clusters per visitor (buyers 3, non-buyers 5); centroids and models are saved."""
-    scores = scores_of(clean(spark, data_dir))
-    return kmeans_of(scores, save_path=new_output_path(spark, "kmeans_segments"))
+    """k-means clusters per visitor (buyers 3, non-buyers 5), with centroids saved for later visitors."""
+    return spark.read.parquet(f"{saved_segmentation(spark, data_dir)}/visitors").select("fullVisitorId", "group", "cluster")
+
+
+NEW_DAYS = 168
+
+
+def new_visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members who came in the last 168 days, put into the segments of the members known before them.
+
+    The earlier sessions alone make the segments; both kinds of members are returned, marked by ``is_new``.
+    """
+    sessions = clean(spark, data_dir, "member_sessions").filter("session_date IS NOT NULL")
+    last = sessions.agg(F.max("session_date")).first()[0]
+    if last is None:
+        raise ValueError("no session has a date")
+    end = last + timedelta(days=1)
+    history = sessions.filter(F.col("session_date") < F.lit(end - timedelta(days=NEW_DAYS)))
+    folder = saved_once(spark, data_dir, ("member_sessions", "source_families"), f"member-segments-v{SEGMENT_VERSION}",
+                        lambda path: save_segmentation(history, path))
+    known = spark.read.parquet(f"{folder}/visitors")
+    new = label_visitors(sessions.join(history.select("fullVisitorId").distinct(), "fullVisitorId", "left_anti"), folder, end)
+    digits = {group: F.when(F.col("cluster").isNotNull(), F.concat_ws("", *(F.col(f).cast("string") for f in features)))
+              for group, (features, _) in clustering.GROUP_SETUP.items()}
+    vector = F.when(F.col("group") == "buyer", digits["buyer"]).otherwise(digits["non_buyer"])
+    both = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return both.select("fullVisitorId", "is_new", "group", vector.alias("vector"), "cluster")
+
+
+def composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rest of the scorecard: purchase frequency and gap, peak quality, timing, velocity, and the totals for ranking."""
+    profile = materialize(profile_of(clean(spark, data_dir)))
+    purchases = purchase_behavior(spark, data_dir).select("fullVisitorId", "purchase_sessions", "last_gap_days")
+    return scoring.composite_scores(materialize(profile.join(purchases, "fullVisitorId", "left")), scoring.visitor_scores(profile))
 
 
 MEDIAN_SCORES = [("median_R", "score_R"), ("median_F", "score_F"), ("median_M", "score_M"), ("median_L", "score_L"),
@@ -315,18 +415,14 @@ def clusterings(scores: DataFrame):
     A group with fewer distinct vectors than k is clustered into as many as it has.
     """
     for group, (features, _) in clustering.GROUP_SETUP.items():
-        members = scores.filter(F.col("is_buyer") if group == "buyer" else ~F.col("is_buyer"))
-        vectors = materialize(clustering.weighted_vectors(clustering.impute_median(members, features), features))
+        vectors = materialize(clustering.weighted_vectors(members_of(scores, group), features))
         distinct = vectors.count()
         if distinct == 0:
             continue
-        models = {k: clustering.fit_kmeans(vectors, k) for k in SELECT_K_RANGE if k <= distinct} \
-            or {distinct: clustering.fit_kmeans(vectors, 1)}
-        labelled = vectors
-        for k, model in models.items():
-            labelled = model.setPredictionCol(f"k{k}").transform(labelled)
-        measured = materialize(clustering.silhouettes(labelled, features, [f"k{k}" for k in models]))
-        yield group, features, measured, {k: [[float(x) for x in c] for c in model.clusterCenters()] for k, model in models.items()}
+        centers = {k: clustering.fit_centroids(vectors, features, k) for k in SELECT_K_RANGE if k <= distinct} \
+            or {1: clustering.fit_centroids(vectors, features, 1)}
+        labelled = vectors.withColumns({f"k{k}": clustering.nearest_cluster(features, found) for k, found in centers.items()})
+        yield group, features, materialize(clustering.silhouettes(labelled, features, [f"k{k}" for k in centers])), centers
 
 
 def kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,6 +72,7 @@ SOURCE_FAMILIES = T.StructType([
 
 SCHEMAS = {
     "web_sessions": RAW_SESSIONS,
+    "member_sessions": RAW_SESSIONS,
     "audience_lists": AUDIENCE_LISTS,
     "segment_assumptions": SEGMENT_ASSUMPTIONS,
     "scenario_grid": SCENARIO_GRID,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from sessionlens.functions.optimize import digamma
 from sessionlens.operators import lifetime_value as LV
@@ -82,9 +83,10 @@ def gg_ll(params, rows):
                for x, m in rows)
 
 
-def test_gamma_gamma_fit_is_a_penalised_minimum(spark):
+@pytest.mark.parametrize("unit", [1, 1_000_000])  # spend in dollars and in millionths
+def test_gamma_gamma_fit_is_a_penalised_minimum(spark, unit):
     rng = np.random.default_rng(5)
-    rows = [(int(rng.integers(1, 8)), float(rng.gamma(6.0, 1 / rng.gamma(3.0, 1 / 15.0)))) for _ in range(300)]
+    rows = [(int(rng.integers(1, 8)), unit * float(rng.gamma(6.0, 1 / rng.gamma(3.0, 1 / 15.0)))) for _ in range(300)]
     fit = LV.fit_gamma_gamma(spark.createDataFrame(rows, "x int, m double"))
 
     def objective(theta):

@@ -18,7 +18,7 @@ from sessionlens.plans.modeling import folds_of, hibernation_of
 def own_tables(sf_tiny, tmp_path):
     """A copy of the session tables that a test may change."""
     for name in ("web_sessions", "source_families"):
-        shutil.copy(f"{sf_tiny}/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{sf_tiny}/{name}.parquet", tmp_path / f"{name}.parquet")
     return tmp_path
 
 

@@ -6,17 +6,18 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from sessionlens.operators import scoring
 from sessionlens.plans import models, segments
 from sessionlens.plans.common import clean
 
 
-def _brute_scores(profile: pd.DataFrame) -> pd.DataFrame:
+def _brute_scores(profile: pd.DataFrame, rules=scoring.SCORE_RULES) -> pd.DataFrame:
     out = []
     for is_buyer, grp in profile.groupby("is_buyer"):
         g = grp.copy()
-        for rule in scoring.SCORE_RULES:
+        for rule in rules:
             x = g[rule.measure].astype(float)
             x = x.fillna(x.median()) if x.notna().any() else x
             if rule.kind == "percentile":
@@ -26,7 +27,7 @@ def _brute_scores(profile: pd.DataFrame) -> pd.DataFrame:
             else:
                 pop = x[x > rule.base].to_numpy()
                 s = np.array([(pop < v).sum() / len(pop) if len(pop) else 0 for v in x])
-                sc = np.where(x <= rule.base, 1, np.floor(4 * s) + 2)
+                sc = np.where(x <= rule.base, 1, np.floor(4 * s) + 2 if rule.higher_better else 5 - np.floor(4 * s))
             sc = np.where(np.isnan(x), 1, sc)
             if rule.buyers_only and not is_buyer:
                 sc = np.full(len(x), np.nan)
@@ -45,6 +46,70 @@ def test_scores_match_brute_force(spark, sf_small):
     assert (got["score_H"] == np.where(expected["hibernating"], 1, 5)).all()
 
 
+def test_composite_scores_match_brute_force(spark, sf_small):
+    sessions = clean(spark, sf_small, "member_sessions")  # web visitors hardly ever buy twice
+    profile = segments.profile_of(sessions)
+    wide = profile.join(segments.purchases_of(sessions), "fullVisitorId", "left")
+    scores = scoring.visitor_scores(profile)
+    got = scoring.composite_scores(wide, scores).toPandas().set_index("fullVisitorId").sort_index()
+    rules = (*scoring.SCORE_RULES, *scoring.COMPOSITE_RULES)
+    expected = _brute_scores(wide.toPandas(), rules).set_index("fullVisitorId").sort_index()
+    expected["score_H"] = np.where(expected["hibernating"], 1, 5)
+    for rule in scoring.COMPOSITE_RULES:
+        assert np.array_equal(got[rule.score].astype(float), expected[rule.score].astype(float), equal_nan=True), rule.score
+    assert got["score_L2"].nunique() == 5 and got["score_F2"].nunique() == 5
+    for name, parts in scoring.TOTALS.items():
+        assert np.array_equal(got[name].astype(float), expected[list(parts)].sum(axis=1, skipna=False).astype(float), equal_nan=True)
+    assert (got["behaviour_total"] == expected[[rule.score for rule in rules] + ["score_H"]].sum(axis=1)).all()
+    assert (got["lrf_total"].isna() == got["is_buyer"]).all()
+
+
+def test_saved_limits_score_new_visitors(spark):
+    # Rows made up for the test: ranks of values that the known visitors don't have.
+    known = spark.createDataFrame([(str(i), True, float(i)) for i in range(10)] + [("n", True, None)], "fullVisitorId string, is_buyer boolean, m double")
+    rules = (scoring.ScoreRule("up", "m", "percentile", True), scoring.ScoreRule("down", "m", "percentile", False), scoring.ScoreRule("above", "m", "base", True, 3.0))
+    values = [-5.0, 0.0, 1.5, 4.5, 8.5, 9.0, 99.0]
+    new = spark.createDataFrame([(str(x), True, x) for x in values] + [("other", False, 1.0)], "fullVisitorId string, is_buyer boolean, m double")
+    found = {row.fullVisitorId: row for row in scoring.apply_scores(new, scoring.score_limits(known, rules[:1]), rules[:2]).collect()}
+    population = [*map(float, range(10)), 4.5]
+    for x in values:
+        fifths = min(4, int(5 * sum(v < x for v in population) / 11))
+        assert (found[str(x)].up, found[str(x)].down) == (fifths + 1, 5 - fifths)
+    above = {row.m: row.above for row in scoring.apply_scores(new, scoring.score_limits(known, rules[2:]), rules[2:]).filter("is_buyer").collect()}
+    ranked = [v for v in population if v > 3]
+    assert above == {x: 1 if x <= 3 else min(3, int(4 * sum(v < x for v in ranked) / len(ranked))) + 2 for x in values}
+
+
+def test_one_buyer_is_a_cluster_of_its_own(spark):
+    row = dict.fromkeys(segments.SCORE_COLUMNS, 3)
+    people = [{"fullVisitorId": name, "is_buyer": buyer, **row} for name, buyer in (("a", True), ("b", False), ("c", False))]
+    scores = spark.createDataFrame(people, "fullVisitorId string, is_buyer boolean, " + ", ".join(f"{c} int" for c in segments.SCORE_COLUMNS))
+    assert sorted(map(tuple, segments.kmeans_of(scores).collect())) == [("a", "buyer", 0), ("b", "non_buyer", 0), ("c", "non_buyer", 0)]
+    assert {group: list(centers) for group, _, _, centers in segments.clusterings(scores)} == {"buyer": [1], "non_buyer": [1]}
+    assert segments.kmeans_of(scores.limit(0)).count() == 0
+
+
+def test_new_members_join_the_saved_segments(spark, sf_small, tmp_path):
+    found = segments.new_visitor_segments(spark, sf_small).toPandas()
+    assert found["fullVisitorId"].is_unique and set(found["is_new"]) == {True, False}
+    for _, rows in found.groupby("group"):
+        points = np.array([[int(digit) for digit in vector] for vector in rows["vector"]], float)
+        known, cluster = ~rows["is_new"].to_numpy(), rows["cluster"].to_numpy()
+        centers = np.array([points[known & (cluster == c)].mean(axis=0) for c in range(cluster.max() + 1)])
+        distance = ((points[:, None] - centers[None]) ** 2).sum(axis=2)
+        assert (distance[np.arange(len(points)), cluster] <= distance.min(axis=1) + 1e-6).all()
+    with pytest.raises(FileNotFoundError):
+        segments.label_visitors(clean(spark, sf_small), f"file://{tmp_path}/nothing")
+
+
+def test_reloaded_segmentation_gives_the_same_labels(spark, sf_small, tmp_path):
+    sessions, folder = clean(spark, sf_small, "member_sessions"), f"file://{tmp_path}/segments"
+    segments.save_segmentation(sessions, folder)
+    saved = spark.read.parquet(f"{folder}/visitors")
+    again = segments.label_visitors(sessions, folder)
+    assert saved.count() > 100 and saved.exceptAll(again.select(saved.columns)).isEmpty()
+
+
 def test_kmeans_labels_follow_their_laws(spark, sf_small):
     scores = segments.scores_of(clean(spark, sf_small))
     labels = segments.kmeans_of(scores).toPandas()
