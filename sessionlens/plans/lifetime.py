@@ -19,10 +19,14 @@ def training_sessions(sessions: DataFrame, folds: DataFrame) -> DataFrame:
 
 
 def training_summary(sessions: DataFrame, folds: DataFrame) -> DataFrame:
-    """Per training buyer: x repeat purchase days, t_x span, T age at the latest training date, m mean repeat spend."""
-    train = training_sessions(sessions, folds)
-    end = train.agg(F.max("session_date").alias("end_date"))
-    daily = train.filter("revenue_micros > 0").groupBy("fullVisitorId", "session_date").agg(
+    """:func:`purchase_summary` of the training sessions."""
+    return purchase_summary(training_sessions(sessions, folds))
+
+
+def purchase_summary(sessions: DataFrame) -> DataFrame:
+    """Per buyer: x repeat purchase days, t_x span, T age at the latest session date, m mean repeat spend."""
+    end = sessions.agg(F.max("session_date").alias("end_date"))
+    daily = sessions.filter("revenue_micros > 0 AND session_date IS NOT NULL").groupBy("fullVisitorId", "session_date").agg(
         F.sum("revenue_micros").alias("spend"))
     per_buyer = daily.groupBy("fullVisitorId").agg(
         F.count(F.lit(1)).alias("days"), F.min("session_date").alias("first_day"),

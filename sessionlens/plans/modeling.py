@@ -48,28 +48,35 @@ def fold_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 STAT_MEASURES = ("hits", "pageviews", "revenue_micros")
 
 
-def fold_stat_features_of(sessions: DataFrame, folds: DataFrame, spec: FoldSpec = SPEC) -> DataFrame:
-    """Summary statistics of session measures inside each feature window, per visitor."""
-    rows = assign_windows(sessions, folds, "feature", spec)
+def stat_exprs() -> list:
+    """Aggregates behind :data:`STAT_COLUMNS`."""
     aggs = []
     for m in STAT_MEASURES:
         aggs += [F.sum(m).alias(f"{m}_sum"), F.avg(m).alias(f"{m}_mean"), F.min(m).alias(f"{m}_min"),
                  F.max(m).alias(f"{m}_max"), F.percentile(m, 0.5).alias(f"{m}_median"),
                  F.coalesce(F.stddev_samp(m), F.lit(0.0)).alias(f"{m}_std")]
-    stats = rows.groupBy("fold", "fullVisitorId", "feature_start", "feature_end").agg(
-        *aggs, F.count_distinct("visitId").alias("n_sessions"),
-        F.min("session_date").alias("first_date"), F.max("session_date").alias("last_date"))
-    times = rows.groupBy("fold", "fullVisitorId").agg(F.count_distinct("start_time").alias("n_times"))
-    out = stats.join(times, ["fold", "fullVisitorId"])
-    cols = []
-    for m in STAT_MEASURES:
-        cols += [f"CAST({m}_sum AS BIGINT) AS {m}_sum", f"{m}_mean", f"CAST({m}_min AS BIGINT) AS {m}_min",
-                 f"CAST({m}_max AS BIGINT) AS {m}_max", f"{m}_median", f"{m}_std"]
-    return out.selectExpr(
-        "fold", "fullVisitorId", *cols, "CAST(n_sessions AS BIGINT) AS n_sessions",
-        "CAST(n_times AS BIGINT) AS n_times",
-        "datediff(first_date, feature_start) AS days_from_start", "datediff(feature_end, last_date) AS days_to_end",
-        "datediff(last_date, first_date) AS active_span")
+    return aggs + [F.min("session_date").alias("first_date"), F.max("session_date").alias("last_date")]
+
+
+STAT_COLUMNS = [sql for m in STAT_MEASURES for sql in (
+    f"CAST({m}_sum AS BIGINT) AS {m}_sum", f"{m}_mean", f"CAST({m}_min AS BIGINT) AS {m}_min",
+    f"CAST({m}_max AS BIGINT) AS {m}_max", f"{m}_median", f"{m}_std")] + [
+    "datediff(first_date, feature_start) AS days_from_start", "datediff(feature_end, last_date) AS days_to_end",
+    "datediff(last_date, first_date) AS active_span"]
+
+
+def visit_counts(rows: DataFrame) -> DataFrame:
+    """Distinct visits and start times per visitor and fold."""
+    return rows.groupBy("fold", "fullVisitorId").agg(F.count_distinct("visitId").alias("n_sessions"), F.count_distinct("start_time").alias("n_times"))
+
+
+def fold_stat_features_of(sessions: DataFrame, folds: DataFrame, spec: FoldSpec = SPEC) -> DataFrame:
+    """Summary statistics of session measures inside each feature window, per visitor."""
+    rows = assign_windows(sessions, folds, "feature", spec)
+    stats = rows.groupBy("fold", "fullVisitorId", "feature_start", "feature_end").agg(*stat_exprs())
+    return stats.selectExpr("fold", "fullVisitorId", *STAT_COLUMNS).join(visit_counts(rows), ["fold", "fullVisitorId"]).select(
+        "fold", "fullVisitorId", *[f"{m}_{part}" for m in STAT_MEASURES for part in ("sum", "mean", "min", "max", "median", "std")],
+        "n_sessions", "n_times", "days_from_start", "days_to_end", "active_span")
 
 
 def fold_stat_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +89,16 @@ LAST_TOUCH_ATTRIBUTES = ("channel", "source", "medium", "campaign", "browser", "
                          "device_category", "country", "city")
 
 
+def latest_session_order() -> str:
+    """SQL that is smallest for a visitor's latest session."""
+    return f"struct(-unix_micros(start_time), -visitId, -unix_date(session_date), {', '.join(LAST_TOUCH_ATTRIBUTES)})"
+
+
 def last_touch_of(sessions: DataFrame, folds: DataFrame, spec: FoldSpec = SPEC) -> DataFrame:
     """Attributes of each visitor's latest feature-window session (ties broken deterministically)."""
     rows = assign_windows(sessions, folds, "feature", spec)
     attrs = ", ".join(LAST_TOUCH_ATTRIBUTES)
-    latest = F.expr(f"min_by(struct({attrs}), struct(-unix_micros(start_time), -visitId, "
-                    f"-unix_date(session_date), {attrs}))")
+    latest = F.expr(f"min_by(struct({attrs}), {latest_session_order()})")
     return rows.groupBy("fold", "fullVisitorId").agg(latest.alias("t")).selectExpr(
         "fold", "fullVisitorId", *[f"t.{a} AS {a}" for a in LAST_TOUCH_ATTRIBUTES])
 

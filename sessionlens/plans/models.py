@@ -24,13 +24,14 @@ from pyspark.ml.regression import GBTRegressor, IsotonicRegression, IsotonicRegr
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionlens.functions.stats import exact_percentiles
+from sessionlens.functions.stats import exact_percentiles, global_running_sums
 from sessionlens.operators import encoding as EN
 from sessionlens.operators.folds import FoldSpec, assign_windows
 from sessionlens.operators.lifetime_value import BgNbd, GammaGamma, fit_bgnbd, fit_gamma_gamma
 from sessionlens.plans import duckdb_sql
 from sessionlens.plans import modeling as _modeling
 from sessionlens.plans.common import SESSION_INPUTS, clean
+from sessionlens.plans.fold_features import BEHAVIOUR_COLUMNS, ENCODED_COLUMNS, fold_state_features_of, window_features
 from sessionlens.plans.lifetime import clv_forecast_of, training_sessions, training_summary
 from sessionlens.plans.modeling import (DIVERSITY_ATTRIBUTES, LAST_TOUCH_ATTRIBUTES, SPEC, btyd_summary_of, diversity_of,
                                         fold_stat_features_of, fold_targets_of, folds_of, hibernation_of, last_touch_of, visitor_velocity_of)
@@ -47,21 +48,29 @@ CANDIDATE_FEATURES = STAT_FEATURES + VELOCITY_FEATURES
 DIVERSITY_FEATURES = [name for name, _ in DIVERSITY_ATTRIBUTES] + ["diversity_score"]
 PURCHASE_FEATURES = ["frequency", "recency", "age", "monetary"]
 FORECAST_FEATURES = ["p_alive", "expected_purchases_92d", "expected_monetary"]
-ENCODED_TOUCH = [c for c in LAST_TOUCH_ATTRIBUTES]
 SEEDS = (11, 23, 37, 41, 53)
 # Boosting ends when the validation loss stops falling by this share; the rounds only bound a loss that never settles.
 LOSS_TOLERANCE = 0.001
 CLASSIFIER_ROUNDS, REGRESSOR_ROUNDS = 1000, 2000
 KEYS = ["fold", "fullVisitorId"]
 # Raised whenever features or training change, so what an older recipe saved is not read.
-MODEL_VERSION = 5
+MODEL_VERSION = 6
 
 
 def state_of(sessions: DataFrame, folds: DataFrame) -> DataFrame:
-    """Encodings learned on training sessions, each row with the hibernation threshold and lifetime-value parameters too."""
+    """:func:`fitted_state` of the training sessions and their buyers."""
     train = training_sessions(sessions, folds)
-    summary = training_summary(sessions, folds)
-    bg, gg = fit_bgnbd(summary), fit_gamma_gamma(summary)
+    return fitted_state(train, training_summary(sessions, folds))
+
+
+def fitted_state(train: DataFrame, purchases: DataFrame, spend: bool = True) -> DataFrame:
+    """Encodings learned on ``train``, each row with its hibernation threshold and lifetime-value parameters too.
+
+    The parameters are fitted on a purchase summary; without ``spend`` there is no spend model, and expected spend is 0.
+    """
+    purchases = materialize(purchases)
+    bg = fit_bgnbd(purchases)
+    gg = fit_gamma_gamma(purchases) if spend else GammaGamma(None, None, None, 0, None)
     threshold = hibernation_of(train).select("threshold").first()
     fitted = {"hibernation_threshold": threshold and threshold[0], "gg_p": gg.p, "gg_q": gg.q, "gg_v": gg.v} | {
         f"bg_{name}": getattr(bg, name) if bg.n_buyers else None for name in ("r", "alpha", "a", "b")}
@@ -76,13 +85,13 @@ def forecasts(sessions: DataFrame, folds: DataFrame, fitted: Mapping | Row, spec
     return clv_forecast_of(sessions, folds, bg, GammaGamma(fitted["gg_p"], fitted["gg_q"], fitted["gg_v"], 0, None), spec)
 
 
-def saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def saved_state(spark: SparkSession, data_dir: str, table: str = "web_sessions") -> DataFrame:
     """The fitted feature state of the present input; learned and saved on first use."""
     def build(folder: str) -> None:
-        sessions = clean(spark, data_dir)
+        sessions = clean(spark, data_dir, table)
         state_of(sessions, folds_of(sessions)).write.parquet(folder)
 
-    return spark.read.parquet(saved_once(spark, data_dir, SESSION_INPUTS, f"feature-state-v{MODEL_VERSION}", build))
+    return spark.read.parquet(saved_once(spark, data_dir, (table, "source_families"), f"feature-state-{table}-v{MODEL_VERSION}", build))
 
 
 def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,38 +99,37 @@ def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_state(spark, data_dir).select("column_name", "value", "n_sessions", "kept", "encoding")
 
 
+def fold_state_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved state applied to every fold: revenue encodings, diversity without rare categories, and hibernation."""
+    sessions, state = clean(spark, data_dir), saved_state(spark, data_dir)
+    fitted = state.first() or defaultdict(lambda: None)
+    return fold_state_features_of(sessions, folds_of(sessions), state, fitted["hibernation_threshold"])
+
+
 def feature_rows(sessions: DataFrame, folds: DataFrame, state: DataFrame, spec: FoldSpec = SPEC) -> DataFrame:
-    """Per (fold, visitor): window statistics, velocity, diversity, hibernation, purchases, forecasts and encoded last touch.
+    """Per (fold, visitor): everything :func:`window_features` gives, purchases and forecasts.
 
     Purchase and forecast columns are null without a purchase in the window; ``days_since_purchase`` then exceeds the window.
     """
-    keys = ["fold", "fullVisitorId"]
-    stats = fold_stat_features_of(sessions, folds, spec)
-    vel = visitor_velocity_of(sessions, folds, spec)
-    touch = EN.encode(last_touch_of(sessions, folds, spec), state, ENCODED_TOUCH, keys)
-    diversity = diversity_of(assign_windows(sessions, folds, "feature", spec), tuple(keys))
-    purchases = btyd_summary_of(sessions, folds, spec)
     fitted = state.first() or defaultdict(lambda: None)
-    rows = stats.join(vel, keys).join(touch, keys).join(diversity, keys).join(purchases, keys, "left") \
-        .join(forecasts(sessions, folds, fitted, spec), keys, "left")
-    threshold = F.lit(fitted["hibernation_threshold"]).cast("double")
-    return rows.withColumns({
-        "hibernating": F.coalesce(F.col("days_to_end") > threshold, F.lit(False)).cast("int"),
-        "days_since_purchase": F.coalesce(F.col("age") - F.col("recency"), F.lit(spec.feature_days + 1))})
+    rows = window_features(sessions, folds, state, fitted["hibernation_threshold"], spec)
+    rows = rows.withColumns({flag: F.col(flag).cast("int") for flag in ("hibernating", "returning")})
+    return rows.join(btyd_summary_of(sessions, folds, spec), KEYS, "left").join(forecasts(sessions, folds, fitted, spec), KEYS, "left")
 
 
-FEATURES = CANDIDATE_FEATURES + DIVERSITY_FEATURES + PURCHASE_FEATURES + FORECAST_FEATURES + ["hibernating", "days_since_purchase"] + [f"enc_{c}" for c in ENCODED_TOUCH]
+FEATURES = (CANDIDATE_FEATURES + DIVERSITY_FEATURES + PURCHASE_FEATURES + FORECAST_FEATURES + ["hibernating", "grouped_diversity"] + list(BEHAVIOUR_COLUMNS)
+            + ENCODED_COLUMNS)
 
 
-def fold_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_feature_table(spark: SparkSession, data_dir: str, table: str = "web_sessions") -> DataFrame:
     """Full per-visitor, per-fold feature table with targets and split, written for modelling."""
     def build(folder: str) -> None:
-        sessions = clean(spark, data_dir)
+        sessions = clean(spark, data_dir, table)
         folds = folds_of(sessions)
-        rows = feature_rows(sessions, folds, saved_state(spark, data_dir))
+        rows = feature_rows(sessions, folds, saved_state(spark, data_dir, table))
         rows.join(fold_targets_of(sessions, folds), KEYS).write.parquet(folder)
 
-    return spark.read.parquet(saved_once(spark, data_dir, SESSION_INPUTS, f"fold-features-v{MODEL_VERSION}", build))
+    return spark.read.parquet(saved_once(spark, data_dir, (table, "source_families"), f"fold-features-{table}-v{MODEL_VERSION}", build))
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,20 +206,19 @@ def mutual_info_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr("feature", "coalesce(mi, -1D) AS mutual_information", "rank", f"rank <= {keep_n} AS kept")
 
 
-def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_rows(spark: SparkSession, data_dir: str, table: str = "web_sessions") -> DataFrame:
     """(fold, visitor) feature rows with their labels; absent values are 0."""
-    return fold_feature_table(spark, data_dir).na.fill(0.0, FEATURES)
+    return fold_feature_table(spark, data_dir, table).na.fill(0.0, FEATURES)
 
 
 def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
 
 
-def _split_calibration(train: DataFrame, share: float = 0.2) -> DataFrame:
-    """Mark the latest ``share`` of training folds, rounded up, for calibration."""
-    folds = sorted(row.fold for row in train.select("fold").distinct().collect())
-    held_out = folds[len(folds) - math.ceil(share * len(folds)):]
-    return train.withColumn("is_calibration", F.col("fold").isin(held_out))
+def _calibration_folds(rows: DataFrame, share: float = 0.2) -> list[int]:
+    """The latest ``share`` of the training folds, rounded up."""
+    folds = sorted(row.fold for row in rows.filter("split_type = 'TRAIN'").select("fold").distinct().collect())
+    return folds[len(folds) - math.ceil(share * len(folds)):]
 
 
 def fit_boosted(booster, rows: DataFrame):
@@ -225,34 +232,40 @@ def _prob1(col: str) -> F.Column:
     return vector_to_array(F.col(col))[1]
 
 
-def fit_hurdle(rows: DataFrame, path: str, seeds=SEEDS) -> None:
+def fit_hurdle(rows: DataFrame, path: str, seeds=SEEDS, calibrate_on_val: bool = False) -> None:
     """Fit and save, per seed, the calibrated classifier and the buyers-only regressor.
 
-    Without buyers in the calibration folds there is no classifier, and without any in training no regressor; the
-    prediction is then 0.
+    Trees stop on the VAL fold.  Calibration has the latest training folds to itself or, where folds are few, shares the
+    VAL fold.  Without buyers in the calibration folds there is no classifier, and without any in training no regressor; the
+    prediction is then 0.  The saved ``meta`` says whether there were VAL rows to stop on (``stopped_on_val``).
     """
     spark = rows.sparkSession
-    assembled = _assembler().transform(rows.filter("split_type IN ('TRAIN', 'VAL')")).select(
-        *KEYS, "split_type", "features", F.col("bought").cast("double").alias("label"), "target_log_revenue")
-    train = materialize(_split_calibration(assembled.filter("split_type = 'TRAIN'"))).withColumn("is_val", F.lit(False))
-    val = assembled.filter("split_type = 'VAL'").withColumns({"is_calibration": F.lit(False), "is_val": F.lit(True)})
-    counts = train.agg(F.expr("count_if(label = 1 AND NOT is_calibration)").alias("pos"),
-                       F.expr("count_if(label = 0 AND NOT is_calibration)").alias("neg"),
-                       F.expr("count_if(label = 1 AND is_calibration)").alias("held_out"),
-                       F.expr("percentile(target_log_revenue, 0.99) FILTER (WHERE label = 1)").alias("p99")).first()
+    used = rows.filter("split_type IN ('TRAIN', 'VAL')")
+    is_val = F.col("split_type") == "VAL"
+    calibration = is_val if calibrate_on_val else F.col("fold").isin(_calibration_folds(used))
+    # Subsampling follows the order of rows, so equal rows give equal trees only when they lie in the same order.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    used = materialize(_assembler().transform(used).repartition(parts, *KEYS).sortWithinPartitions(*KEYS).select(
+        *KEYS, is_val.alias("is_val"), calibration.alias("is_calibration"), "features", F.col("bought").cast("double").alias("label"), "target_log_revenue"))
+    counts = used.agg(F.expr("count_if(label = 1 AND NOT is_calibration AND NOT is_val)").alias("pos"),
+                      F.expr("count_if(label = 0 AND NOT is_calibration AND NOT is_val)").alias("neg"),
+                      F.expr("count_if(label = 1 AND is_calibration)").alias("held_out"),
+                      F.expr("count_if(label = 1 AND NOT is_val)").alias("buyers"),
+                      F.expr("count_if(label = 1 AND is_val)").alias("val_buyers"), F.expr("count_if(is_val)").alias("val"),
+                      F.expr("percentile(target_log_revenue, 0.99) FILTER (WHERE label = 1 AND NOT is_val)").alias("p99")).first()
     pos, neg = counts["pos"], counts["neg"]
     weight = (neg / pos) ** 0.5 if pos else 1.0
-    fit_rows = train.filter("NOT is_calibration").unionByName(val).withColumn(
-        "w", F.when(F.col("label") == 1, weight).otherwise(1.0))
-    buyers = train.unionByName(val).filter("label = 1").withColumn("label", F.col("target_log_revenue"))
+    fit_rows = used.filter("is_val OR NOT is_calibration").withColumn("w", F.when(F.col("label") == 1, weight).otherwise(1.0))
+    buyers = used.filter("label = 1").withColumn("label", F.col("target_log_revenue"))
     meta = {"pos": pos, "neg": neg, "weight": weight, "p99": counts["p99"], "features": FEATURES, "seeds": list(seeds),
-            "classifier": counts["held_out"] > 0 and pos + neg > 0, "regressor": pos + counts["held_out"] > 0}
+            "classifier": counts["held_out"] > 0 and pos + neg > 0, "regressor": counts["buyers"] > 0,
+            "stopped_on_val": {"classifier": counts["val"] > 0, "regressor": counts["val_buyers"] > 0}}
     for seed in seeds:
         if meta["classifier"]:
             clf = fit_boosted(GBTClassifier(weightCol="w", maxDepth=4, maxIter=CLASSIFIER_ROUNDS, subsamplingRate=0.8,
                                             featureSubsetStrategy="0.8", seed=seed), fit_rows)
             clf.write().save(f"{path}/classifier_{seed}")
-            calib = clf.transform(train.filter("is_calibration")).select(_prob1("probability").alias("raw_p"), "label")
+            calib = clf.transform(used.filter("is_calibration")).select(_prob1("probability").alias("raw_p"), "label")
             IsotonicRegression(featuresCol="raw_p", labelCol="label").fit(calib) \
                 .write().save(f"{path}/calibration_{seed}")
         if meta["regressor"]:
@@ -271,40 +284,44 @@ def load_meta(spark: SparkSession, path: str) -> dict:
         raise FileNotFoundError(f"no fitted purchase model under {path}; train it first") from error
 
 
-def predict_hurdle(rows: DataFrame, path: str) -> DataFrame:
-    """Average over seeds of calibrated purchase probability and clipped expected log revenue; never refits."""
+def predict_seeds(rows: DataFrame, path: str, keys=("fullVisitorId",)) -> DataFrame:
+    """``(keys..., p_seeds, e_seeds)``: every seed's calibrated purchase probability and expected log revenue, as arrays.
+
+    Probabilities lie between 0 and 1 and revenues between 0 and the saved 99th percentile; nothing is fitted here.
+    """
     from pyspark.ml.classification import GBTClassificationModel
     from pyspark.ml.regression import GBTRegressionModel
-    spark = rows.sparkSession
-    meta = load_meta(spark, path)
-    out = _assembler().transform(rows.na.fill(0.0, FEATURES)).select("fullVisitorId", "features")
-    chances, revenues = [F.lit(0.0)], [F.lit(0.0)]
-    if meta["classifier"]:
-        chances = [F.col(f"p_{seed}") for seed in meta["seeds"]]
-        for seed in meta["seeds"]:
-            classifier = GBTClassificationModel.load(f"{path}/classifier_{seed}")
-            out = classifier.transform(out).withColumn("raw_p", _prob1("probability")).drop("rawPrediction", "probability", "prediction")
-            calibration = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
-            out = calibration.transform(out).withColumnRenamed("prediction", f"p_{seed}").drop("raw_p")
-    if meta["regressor"]:
-        revenues = [F.col(f"e_{seed}") for seed in meta["seeds"]]
-        for seed in meta["seeds"]:
-            regressor = GBTRegressionModel.load(f"{path}/regressor_{seed}")
-            out = regressor.transform(out).withColumnRenamed("prediction", f"e_{seed}")
-    mean = lambda columns: reduce(add, columns) / len(columns)
-    most = F.lit(float(meta["p99"] or 0.0))
-    return out.select("fullVisitorId", F.least(F.greatest(mean(chances), F.lit(0.0)), F.lit(1.0)).alias("p_buy"),
-                      F.least(F.greatest(mean(revenues), F.lit(0.0)), most).alias("e_revenue")) \
+    meta = load_meta(rows.sparkSession, path)
+    out = _assembler().transform(rows.na.fill(0.0, FEATURES)).select(*keys, "features")
+    for seed in meta["seeds"] if meta["classifier"] else ():
+        classifier = GBTClassificationModel.load(f"{path}/classifier_{seed}")
+        out = classifier.transform(out).withColumn("raw_p", _prob1("probability")).drop("rawPrediction", "probability", "prediction")
+        calibration = IsotonicRegressionModel.load(f"{path}/calibration_{seed}")
+        out = calibration.transform(out).withColumnRenamed("prediction", f"p_{seed}").drop("raw_p")
+    for seed in meta["seeds"] if meta["regressor"] else ():
+        regressor = GBTRegressionModel.load(f"{path}/regressor_{seed}")
+        out = regressor.transform(out).withColumnRenamed("prediction", f"e_{seed}")
+    within = lambda column, most: F.least(F.greatest(column, F.lit(0.0)), F.lit(float(most)))
+    chances = [within(F.col(f"p_{seed}"), 1) if meta["classifier"] else F.lit(0.0) for seed in meta["seeds"]]
+    revenues = [within(F.col(f"e_{seed}"), meta["p99"]) if meta["regressor"] else F.lit(0.0) for seed in meta["seeds"]]
+    return out.select(*keys, F.array(*chances).alias("p_seeds"), F.array(*revenues).alias("e_seeds"))
+
+
+def predict_hurdle(rows: DataFrame, path: str, keys=("fullVisitorId",)) -> DataFrame:
+    """Average over seeds of purchase probability and expected log revenue, and their product; never refits."""
+    mean = lambda name: F.aggregate(name, F.lit(0.0), add) / F.size(name)
+    return predict_seeds(rows, path, keys).select(*keys, mean("p_seeds").alias("p_buy"), mean("e_seeds").alias("e_revenue")) \
         .withColumn("final_score", F.col("p_buy") * F.col("e_revenue"))
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> str:
+def trained_model(spark: SparkSession, data_dir: str, table: str = "web_sessions", seeds=SEEDS) -> str:
     """Folder with the feature state (``state``) and purchase models (``model``) for the present input; trained on first use."""
     def build(folder: str) -> None:
-        saved_state(spark, data_dir).write.parquet(f"{folder}/state")
-        fit_hurdle(labelled_rows(spark, data_dir), f"{folder}/model")
+        saved_state(spark, data_dir, table).write.parquet(f"{folder}/state")
+        fit_hurdle(labelled_rows(spark, data_dir, table), f"{folder}/model", seeds)
 
-    return saved_once(spark, data_dir, SESSION_INPUTS, f"purchase-model-v{MODEL_VERSION}", build)
+    name = f"purchase-model-{table}-{'-'.join(map(str, seeds))}-v{MODEL_VERSION}"
+    return saved_once(spark, data_dir, (table, "source_families"), name, build)
 
 
 def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,11 +339,10 @@ def train_hurdle_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return test_predictions(spark, data_dir).select("fullVisitorId", "p_buy", "e_revenue", "final_score")
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average precision, Brier score and calibration of TEST-fold purchase probabilities."""
-    preds = test_predictions(spark, data_dir).select("p_buy", F.col("bought").cast("int").alias("y"))
+def classification_metrics_of(preds: DataFrame) -> DataFrame:
+    """One row of metrics for the columns ``p_buy`` and ``bought``."""
+    preds = preds.select("p_buy", F.col("bought").cast("int").alias("y"))
     by_score = preds.groupBy("p_buy").agg(F.count(F.lit(1)).alias("n_at"), F.sum("y").alias("pos_at"))
-    from sessionlens.functions.stats import global_running_sums
     cum = global_running_sums(by_score, [F.desc("p_buy")], {"cn": F.col("n_at"), "cp": F.col("pos_at")},
                               bucket_key=-F.col("p_buy"))
     totals = preds.agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("n_pos"),
@@ -340,6 +356,11 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "CASE WHEN n_pos > 0 THEN ap / (n_pos / n) END AS lift_over_base")
 
 
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average precision, Brier score and calibration of TEST-fold purchase probabilities."""
+    return classification_metrics_of(test_predictions(spark, data_dir))
+
+
 def fbeta_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and F2 for cut-offs 0.001-0.499; the first best is marked."""
     preds = test_predictions(spark, data_dir).select("p_buy", F.col("bought").cast("int").alias("y"))
