@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from sessionlens.operators import encoding as EN
 from sessionlens.operators.folds import FoldSpec, assign_windows
+from sessionlens.plans import duckdb_sql
 from sessionlens.plans.common import clean
-from sessionlens.plans.modeling import (DIVERSITY_ATTRIBUTES, SPEC, STAT_COLUMNS, VELOCITY_COLUMNS, folds_of, latest_session_order, stat_exprs,
-                                        velocity_exprs, visit_counts)
+from sessionlens.plans.modeling import (DIVERSITY_ATTRIBUTES, FOLDS_SQL, LAST_TOUCH_ATTRIBUTES, SPEC, STAT_COLUMNS, VELOCITY_COLUMNS, folds_of,
+                                        latest_session_order, stat_exprs, velocity_exprs, visit_counts)
 
 KEYS = ["fold", "fullVisitorId"]
 
@@ -114,3 +115,38 @@ def window_features(sessions: DataFrame, folds: DataFrame, state: DataFrame, thr
     saved |= counts | {"diversity_score": sum(counts.values())}
     return wide.select(*KEYS, *map(F.expr, STAT_COLUMNS), *map(F.expr, VELOCITY_COLUMNS), *(F.expr(f"{sql} AS {name}") for name, sql in BEHAVIOUR_COLUMNS.items()),
                        *(column.alias(name) for name, column in saved.items())).join(visit_counts(rows), KEYS)
+
+
+# The same results stated in DuckDB SQL, used by the tests.
+FOLD_BEHAVIOUR_FEATURES_SQL = duckdb_sql.with_clean(FOLDS_SQL + """
+SELECT fold, fullVisitorId, count(*) AS visits, max(visitNumber) AS max_visit_number, sum(time_on_site) AS time_sum, avg(time_on_site) AS time_mean,
+       avg(bounces) AS bounce_rate, avg(is_mobile::INT) AS mobile_share, avg(session_quality) AS quality_mean, max(session_quality) AS quality_max,
+       sum(transactions) AS transactions, avg((dayofweek(session_date) IN (0, 6))::INT) AS pct_weekend, avg((hour(start_time) >= 20)::INT) AS pct_evening,
+       coalesce((min(feature_end) - max(session_date) FILTER (WHERE revenue_micros > 0))::INT, 169) AS days_since_purchase,
+       ln(1 + sum(hits) * max(visitNumber)) AS hits_x_visits, ln(1 + avg(time_on_site) * count(*)) AS time_x_visits,
+       sum(pageviews) / count(*) AS pageviews_per_visit, sum(revenue_micros) / (sum(hits) + 1) AS revenue_per_hit, max(visitNumber) > 1 AS "returning"
+FROM fs GROUP BY fold, fullVisitorId
+""")
+
+
+def fold_state_features_sql(state_sql: str) -> str:
+    """:func:`fold_state_features_of` over the state that ``state_sql`` returns."""
+    encoding = lambda c: f"coalesce((SELECT any_value(encoding) FROM st WHERE kept AND column_name = '{c}' AND value = fs.{c}), mean) AS e_{c}"
+    kept = lambda c: f"EXISTS (SELECT 1 FROM st WHERE kept AND column_name = '{c}' AND value IS NOT DISTINCT FROM fs.{c})"
+    grouped = lambda c: f"{c} AS g_{c}" if c in EN.ENCODED_ONLY else f"CASE WHEN {kept(c)} THEN {c} ELSE '{OTHER}' END AS g_{c}"
+    counts = [f"count(DISTINCT g_{c})" for _, c in DIVERSITY_ATTRIBUTES]
+    order = ", ".join(["start_time DESC", "visitId DESC", "session_date DESC", *(f"{c} ASC NULLS FIRST" for c in LAST_TOUCH_ATTRIBUTES)])
+    columns = [*(f"avg(e_{c}) AS {c}_mean" for c in MEAN_ENCODED), *(f"max(e_{c}) AS {c}_max" for c in MAX_ENCODED),
+               *(f"max(e_{c}) FILTER (WHERE latest = 1) AS {c}_last" for c in LAST_ENCODED),
+               *(f"{count} AS {n}" for count, (n, _) in zip(counts, DIVERSITY_ATTRIBUTES)), f"{' + '.join(counts)} AS diversity_score"]
+    return duckdb_sql.with_clean(FOLDS_SQL + f"""
+, st AS MATERIALIZED ({state_sql}),
+train AS (SELECT * FROM clean c WHERE EXISTS (SELECT 1 FROM folds f WHERE split_type = 'TRAIN' AND c.session_date >= f.feature_start AND c.session_date < f.feature_end)),
+gaps AS (SELECT (max(session_date) - min(session_date))::INT / (count(DISTINCT visitId) - 1) AS gap FROM train GROUP BY fullVisitorId HAVING count(DISTINCT visitId) > 1),
+silence AS (SELECT avg(gap) + 2 * stddev_samp(gap) AS threshold FROM gaps),
+e AS (SELECT fs.*, row_number() OVER (PARTITION BY fold, fullVisitorId ORDER BY {order}) AS latest,
+             {', '.join(map(encoding, MEAN_ENCODED))}, {', '.join(grouped(c) for _, c in DIVERSITY_ATTRIBUTES)}
+      FROM fs, (SELECT avg(revenue_micros) AS mean FROM train))
+SELECT fold, fullVisitorId, {', '.join(columns)}, (min(feature_end) - max(session_date))::INT > (SELECT threshold FROM silence) AS hibernating
+FROM e GROUP BY fold, fullVisitorId
+""")

@@ -268,7 +268,7 @@ def churn_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The same results stated in DuckDB SQL, used by the tests.
-_FOLDS_SQL = f"""
+FOLDS_SQL = f"""
 , span AS (SELECT min(session_date) AS min_date, max(session_date) AS max_date FROM clean
            WHERE session_date IS NOT NULL),
 f0 AS (SELECT k::INT AS fold, min_date + {SPEC.slide_days} * (k - 1) AS feature_start, max_date
@@ -285,7 +285,7 @@ ts AS (SELECT c.*, f.fold FROM clean c JOIN folds f
        ON c.session_date >= f.target_start AND c.session_date < f.target_end)
 """
 
-TIME_FOLDS_SQL = duckdb_sql.with_clean(_FOLDS_SQL + "SELECT * FROM folds")
+TIME_FOLDS_SQL = duckdb_sql.with_clean(FOLDS_SQL + "SELECT * FROM folds")
 
 _TARGETS_SQL = """
 , tgt AS (SELECT s.fold, s.fullVisitorId, s.split_type, coalesce(t.rev, 0) AS target_revenue_micros,
@@ -295,9 +295,9 @@ _TARGETS_SQL = """
           USING (fold, fullVisitorId))
 """
 
-FOLD_TARGETS_SQL = duckdb_sql.with_clean(_FOLDS_SQL + _TARGETS_SQL + "SELECT * FROM tgt")
+FOLD_TARGETS_SQL = duckdb_sql.with_clean(FOLDS_SQL + _TARGETS_SQL + "SELECT * FROM tgt")
 
-FOLD_SPLIT_SUMMARY_SQL = duckdb_sql.with_clean(_FOLDS_SQL + _TARGETS_SQL + """
+FOLD_SPLIT_SUMMARY_SQL = duckdb_sql.with_clean(FOLDS_SQL + _TARGETS_SQL + """
 SELECT fold, split_type, count(*) AS visitors, count(*) FILTER (WHERE bought) AS buyers,
        count(*) FILTER (WHERE bought) / count(*) AS buyer_rate, sum(target_revenue_micros) AS target_sum,
        avg(target_revenue_micros) FILTER (WHERE bought) AS target_mean_buyers,
@@ -305,7 +305,7 @@ SELECT fold, split_type, count(*) AS visitors, count(*) FILTER (WHERE bought) AS
 FROM tgt GROUP BY fold, split_type
 """)
 
-FOLD_STAT_FEATURES_SQL = duckdb_sql.with_clean(_FOLDS_SQL + "SELECT fold, fullVisitorId, " + ", ".join(
+FOLD_STAT_FEATURES_SQL = duckdb_sql.with_clean(FOLDS_SQL + "SELECT fold, fullVisitorId, " + ", ".join(
     f"sum({m}) AS {m}_sum, avg({m}) AS {m}_mean, min({m}) AS {m}_min, max({m}) AS {m}_max, "
     f"quantile_cont({m}, 0.5) AS {m}_median, coalesce(stddev_samp({m}), 0) AS {m}_std" for m in STAT_MEASURES) + """,
        count(DISTINCT visitId) AS n_sessions, count(DISTINCT start_time) AS n_times,
@@ -315,7 +315,7 @@ FOLD_STAT_FEATURES_SQL = duckdb_sql.with_clean(_FOLDS_SQL + "SELECT fold, fullVi
 FROM fs GROUP BY fold, fullVisitorId
 """)
 
-LAST_TOUCH_SQL = duckdb_sql.with_clean(_FOLDS_SQL + f"""
+LAST_TOUCH_SQL = duckdb_sql.with_clean(FOLDS_SQL + f"""
 SELECT fold, fullVisitorId, {', '.join(f't.{a} AS {a}' for a in LAST_TOUCH_ATTRIBUTES)}
 FROM (SELECT fold, fullVisitorId, {', '.join(LAST_TOUCH_ATTRIBUTES)},
              row_number() OVER (PARTITION BY fold, fullVisitorId ORDER BY start_time DESC, visitId DESC,
@@ -324,7 +324,7 @@ FROM (SELECT fold, fullVisitorId, {', '.join(LAST_TOUCH_ATTRIBUTES)},
 WHERE rn = 1
 """)
 
-VISITOR_VELOCITY_SQL = duckdb_sql.with_clean(_FOLDS_SQL + """
+VISITOR_VELOCITY_SQL = duckdb_sql.with_clean(FOLDS_SQL + """
 , v AS (SELECT fold, fullVisitorId,
                count(*) FILTER (WHERE session_date >= feature_end - 30) AS rc,
                count(*) FILTER (WHERE session_date >= feature_end - 90 AND session_date < feature_end - 30) AS pc,
@@ -358,7 +358,7 @@ t AS (SELECT CASE WHEN count(mean_gap) >= 2 THEN avg(mean_gap) + 2 * stddev_samp
 SELECT v.*, threshold, recency_days > threshold AS hibernating FROM v, t
 """)
 
-BTYD_SUMMARY_SQL = duckdb_sql.with_clean(_FOLDS_SQL + """
+BTYD_SUMMARY_SQL = duckdb_sql.with_clean(FOLDS_SQL + """
 , daily AS (SELECT fold, fullVisitorId, feature_end, session_date, sum(revenue_micros) AS spend
             FROM fs WHERE revenue_micros > 0 GROUP BY ALL)
 SELECT fold, fullVisitorId, (count(*) - 1)::INT AS frequency, (max(session_date) - min(session_date))::INT AS recency,
@@ -367,7 +367,7 @@ SELECT fold, fullVisitorId, (count(*) - 1)::INT AS frequency, (max(session_date)
 FROM daily GROUP BY fold, fullVisitorId
 """)
 
-_CHURN_SQL = _FOLDS_SQL + """
+_CHURN_SQL = FOLDS_SQL + """
 , p AS (SELECT DISTINCT fullVisitorId, start_time FROM clean WHERE revenue_micros > 0),
 g AS (SELECT floor((epoch(start_time) - epoch(prev)) / 86400) AS gap_days
       FROM (SELECT *, lag(start_time) OVER (PARTITION BY fullVisitorId ORDER BY start_time) AS prev FROM p)

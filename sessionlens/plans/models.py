@@ -31,7 +31,7 @@ from sessionlens.operators.lifetime_value import BgNbd, GammaGamma, fit_bgnbd, f
 from sessionlens.plans import duckdb_sql
 from sessionlens.plans import modeling as _modeling
 from sessionlens.plans.common import SESSION_INPUTS, clean
-from sessionlens.plans.fold_features import BEHAVIOUR_COLUMNS, ENCODED_COLUMNS, fold_state_features_of, window_features
+from sessionlens.plans.fold_features import BEHAVIOUR_COLUMNS, ENCODED_COLUMNS, fold_state_features_of, fold_state_features_sql, window_features
 from sessionlens.plans.lifetime import clv_forecast_of, training_sessions, training_summary
 from sessionlens.plans.modeling import (DIVERSITY_ATTRIBUTES, LAST_TOUCH_ATTRIBUTES, SPEC, btyd_summary_of, diversity_of,
                                         fold_stat_features_of, fold_targets_of, folds_of, hibernation_of, last_touch_of, visitor_velocity_of)
@@ -715,7 +715,7 @@ _WINDOW_SQL = """
 , win AS (SELECT max(session_date) + 1 - 168 AS ws, max(session_date) + 1 AS we FROM clean)
 """
 
-POPULATION_OVERLAP_SQL = duckdb_sql.with_clean(_modeling._FOLDS_SQL + _modeling._TARGETS_SQL + _WINDOW_SQL + """
+POPULATION_OVERLAP_SQL = duckdb_sql.with_clean(_modeling.FOLDS_SQL + _modeling._TARGETS_SQL + _WINDOW_SQL + """
 , h AS (SELECT DISTINCT fullVisitorId FROM clean, win WHERE session_date < ws),
 s AS (SELECT DISTINCT fullVisitorId FROM clean, win WHERE session_date >= ws AND session_date < we),
 tb AS (SELECT DISTINCT fullVisitorId FROM tgt WHERE bought AND split_type = 'TRAIN'),
@@ -757,7 +757,7 @@ FROM kept LEFT JOIN pairs USING (feature) GROUP BY kept.feature, position
 
 _STATE_COLUMNS = list(EN.GROUPED_COLUMNS + EN.ENCODED_ONLY)
 
-FIT_FEATURE_STATE_SQL = duckdb_sql.with_clean(_modeling._FOLDS_SQL + f"""
+FIT_FEATURE_STATE_SQL = duckdb_sql.with_clean(_modeling.FOLDS_SQL + f"""
 , tr AS (SELECT c.* FROM clean c WHERE EXISTS (SELECT 1 FROM folds f WHERE f.split_type = 'TRAIN'
          AND c.session_date >= f.feature_start AND c.session_date < f.feature_end)),
 long AS (SELECT column_name, value, revenue_micros
@@ -786,3 +786,5 @@ SELECT column_name, value, n_sessions,
        CASE WHEN value IS NULL THEN global_mean ELSE revenue / n_sessions END AS encoding
 FROM ranked, gm
 """)
+
+FOLD_STATE_FEATURES_SQL = fold_state_features_sql(FIT_FEATURE_STATE_SQL)
