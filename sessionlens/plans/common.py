@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 #: What clean sessions are made of.
 SESSION_INPUTS = ("web_sessions", "source_families")
 # Raised whenever the cleaning rules change, so tables saved by older rules are not read.
-CLEAN_VERSION = 1
+CLEAN_VERSION = 2
 CLEAN_NAMES = [c for c, _ in S.CLEAN_COLUMNS]
 
 
@@ -72,7 +72,7 @@ def write_clean_sessions(spark: SparkSession, data_dir: str, path: str, table: s
 
 def clean(spark: SparkSession, data_dir: str, table: str = "web_sessions") -> DataFrame:
     """Clean sessions of one export of ``data_dir``, read from the table that the first job to need them writes."""
-    path = saved_once(spark, data_dir, (table, "source_families"), f"clean-{table}-v{CLEAN_VERSION}",
+    path = saved_once(spark, data_dir, (table, "source_families"), f"clean-{table.replace('_', '-')}-v{CLEAN_VERSION}",
                       lambda folder: write_clean_sessions(spark, data_dir, folder, table))
     return spark.read.schema(", ".join(f"{c} {t}" for c, t in S.CLEAN_COLUMNS)).parquet(path).select(*CLEAN_NAMES)
 

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from sessionlens.session import new_output_path, work_dir
 
 
+#: Records read before; a finished folder never changes.
+_FOUND: dict[str, str] = {}
+
+
 def input_stamp(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
     """Changes whenever a file of the input tables is added, removed or rewritten.
 
@@ -29,6 +33,8 @@ def saved_once(spark: SparkSession, data_dir: str, tables: Iterable[str], name:
     folder: two jobs that build at the same time don't disturb each other.
     """
     record = f"{work_dir(spark)}/{name}-of-{input_stamp(spark, data_dir, tables)}"
+    if record in _FOUND:
+        return _FOUND[record]
     try:
         found = spark.read.schema("folder string").json(record).first()
     except AnalysisException as error:
@@ -36,7 +42,7 @@ def saved_once(spark: SparkSession, data_dir: str, tables: Iterable[str], name:
             raise
         found = None
     if found:
-        return found["folder"]
+        return _FOUND.setdefault(record, found["folder"])
     folder = new_output_path(spark, name)
     build(folder)
     spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").json(record)

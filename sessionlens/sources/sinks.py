@@ -12,13 +12,13 @@ def write_partitioned_by_month(df: DataFrame, path: str, date_col: str = "sessio
                                mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet under ``path`` partitioned by the ``yyyy-MM`` of ``date_col``.
 
-    Each task sorts its own rows by month and writes one file per month it
-    holds: no shuffle, and no single task owns a whole month (a month can be
-    terabytes).  A null date lands in the default (null) partition.
+    Rows are shuffled by month, and Spark splits large months and joins small
+    ones by size: a month has few, large files and no task owns a month of
+    terabytes.  A null date lands in the default (null) partition.
     """
     month = F.date_format(F.col(date_col), "yyyy-MM")
     (df.withColumn("session_month", month)
-       .sortWithinPartitions("session_month")
+       .hint("rebalance", F.col("session_month"))
        .write.mode(mode).partitionBy("session_month").parquet(path))
 
 
