@@ -19,7 +19,7 @@ def digamma(x: float) -> float:
         1 / 240 - inv2 * 5 / 660))))
 
 
-def bfgs(fun_grad, x0: np.ndarray, max_iter: int = 200, gtol: float = 1e-8, ftol: float = 1e-13):
+def bfgs(fun_grad, x0: np.ndarray, max_iter: int = 200, gtol: float = 1e-6, ftol: float = 1e-12):
     """Minimise ``fun_grad(x) -> (f, g)`` with BFGS and a backtracking (Armijo) line search."""
     x = np.asarray(x0, dtype=float)
     f, g = fun_grad(x)
