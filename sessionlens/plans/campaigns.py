@@ -177,14 +177,14 @@ FUNNEL_STEPS = ((1, "view", "has_action_2"), (2, "cart", "has_action_3"), (3, "c
 
 
 def funnel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-junk sessions with their funnel flags, channel, device and date (junk rules as in cleaning)."""
+    """Non-junk sessions with visitor, funnel flags, channel, device and date (junk rules as in cleaning)."""
     flat = S.flatten_sessions(raw_sessions(spark, data_dir, spread=True), keep=("hits AS hits_text",))
     flagged = S.junk_flags(S.default_counters(flat)).filter("NOT is_junk")
-    parsed = flagged.selectExpr("channel", "device_category", "session_date", "revenue_micros",
+    parsed = flagged.selectExpr("fullVisitorId", "channel", "device_category", "session_date", "revenue_micros",
                                 f"{parse_nested_sql('hits_text', S.HITS)} AS _hits")
-    seq = parsed.selectExpr("channel", "device_category", "session_date", "revenue_micros",
+    seq = parsed.selectExpr("fullVisitorId", "channel", "device_category", "session_date", "revenue_micros",
                             f"{FN.SEQUENCES_SQL['actions']} AS actions")
-    return seq.selectExpr("channel", "device_category", "session_date", "revenue_micros",
+    return seq.selectExpr("fullVisitorId", "channel", "device_category", "session_date", "revenue_micros",
                           *[f"{FN.FLAGS_SQL[c]} AS {c}" for _, _, c in FUNNEL_STEPS])
 
 

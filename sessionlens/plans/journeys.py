@@ -13,7 +13,7 @@ from sessionlens.session import materialize, new_output_path
 from sessionlens.sources.sinks import export_csv
 
 # One entry for each product that a hit lists, with the hit's action code (0 where missing).
-_LISTINGS = """filter(flatten(transform(filter(coalesce(_hits, array()), h -> h IS NOT NULL), h ->
+PRODUCT_LISTINGS_SQL = """filter(flatten(transform(filter(coalesce(_hits, array()), h -> h IS NOT NULL), h ->
     transform(coalesce(h.product, array()), p -> named_struct('product', p.v2ProductName, 'price', p.productPrice,
         'action', coalesce(try_cast(trim(h.eCommerceAction.action_type) AS INT), 0))))), l -> l.product IS NOT NULL)"""
 
@@ -58,7 +58,7 @@ def product_steps(raw: DataFrame) -> DataFrame:
 
     Each session yields a product once for each step, so sessions are counted without a shuffle by session.
     """
-    listed = evaluate_once(raw.selectExpr(f"{parse_nested_sql('hits', HITS)} AS _hits").selectExpr(f"{_LISTINGS} AS listings"))
+    listed = evaluate_once(raw.selectExpr(f"{parse_nested_sql('hits', HITS)} AS _hits").selectExpr(f"{PRODUCT_LISTINGS_SQL} AS listings"))
     steps = {"listed": "true", "view": f"l.action = {ACTION_VIEW}", "cart": f"l.action = {ACTION_ADD}",
              "purchase": f"l.action = {ACTION_PURCHASE}"}
     once = [f"transform(array_distinct(transform(filter(listings, l -> {test}), l -> l.product)), "
@@ -88,7 +88,7 @@ def left_carts(raw: DataFrame) -> DataFrame:
     visits = parsed.selectExpr(
         "fullVisitorId", "start_time", f"coalesce({has(ACTION_ADD)}, false) AS cart",
         f"coalesce({has(ACTION_CHECKOUT)}, false) AS checkout", f"coalesce({has(ACTION_PURCHASE)}, false) AS purchase",
-        f"array_distinct(transform(filter({_LISTINGS}, l -> l.action = {ACTION_ADD}), l -> l.product)) AS products")
+        f"array_distinct(transform(filter({PRODUCT_LISTINGS_SQL}, l -> l.action = {ACTION_ADD}), l -> l.product)) AS products")
     # Rows of one visitor and second are exports of one visit.
     visits = materialize(visits.groupBy("fullVisitorId", "start_time").agg(
         F.bool_or("cart").alias("cart"), F.expr("bool_or(cart AND checkout)").alias("checkout"),

@@ -216,9 +216,12 @@ def btyd_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return btyd_summary_of(sessions, folds_of(sessions))
 
 
-def churn_labels_of(sessions: DataFrame, folds: DataFrame, spec: FoldSpec = SPEC) -> DataFrame:
-    """Per fold and feature-window buyer: recency against the lapse point, target purchase and churn."""
-    lapse = lapse_summary(sessions).select("lapse_days")
+def churn_labels_of(sessions: DataFrame, folds: DataFrame, spec: FoldSpec = SPEC, lapse: DataFrame | None = None) -> DataFrame:
+    """Per fold and feature-window buyer: recency against the lapse point, target purchase and churn.
+
+    ``lapse`` is one row with ``lapse_days``; by default it follows from all of ``sessions``.
+    """
+    lapse = lapse_summary(sessions).select("lapse_days") if lapse is None else lapse
     buys = sessions.filter("revenue_micros > 0")
     feature = assign_windows(buys, folds, "feature", spec).groupBy("fold", "fullVisitorId").agg(
         F.max("session_date").alias("last_feature_purchase"))
