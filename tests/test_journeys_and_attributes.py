@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import random
 
-from sessionlens.plans.attributes import column_report, export_entries, with_attributes
+from sessionlens.plans.attributes import report_columns, with_attributes
 from sessionlens.plans.journeys import attribute_channels, left_carts, product_steps
 from sessionlens.sources.csv_sessions import broken_records, load_sessions_csv
 from sessionlens.sources.tables import RAW_SESSIONS
@@ -69,9 +69,9 @@ def test_attributes(spark):
     assert (bad.dimension_count, bad.sales_region, bad.network_type, bad.year, bad.month_end) == (0, None, "Unknown", None, None)
 
 
-def test_column_report(spark):
+def test_column_report(spark, tmp_path):
     rows = [{"device": '{"a": "x", "n": {"deep": true}}', "totals": '{"bounces": "1"}'}, {"device": "{'a': 'y', 'n': {'deep': True, 'e': '(not set)'}}", "totals": '{"bounces": "1"}'}]
-    found = {r.column_name: tuple(r)[1:] for r in column_report(export_entries(raw(spark, rows))).collect()}
+    found = {r.column_name: tuple(r)[1:] for r in report_columns(raw(spark, rows), str(tmp_path / "report"))[0].collect()}
     assert found["device_a"] == (0, 2, None, "varying", False)
     assert found["device_n_deep"] == (0, 1, "true", "constant", True)
     assert found["device_n_e"] == (2, 0, None, "empty", True)
@@ -79,6 +79,14 @@ def test_column_report(spark):
     assert "device_n" not in found
 
 
+def test_objects_of_any_depth_are_opened(spark, tmp_path):
+    keys = "abcdefghi"
+    text = "".join(f'{{"{key}": ' for key in keys) + '"leaf"' + "}" * len(keys)
+    report, _ = report_columns(raw(spark, [{"device": text}, {"device": '{"a": 5}'}]), str(tmp_path / "report"))
+    found = {r.column_name: tuple(r)[1:4] for r in report.collect() if r.column_name.startswith("device")}
+    assert found == {"device_" + "_".join(keys): (1, 1, "leaf"), "device_a": (1, 1, "5")}
+
+
 def test_csv_load_sets_broken_records_aside(spark, tmp_path):
     header = ",".join(RAW_SESSIONS.names)
     sound = '007,1,1,5,20240101, Direct ,,"{""a"": ""b, \\c""}","x\ny",,,,é'
