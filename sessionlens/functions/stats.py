@@ -15,28 +15,47 @@ def sample_skewness(x: Column) -> Column:
     return F.when((n >= 3) & (F.var_pop(x) > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
 
 
-def _range_buckets(df: DataFrame, key: Column, n_buckets: int) -> DataFrame:
-    """Add ``_bucket``: ranges of ``key`` cut at approximate quantiles (a few numbers on the driver)."""
-    keyed = df.withColumn("_key", key.cast("double"))
-    cuts = keyed.approxQuantile("_key", [i / n_buckets for i in range(1, n_buckets)], 0.001)
-    cuts = sorted(set(c for c in cuts if c is not None and not math.isnan(c)))
-    bucket = F.lit(0)
-    for i, c in enumerate(cuts):
-        bucket = F.when(F.col("_key") > F.lit(c), F.lit(i + 1)).otherwise(bucket)
-    return keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(bucket))
+def text_place(text: Column) -> Column:
+    """A number that grows with ``text`` in Spark's string order, from its first six bytes."""
+    return F.conv(F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
+
+
+def _range_index(value: Column, cuts: list[float]) -> Column:
+    """How many of the sorted ``cuts`` lie below ``value``."""
+    index = F.lit(0)
+    for i, cut in enumerate(cuts):
+        index = F.when(value > F.lit(cut), F.lit(i + 1)).otherwise(index)
+    return index
+
+
+def _range_buckets(df: DataFrame, key: Column, n_buckets: int, tie_key: Column | None = None) -> DataFrame:
+    """Add ``_bucket``: ranges of ``key`` cut at approximate quantiles (a few numbers on the driver).
+
+    A value that many rows share is a cut itself.  With ``tie_key`` its rows get a range of their own, cut further by that key.
+    """
+    keyed = df.withColumn("_key", key.cast("double")).withColumn("_tie", F.lit(0.0) if tie_key is None else tie_key.cast("double"))
+    quantiles = keyed.approxQuantile(["_key", "_tie"], [i / n_buckets for i in range(1, n_buckets)], 0.001)
+    cuts, tie_cuts = (sorted({c for c in found if c is not None and not math.isnan(c)}) for found in quantiles)
+    bucket = _range_index(F.col("_key"), cuts)
+    if tie_key is not None and cuts:
+        within = F.when(F.col("_key").isin(cuts), F.lit(1) + F.coalesce(_range_index(F.col("_tie"), tie_cuts), F.lit(0))).otherwise(F.lit(0))
+        bucket = bucket * F.lit(len(tie_cuts) + 2) + within
+    return keyed.withColumn("_bucket", F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(bucket)).drop("_tie")
 
 
 def global_running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column],
-                        bucket_key: Column, n_buckets: int = 64) -> DataFrame:
+                        bucket_key: Column, n_buckets: int = 64, tie_key: Column | None = None) -> DataFrame:
     """Running sums over a total order, without a single-partition window.
 
     Rows are cut into ranges of ``bucket_key`` (numeric, non-decreasing along
     ``order``); each range gets its local running sums from a window
     partitioned by range, and the totals of all earlier ranges (one small row
     per range) are added back through a broadcast join.  Exact for any order
-    that is total (include a tie-breaker).
+    that is total (include a tie-breaker).  Where one value may hold many rows,
+    ``tie_key`` (numeric, non-decreasing among rows of equal ``bucket_key``)
+    spreads them over several ranges.
     """
-    bucketed = _range_buckets(df, bucket_key, n_buckets)
+    bucketed = _range_buckets(df, bucket_key, n_buckets, tie_key)
     totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_t_{k}") for k, v in sums.items()])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}")
@@ -49,9 +68,9 @@ def global_running_sums(df: DataFrame, order: list[Column], sums: dict[str, Colu
 
 
 def global_row_number(df: DataFrame, order: list[Column], bucket_key: Column,
-                      name: str = "row_number", n_buckets: int = 64) -> DataFrame:
+                      name: str = "row_number", n_buckets: int = 64, tie_key: Column | None = None) -> DataFrame:
     """Exact 1-based position in a total order (see :func:`global_running_sums`)."""
-    return global_running_sums(df, order, {name: F.lit(1)}, bucket_key, n_buckets) \
+    return global_running_sums(df, order, {name: F.lit(1)}, bucket_key, n_buckets, tie_key) \
         .withColumn(name, F.col(name).cast("bigint"))
 
 

@@ -404,11 +404,12 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lift_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of target revenue and buyers held by the top tenth of TEST visitors by final score."""
-    from sessionlens.functions.stats import global_row_number
+    from sessionlens.functions.stats import global_row_number, text_place
     preds = test_predictions(spark, data_dir)
     n = preds.count()
     k = max(1, int(0.1 * n))
-    ranked = global_row_number(preds, [F.desc("final_score"), F.asc("fullVisitorId")], bucket_key=-F.col("final_score"))
+    ranked = global_row_number(preds, [F.desc("final_score"), F.asc("fullVisitorId")], bucket_key=-F.col("final_score"),
+                               tie_key=text_place(F.col("fullVisitorId")))
     top = ranked.withColumn("top", F.col("row_number") <= k)
     return top.agg(
         F.sum(F.when(F.col("top"), F.col("target_revenue_micros"))).alias("top_rev"),
@@ -457,11 +458,11 @@ def score_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored visitors ranked by final score with a tie-aware percentile."""
-    from sessionlens.functions.stats import count_below, global_row_number
+    from sessionlens.functions.stats import count_below, global_row_number, text_place
     scores = score_new_visitors(spark, data_dir)
     n = scores.count()
     ranked = global_row_number(scores, [F.desc("final_score"), F.asc("fullVisitorId")],
-                               bucket_key=-F.col("final_score"), name="rank")
+                               bucket_key=-F.col("final_score"), name="rank", tie_key=text_place(F.col("fullVisitorId")))
     below = count_below(scores.select(F.lit(1).alias("g"), F.col("final_score").alias("x")), ["g"], "x")
     ties = scores.groupBy(F.col("final_score").alias("x")).agg(F.count(F.lit(1)).alias("same"))
     return ranked.join(below.withColumnRenamed("x", "final_score"), "final_score") \
