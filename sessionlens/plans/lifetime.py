@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionlens.operators import lifetime_value as LV
 from sessionlens.operators.folds import FoldSpec, assign_windows, in_any_window
-from sessionlens.plans.common import clean
+from sessionlens.plans.common import SESSION_INPUTS, clean
 from sessionlens.plans.modeling import SPEC, btyd_summary_of, folds_of
-from sessionlens.session import new_output_path
+from sessionlens.sources.saved import saved_once
 
 
 def training_sessions(sessions: DataFrame, folds: DataFrame) -> DataFrame:
@@ -37,47 +40,30 @@ def purchase_summary(sessions: DataFrame) -> DataFrame:
         "CASE WHEN days > 1 THEN (total - first_spend) / (days - 1) ELSE 0D END AS m")
 
 
-def _fits(spark: SparkSession, data_dir: str):
-    sessions = clean(spark, data_dir)
-    folds = folds_of(sessions)
-    summary = training_summary(sessions, folds)
-    return sessions, folds, summary, LV.fit_bgnbd(summary), LV.fit_gamma_gamma(summary)
-
+# Raised whenever the fits change, so parameters saved by older ones are not read.
+FIT_VERSION = 1
+BGNBD_SCHEMA = "r double, alpha double, a double, b double, n_buyers bigint, neg_log_likelihood double"
+GAMMA_GAMMA_SCHEMA = "p double, q double, v double, n_repeat_buyers bigint, neg_log_likelihood double"
 
-def save_parameters(spark: SparkSession, name: str, params: dict) -> str:
-    """Write fitted parameters as one JSON row under the work folder; returns the path."""
-    path = new_output_path(spark, name)
-    spark.createDataFrame([tuple(params.values())], ", ".join(f"{k} {_ddl(v)}" for k, v in params.items())) \
-        .coalesce(1).write.mode("overwrite").json(path)
-    return path
 
+def _saved_fit(spark: SparkSession, data_dir: str, name: str, fit: Callable[[DataFrame], object], schema: str) -> DataFrame:
+    """One row with the parameters that ``fit`` finds for the training buyers; fitted once for each state of the sessions."""
+    def build(folder: str) -> None:
+        sessions = clean(spark, data_dir)
+        found = fit(training_summary(sessions, folds_of(sessions)))
+        spark.createDataFrame([astuple(found)], schema).coalesce(1).write.parquet(folder)
 
-def _ddl(v) -> str:
-    return "bigint" if isinstance(v, int) and not isinstance(v, bool) else "double"
+    return spark.read.schema(schema).parquet(saved_once(spark, data_dir, SESSION_INPUTS, f"{name}-v{FIT_VERSION}", build))
 
 
 def bgnbd_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """BG/NBD parameters (r, alpha, a, b) fitted on training buyers by penalised maximum likelihood."""
-    sessions = clean(spark, data_dir)
-    summary = training_summary(sessions, folds_of(sessions))
-    bg = LV.fit_bgnbd(summary)
-    params = {"r": bg.r, "alpha": bg.alpha, "a": bg.a, "b": bg.b, "n_buyers": bg.n_buyers,
-              "neg_log_likelihood": bg.neg_log_likelihood}
-    save_parameters(spark, "bgnbd_params", params)
-    return spark.createDataFrame([tuple(params.values())], "r double, alpha double, a double, b double, "
-                                                           "n_buyers bigint, neg_log_likelihood double")
+    return _saved_fit(spark, data_dir, "bgnbd-parameters", LV.fit_bgnbd, BGNBD_SCHEMA)
 
 
 def gamma_gamma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gamma-gamma spend parameters (p, q, v) fitted on repeat training buyers."""
-    sessions = clean(spark, data_dir)
-    summary = training_summary(sessions, folds_of(sessions))
-    gg = LV.fit_gamma_gamma(summary)
-    params = {"p": gg.p, "q": gg.q, "v": gg.v, "n_repeat_buyers": gg.n_repeat_buyers,
-              "neg_log_likelihood": gg.neg_log_likelihood}
-    save_parameters(spark, "gamma_gamma_params", params)
-    return spark.createDataFrame([tuple(params.values())], "p double, q double, v double, n_repeat_buyers bigint, "
-                                                           "neg_log_likelihood double")
+    return _saved_fit(spark, data_dir, "gamma-gamma-parameters", LV.fit_gamma_gamma, GAMMA_GAMMA_SCHEMA)
 
 
 MIN_FOLD_PURCHASES = 10
@@ -98,6 +84,8 @@ def clv_forecast_of(sessions: DataFrame, folds: DataFrame, bg: LV.BgNbd, gg: LV.
 
 
 def clv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per buyer and fold: probability alive, expected purchases in 92 days and expected spend."""
-    sessions, folds, _, bg, gg = _fits(spark, data_dir)
-    return clv_forecast_of(sessions, folds, bg, gg)
+    """Per buyer and fold: probability alive, expected purchases in 92 days and expected spend, by the saved parameters."""
+    bg = LV.BgNbd(**bgnbd_fit(spark, data_dir).first().asDict())
+    gg = LV.GammaGamma(**gamma_gamma_fit(spark, data_dir).first().asDict())
+    sessions = clean(spark, data_dir)
+    return clv_forecast_of(sessions, folds_of(sessions), bg, gg)

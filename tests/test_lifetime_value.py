@@ -9,6 +9,7 @@ import pytest
 
 from sessionlens.functions.optimize import digamma
 from sessionlens.operators import lifetime_value as LV
+from sessionlens.plans import lifetime
 
 
 def bgnbd_ll(params, rows):
@@ -98,3 +99,15 @@ def test_gamma_gamma_fit_is_a_penalised_minimum(spark, unit):
     for _ in range(20):
         assert objective(best + rng2.normal(0, 0.02, 3)) >= f0 - 1e-9
     assert math.isclose(fit.neg_log_likelihood, -gg_ll((fit.p, fit.q, fit.v), rows), rel_tol=1e-6)
+
+
+def test_forecast_reads_saved_parameters(spark, sf_tiny, monkeypatch):
+    saved = lifetime.bgnbd_fit(spark, sf_tiny).collect() + lifetime.gamma_gamma_fit(spark, sf_tiny).collect()
+
+    def no_fit(*_):
+        raise AssertionError("fitted again")
+
+    monkeypatch.setattr(lifetime.LV, "fit_bgnbd", no_fit)
+    monkeypatch.setattr(lifetime.LV, "fit_gamma_gamma", no_fit)
+    assert lifetime.bgnbd_fit(spark, sf_tiny).collect() + lifetime.gamma_gamma_fit(spark, sf_tiny).collect() == saved
+    assert all(0 <= row["p_alive"] <= 1 for row in lifetime.clv_forecast(spark, sf_tiny).collect())
