@@ -6,7 +6,8 @@ partitioned by batch id with dynamic partition overwrite, so a replayed
 batch after a restart replaces exactly its own files and is never counted
 twice.  Daily tables (partitioned by month) are then recomputed only for the
 months the batch touched (late rows update their own day), again by dynamic
-overwrite.
+overwrite.  A run takes all files that are new when it starts as one batch, so
+it recomputes a month once, however many files hold rows of that month.
 Progress lives in the checkpoint folder, so a restart neither skips nor
 repeats input.
 """
@@ -20,13 +21,10 @@ from pyspark.sql import functions as F
 
 from sessionlens.sources.tables import RAW_SESSIONS
 
-MAX_FILES_PER_TRIGGER = 1
-
 
 def session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export as a stream, one file per micro-batch, in file order."""
+    """The raw export as a stream; every file is read once."""
     return (spark.readStream.schema(RAW_SESSIONS)
-            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
             # A stream takes a plain path for a folder; as a pattern it may be a single file as well.
             .parquet(f"{data_dir.rstrip('/')}/web_sessions.parque[t]"))
 
@@ -57,6 +55,9 @@ def run_daily_stream(spark: SparkSession, data_dir: str, out_path: str,
     rows_path, daily_path = f"{out_path}/rows", f"{out_path}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        cores = spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < cores:
+            batch = batch.repartition(cores)
         rows = to_rows(batch).withColumn("batch_id", F.lit(batch_id)) \
             .withColumn("_month", F.date_format("session_date", "yyyy-MM"))
         _overwrite_partitions(rows, rows_path, ["batch_id"])
