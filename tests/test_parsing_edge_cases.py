@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from sessionlens.operators import funnel as FN
 from sessionlens.operators import sessions as S
+from sessionlens.plans import ingest
 from sessionlens.sources.tables import RAW_SESSIONS
 
 RULES = [(1, "google", "google"), (2, "youtube", r"youtube|yt\.be"), (9, "direct", r"\(direct\)|direct")]
@@ -96,3 +97,13 @@ def test_funnel_flags_ignore_order_and_skip_nulls(spark):
     assert row["n_hits"] == 4
     assert row["has_action_2"] and row["has_action_3"] and not row["has_action_6"]
     assert row["has_cart_page"] and row["has_checkout_page"] and row["cart_abandonment"]
+
+
+def test_audit_rewrites_each_text_once(spark, capsys):
+    raw = spark.range(1).selectExpr("'1' AS fullVisitorId", "1L AS visitId", "1L AS visitStartTime",
+                                    *[f"concat('{{', id) AS {c}" for c in ingest.RAW_TEXT_COLUMNS])
+    ingest.text_kinds(raw.localCheckpoint()).explain()
+    plan = capsys.readouterr().out
+    # Three constants and one kind of escape for each text column, and two forms to parse it as.
+    assert plan.count("regexp_replace(") == 4 * len(ingest.RAW_TEXT_COLUMNS)
+    assert plan.count("from_json(") == 2 * len(ingest.RAW_TEXT_COLUMNS)
