@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from sessionlens.plans.lifetime import purchase_summary, training_sessions
 from sessionlens.plans.modeling import SPEC, fold_targets_of, folds_of
 from sessionlens.plans.models import (FEATURES, KEYS, MODEL_VERSION, classification_metrics_of, feature_rows, fit_hurdle, fitted_state, labelled_rows,
                                       predict_hurdle, predict_seeds, trained_model)
-from sessionlens.session import materialize
+from sessionlens.session import materialize, side_by_side
 from sessionlens.sources.saved import saved_once
 
 MEMBER_INPUTS = ("member_sessions", "source_families")
@@ -60,8 +62,9 @@ def walk_forward(sessions: DataFrame, folder: str, spec: FoldSpec = SPEC) -> Non
     buyers = assign_windows(sessions.filter("revenue_micros > 0"), everything, "feature", spec).select(*KEYS).distinct().withColumn("bought_before", F.lit(True))
     outcome = materialize(fold_targets_of(sessions, everything, spec).join(F.broadcast(schedule.select("fold")), "fold").join(days, KEYS, "left")
                           .join(buyers, KEYS, "left").na.fill(0, ["actual_purchase_days"]).na.fill(False, ["bought_before"]))
-    for fold in ready:
-        forecast = materialize(forecast_fold(sessions, fold, past[fold.fold], f"{folder}/model_{fold.fold}", spec).join(outcome, KEYS))
+    one = lambda fold: materialize(forecast_fold(sessions, fold, past[fold.fold], f"{folder}/model_{fold.fold}", spec).join(outcome, KEYS))
+    # Folds are forecast side by side, but written one after the other: appends to one table disturb each other.
+    for fold, forecast in zip(ready, side_by_side(spark, [partial(one, fold) for fold in ready])):
         forecast.select(*FORECAST_COLUMNS).write.mode("append").partitionBy("fold").parquet(f"{folder}/forecasts")
         counts = forecast.agg(F.lit(fold.fold).alias("fold"), F.count_if("bought").alias("buyers"),
                               F.sum(F.when(F.col("bought_before"), F.col("expected_purchases"))).alias("expected_purchases"),
