@@ -32,11 +32,15 @@ def test_jobs_run_side_by_side_and_keep_their_order(spark):
     assert side_by_side(spark, []) == []
 
 
-def test_small_training_tables_take_few_tasks(spark, many_partitions, tmp_path, monkeypatch):
-    rows = spark.range(600).withColumns(
+def training_rows(spark):
+    return spark.range(600).withColumns(
         {"fold": (F.col("id") % 6 + 1).cast("int"), "fullVisitorId": F.col("id").cast("string"), "bought": F.col("id") % 5 == 0,
          "split_type": F.expr("CASE id % 6 WHEN 5 THEN 'TEST' WHEN 4 THEN 'VAL' ELSE 'TRAIN' END"), "target_log_revenue": F.lit(15.0)}
         | {name: F.lit(0.0) for name in models.FEATURES})
+
+
+def test_small_training_tables_take_few_tasks(spark, many_partitions, tmp_path, monkeypatch):
+    rows = training_rows(spark)
     parts, fit = [], models.fit_boosted
 
     def counted(booster, table):
@@ -46,3 +50,30 @@ def test_small_training_tables_take_few_tasks(spark, many_partitions, tmp_path,
     monkeypatch.setattr(models, "fit_boosted", counted)
     models.fit_hurdle(rows, f"file://{tmp_path}/model", seeds=(11,))
     assert parts == [models.FEWEST_TRAINING_PARTS] * 2
+
+
+def test_revenue_models_read_buyers_alone(spark, tmp_path, monkeypatch):
+    parts, fit = [], models.fit_boosted
+    monkeypatch.setattr(models, "fit_boosted", lambda booster, table: parts.append(table.rdd.getNumPartitions()) or fit(booster, table))
+    monkeypatch.setattr(models, "ROWS_PER_TRAINING_PART", 50)
+    models.fit_hurdle(training_rows(spark), f"file://{tmp_path}/model", seeds=(11,))
+    assert parts == [10, 2]  # 500 rows, 100 of them buyers
+
+
+def test_large_tables_train_fewer_models_at_once(spark, tmp_path, monkeypatch):
+    running, most, lock, fit = [], [], threading.Lock(), models.fit_boosted
+
+    def watched(booster, table):
+        with lock:
+            running.append(booster)
+            most.append(len(running))
+        try:
+            return fit(booster, table)
+        finally:
+            with lock:
+                running.remove(booster)
+
+    monkeypatch.setattr(models, "fit_boosted", watched)
+    monkeypatch.setattr(models, "ROWS_IN_TRAINING", 600)
+    models.fit_hurdle(training_rows(spark), f"file://{tmp_path}/model", seeds=(11, 23))
+    assert max(most[:2]) == 1
