@@ -14,8 +14,9 @@ repeats input.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,20 +51,29 @@ def _month_filter(months: list):
 def run_daily_stream(spark: SparkSession, data_dir: str, out_path: str,
                      to_rows: Callable[[DataFrame], DataFrame],
                      to_daily: Callable[[DataFrame], DataFrame] | None,
-                     quarantine: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Stream the export through ``to_rows`` into ``out_path/rows``; keep ``out_path/daily`` current."""
+                     quarantine: Callable[[DataFrame], DataFrame] | None = None,
+                     parse: Callable[[DataFrame], DataFrame] | None = None, columns: Iterable[str] = tuple(RAW_SESSIONS.names)) -> None:
+    """Stream the export through ``to_rows`` into ``out_path/rows``; keep ``out_path/daily`` current.
+
+    Only ``columns`` are read: a micro-batch is a finished read, so what ``to_rows`` leaves out later would have been read
+    already.  What ``parse`` makes of a batch is kept on disk for both ``to_rows`` and ``quarantine``.
+    """
     rows_path, daily_path = f"{out_path}/rows", f"{out_path}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cores = spark.sparkContext.defaultParallelism
         if batch.rdd.getNumPartitions() < cores:
             batch = batch.repartition(cores)
+        if parse is not None:
+            batch = parse(batch).persist(StorageLevel.DISK_ONLY)
         rows = to_rows(batch).withColumn("batch_id", F.lit(batch_id)) \
             .withColumn("_month", F.date_format("session_date", "yyyy-MM"))
         _overwrite_partitions(rows, rows_path, ["batch_id"])
         if quarantine is not None:
             bad = quarantine(batch).withColumn("batch_id", F.lit(batch_id))
             _overwrite_partitions(bad, f"{out_path}/quarantine", ["batch_id"])
+        if parse is not None:
+            batch.unpersist()
         if to_daily is None:
             return
         months = _months_of(spark.read.parquet(rows_path).filter(F.col("batch_id") == batch_id))
@@ -73,7 +83,7 @@ def run_daily_stream(spark: SparkSession, data_dir: str, out_path: str,
         daily = to_daily(touched).withColumn("_month", F.date_format("session_date", "yyyy-MM"))
         _overwrite_partitions(daily, daily_path, ["_month"])
 
-    query = (session_stream(spark, data_dir).writeStream
+    query = (session_stream(spark, data_dir).select(*columns).writeStream
              .foreachBatch(handle)
              .option("checkpointLocation", f"{out_path}/_checkpoint")
              .trigger(availableNow=True)

@@ -22,16 +22,15 @@ def stream_clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = source_rules(spark, data_dir)
     out = new_output_path(spark, "stream_clean_sessions")
 
-    def to_rows(batch: DataFrame) -> DataFrame:
-        return S.clean_sessions(batch, rules)
+    def to_rows(flat: DataFrame) -> DataFrame:
+        return S.clean_flat_sessions(flat, rules)
 
-    def bad_rows(batch: DataFrame) -> DataFrame:
-        flat = S.flatten_sessions(batch)
+    def bad_rows(flat: DataFrame) -> DataFrame:
         return flat.filter("bad_device OR bad_geoNetwork OR bad_totals OR bad_trafficSource").select(
             "fullVisitorId", "visitId", "start_time", "bad_device", "bad_geoNetwork", "bad_totals",
             "bad_trafficSource")
 
-    run_daily_stream(spark, data_dir, out, to_rows, None, bad_rows)
+    run_daily_stream(spark, data_dir, out, to_rows, None, bad_rows, S.flatten_sessions, S.FLAT_INPUTS)
     return spark.read.parquet(f"{out}/rows").select(*STREAM_CLEAN_COLUMNS)
 
 
@@ -51,7 +50,7 @@ def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         return S.clean_sessions(batch, rules).filter("session_date IS NOT NULL").select(
             "session_date", "fullVisitorId", "transactions", "revenue_micros")
 
-    run_daily_stream(spark, data_dir, out, to_rows, _daily_kpis)
+    run_daily_stream(spark, data_dir, out, to_rows, _daily_kpis, columns=S.FLAT_INPUTS)
     return spark.read.parquet(f"{out}/daily").selectExpr(
         "session_date", "CAST(sessions AS BIGINT) AS sessions", "CAST(visitors AS BIGINT) AS visitors",
         "CAST(buyers AS BIGINT) AS buyers", "CAST(transactions AS BIGINT) AS transactions",
@@ -75,7 +74,7 @@ def stream_junk_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         flagged = S.junk_flags(S.default_counters(S.flatten_sessions(batch)))
         return flagged.select("session_date", *[f"junk_{r}" for r in JUNK_RULE_NAMES])
 
-    run_daily_stream(spark, data_dir, out, to_rows, _junk_daily)
+    run_daily_stream(spark, data_dir, out, to_rows, _junk_daily, columns=S.FLAT_INPUTS)
     return spark.read.parquet(f"{out}/daily").filter("sessions > 0").selectExpr(
         "session_date", "rule", "CAST(sessions AS BIGINT) AS sessions",
         "CAST(total_sessions AS BIGINT) AS total_sessions", "sessions / total_sessions AS share")
@@ -102,7 +101,7 @@ def stream_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         return flags.selectExpr("*", "has_action_3 AND NOT has_action_6 AS cart_abandonment",
                                 "has_action_5 AND NOT has_action_6 AS checkout_abandonment")
 
-    run_daily_stream(spark, data_dir, out, to_rows, _funnel_daily)
+    run_daily_stream(spark, data_dir, out, to_rows, _funnel_daily, columns=("date", "hits"))
     return spark.read.parquet(f"{out}/daily").selectExpr(
         "session_date", *[f"CAST({c} AS BIGINT) AS {c}" for c in (
             "sessions", "view_sessions", "cart_sessions", "checkout_sessions", "purchase_sessions",

@@ -10,7 +10,7 @@ from sessionlens.operators import sessions as S
 from sessionlens.plans.common import source_rules
 from sessionlens.sources.tables import RAW_SESSIONS
 from sessionlens.streaming.daily import run_daily_stream
-from sessionlens.streaming.jobs import _daily_kpis
+from sessionlens.streaming.jobs import _daily_kpis, stream_clean_sessions
 
 
 def _snapshot(spark, path):
@@ -35,6 +35,20 @@ def test_restart_from_checkpoint_keeps_counts(spark, sf_small):
     assert total == rows_first
 
 
+def test_stream_reads_only_the_columns_it_needs(spark, sf_small, tmp_path):
+    seen = []
+    to_rows = lambda batch: seen.append(batch.columns) or batch.selectExpr("try_to_date(date, 'yyyyMMdd') AS session_date")
+    run_daily_stream(spark, sf_small, f"{tmp_path}/out", to_rows, None, columns=("date",))
+    assert seen == [["date"]]
+
+
+def test_clean_stream_parses_a_batch_once(spark, sf_small, monkeypatch):
+    parsed, flatten = [], S.flatten_sessions
+    monkeypatch.setattr(S, "flatten_sessions", lambda *args, **kwargs: parsed.append(1) or flatten(*args, **kwargs))
+    assert not stream_clean_sessions(spark, sf_small).isEmpty()
+    assert parsed == [1]
+
+
 def test_files_of_one_month_update_its_days_together(spark, tmp_path):
     day = spark.range(12, numPartitions=4).selectExpr("CAST(id AS STRING) AS fullVisitorId", "'20240105' AS date")
     missing = [f.name for f in RAW_SESSIONS if f.name not in day.columns]
