@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.sources.tables import RAW_SESSIONS
+from sessionlens.sources.tables import RAW_SESSIONS, spread_row_groups
 
 
 def session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,8 @@ def run_daily_stream(spark: SparkSession, data_dir: str, out_path: str,
         cores = spark.sparkContext.defaultParallelism
         if batch.rdd.getNumPartitions() < cores:
             batch = batch.repartition(cores)
+        else:
+            batch = spread_row_groups(batch)
         if parse is not None:
             batch = parse(batch).persist(StorageLevel.DISK_ONLY)
         rows = to_rows(batch).withColumn("batch_id", F.lit(batch_id)) \
