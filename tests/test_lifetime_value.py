@@ -6,10 +6,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sessionlens.functions.optimize import digamma
 from sessionlens.operators import lifetime_value as LV
 from sessionlens.plans import lifetime
+from sessionlens.plans.modeling import folds_of
 
 
 def bgnbd_ll(params, rows):
@@ -111,3 +113,10 @@ def test_forecast_reads_saved_parameters(spark, sf_tiny, monkeypatch):
     monkeypatch.setattr(lifetime.LV, "fit_gamma_gamma", no_fit)
     assert lifetime.bgnbd_fit(spark, sf_tiny).collect() + lifetime.gamma_gamma_fit(spark, sf_tiny).collect() == saved
     assert all(0 <= row["p_alive"] <= 1 for row in lifetime.clv_forecast(spark, sf_tiny).collect())
+
+
+def test_few_buyers_are_forecast_by_several_tasks(spark):
+    sessions = spark.range(450).selectExpr("CAST(id AS STRING) AS fullVisitorId", "date_add(DATE'2020-01-01', CAST(id AS INT)) AS session_date",
+                                           "1000000L AS revenue_micros")
+    found = lifetime.clv_forecast_of(sessions, folds_of(sessions), LV.BgNbd(0.8, 20.0, 1.2, 3.0, 0, 0.0), LV.GammaGamma(None, None, None, 0, None))
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
