@@ -13,7 +13,7 @@ from sessionlens.plans.lifetime import purchase_summary, training_sessions
 from sessionlens.plans.modeling import SPEC, fold_targets_of, folds_of
 from sessionlens.plans.models import (FEATURES, KEYS, MODEL_VERSION, classification_metrics_of, feature_rows, fit_hurdle, fitted_state, labelled_rows,
                                       predict_hurdle, predict_seeds, trained_model)
-from sessionlens.session import materialize, side_by_side
+from sessionlens.session import materialize, side_by_side, small_table
 from sessionlens.sources.saved import saved_once
 
 MEMBER_INPUTS = ("member_sessions", "source_families")
@@ -33,7 +33,7 @@ def forecast_fold(sessions: DataFrame, fold: Row, past: list[Row], folder: str,
     spark = sessions.sparkSession
     known = sessions.filter(F.col("session_date") < F.lit(fold.feature_end))
     split = {one.fold: "TRAIN" for one in past} | {past[-1].fold: "VAL", fold.fold: "TEST"}
-    schedule = spark.createDataFrame([(*tuple(one)[:5], split[one.fold]) for one in (*past, fold)], FOLD_SCHEMA)
+    schedule = small_table(spark, [(*tuple(one)[:5], split[one.fold]) for one in (*past, fold)], FOLD_SCHEMA)
     state = materialize(fitted_state(training_sessions(known, schedule), purchase_summary(known), spend=False))
     rows = materialize(feature_rows(known, schedule, state, spec).na.fill(0.0, FEATURES))
     labels = fold_targets_of(known, schedule, spec)
@@ -55,8 +55,8 @@ def walk_forward(sessions: DataFrame, folder: str, spec: FoldSpec = SPEC) -> Non
     if not ready:
         raise ValueError(f"no fold has {FEWEST_PAST_FOLDS} folds with known outcomes before it")
     spark = sessions.sparkSession
-    schedule = spark.createDataFrame(ready, FOLD_SCHEMA)
-    everything = spark.createDataFrame(folds, FOLD_SCHEMA)
+    schedule = small_table(spark, ready, FOLD_SCHEMA)
+    everything = small_table(spark, folds, FOLD_SCHEMA)
     days = assign_windows(sessions.filter("revenue_micros > 0"), everything, "target", spec).groupBy(*KEYS).agg(
         F.count_distinct("session_date").cast("int").alias("actual_purchase_days"))
     buyers = assign_windows(sessions.filter("revenue_micros > 0"), everything, "feature", spec).select(*KEYS).distinct().withColumn("bought_before", F.lit(True))
